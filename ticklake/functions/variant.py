@@ -24,6 +24,17 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def with_parsed(df, text: str, name: str = "rec"):
+    """Add ``name``, the parse of column ``text``, computed exactly once per row.
+
+    The parse goes through a one-element generator. A filter on the parsed value
+    cannot be pushed below a generator, so Catalyst does not copy the parse into
+    every condition of a later filter, which would re-parse the text once per
+    reference.
+    """
+    return df.select("*", F.explode(F.array(parse(F.col(text)))).alias(name))
+
+
 def node(v: Column, name: str) -> Column:
     """The value under ``name`` as VARIANT; SQL NULL when the key is absent."""
     return F.try_variant_get(v, path(name), "variant")

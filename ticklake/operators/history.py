@@ -148,24 +148,38 @@ def _decode_fields(entity: str):
     return out
 
 
-def decode(messages: DataFrame, entity: str, ingested_at: Column) -> tuple[DataFrame, DataFrame]:
-    """Decode the messages of one topic; returns (rows, dead letters).
-
-    ``messages`` has ``topic, partition, offset, value`` with value as text.
-    """
+def decode_checked(messages: DataFrame, entity: str, ingested_at: Column) -> DataFrame:
+    """Parse and type the messages of one topic once; ``reason`` is NULL for rows that
+    decode. Split with :func:`decoded_rows` and :func:`dead_rows`."""
     fields = _decode_fields(entity)
-    parsed = messages.withColumn("rec", V.parse(F.col("value")))
+    parsed = V.with_parsed(messages, "value")
     reason = decode_reason(entity, [(n, bad) for n, _, bad in fields])
-    checked = parsed.withColumn("reason", reason)
-    rows = checked.filter(F.col("reason").isNull()).select(
+    return parsed.select(
+        "topic", "partition", "offset", "value",
         *[val for _, val, _ in fields],
         ingested_at.alias("ingested_at"),
-        F.col("value").alias("record_metadata"),
-        "partition",
-        "offset",
+        reason.alias("reason"),
     )
-    dead = checked.filter(F.col("reason").isNotNull()).select("topic", "partition", "offset", "value", "reason")
-    return rows, dead
+
+
+def decoded_rows(checked: DataFrame, entity: str) -> DataFrame:
+    names = list(TEXT_ONLY[entity]) if entity in TEXT_ONLY else [f.name for f in S.ENTITY_FIELDS[entity]]
+    return checked.filter(F.col("reason").isNull()).select(
+        *names, "ingested_at", F.col("value").alias("record_metadata"), "partition", "offset"
+    )
+
+
+def dead_rows(checked: DataFrame) -> DataFrame:
+    return checked.filter(F.col("reason").isNotNull()).select("topic", "partition", "offset", "value", "reason")
+
+
+def decode(messages: DataFrame, entity: str, ingested_at: Column) -> tuple[DataFrame, DataFrame]:
+    """Decode the messages of one topic; returns (rows, dead letters).
+
+    ``messages`` has ``topic, partition, offset, value`` with value as text.
+    """
+    checked = decode_checked(messages, entity, ingested_at)
+    return decoded_rows(checked, entity), dead_rows(checked)
 
 
 def union_all(frames) -> DataFrame:

@@ -38,11 +38,12 @@ def _collection(v: Column, endpoint: Column, feeds) -> Column:
 
 def page_meta(pages: DataFrame, limit: int = PAGE_LIMIT) -> DataFrame:
     """Item count and terminal flag of every markets or trades page."""
-    v = V.parse(F.col("body"))
+    v = F.col("_v")
     coll = _collection(v, F.col("endpoint"), S.PAGED_FEEDS)
     cursor = V.text(v, "cursor")
+    paged = pages.filter(F.col("endpoint").isin(*S.PAGED_FEEDS)).select("endpoint", "poll_id", "page_no", "body")
     return (
-        pages.filter(F.col("endpoint").isin(*S.PAGED_FEEDS))
+        V.with_parsed(paged, "body", "_v")
         .select(
             "endpoint",
             "poll_id",
@@ -137,13 +138,14 @@ def document_records(pages: DataFrame) -> DataFrame:
         F.posexplode(V.array(v, S.COLLECTION["series"])).alias("pos", "rec"),
     )
     empty = F.parse_json(F.lit("{}"))
-    whole = docs.filter(F.col("endpoint").isin("tags", "sports") & v.isNotNull()).select(
+    parsed = V.with_parsed(docs.filter(F.col("endpoint").isin("tags", "sports")), "body", "_v")
+    whole = parsed.filter(F.col("_v").isNotNull()).select(
         "endpoint", "poll_id", "fetched_at",
         F.lit(0).alias("pos"),
         F.when(
             F.col("endpoint") == "tags",
-            F.coalesce(V.node(v, S.COLLECTION["tags"]), empty),
-        ).otherwise(F.coalesce(V.node(v, S.COLLECTION["sports"]), empty)).alias("rec"),
+            F.coalesce(V.node(F.col("_v"), S.COLLECTION["tags"]), empty),
+        ).otherwise(F.coalesce(V.node(F.col("_v"), S.COLLECTION["sports"]), empty)).alias("rec"),
     )
     return series.unionByName(whole).select("endpoint", "poll_id", "pos", "fetched_at", "rec")
 

@@ -41,12 +41,26 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when it has fewer splits than cores.
+
+    Landings are JSON-heavy, and a small landing can arrive as one large file
+    with one row group, which Spark reads as a single task. A round-robin
+    exchange lets the parse run on all cores. A large input already has more
+    splits than cores and is read as it is, without the exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def landed_pages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, LANDED_PAGES)
+    return spread(read_table(spark, folder, LANDED_PAGES))
 
 
 def feed_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, FEED_MESSAGES)
+    return spread(read_table(spark, folder, FEED_MESSAGES))
 
 
 def run_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -94,8 +94,8 @@ def direct_history(pages: DataFrame, ingested_at: Column | None = None) -> dict[
                 "poll_id", "page_no", "pos", F.to_json("rec").alias("record"),
                 F.lit("bad created_time").alias("reason"),
             )
-    docs = pages.filter(F.col("endpoint").isin("tags", "sports")).select(
-        "endpoint", "poll_id", "fetched_at", V.parse(F.col("body")).alias("_v")
+    docs = V.with_parsed(pages.filter(F.col("endpoint").isin("tags", "sports")), "body", "_v").select(
+        "endpoint", "poll_id", "fetched_at", "_v"
     ).filter(F.col("_v").isNotNull())
     tag_docs = docs.filter(F.col("endpoint") == "tags").select(
         "poll_id", "fetched_at", V.node(F.col("_v"), S.COLLECTION["tags"]).alias("rec"))
@@ -139,9 +139,8 @@ def messages_of(pages: DataFrame, prefix: str = S.TOPIC_PREFIX) -> DataFrame:
             F.coalesce(V.text(F.col("rec"), key), F.lit("")).alias("key"),
             F.to_json("rec").alias("value"),
         ))
-    docs = pages.filter(F.col("endpoint").isin("tags", "sports")).select("endpoint", v.alias("_v")).filter(
-        F.col("_v").isNotNull()
-    )
+    docs = V.with_parsed(pages.filter(F.col("endpoint").isin("tags", "sports")), "body", "_v").select(
+        "endpoint", "_v").filter(F.col("_v").isNotNull())
     opts = {"ignoreNullFields": "false"}
     tags = N.flatten_tags(
         docs.filter(F.col("endpoint") == "tags").select(V.node(F.col("_v"), S.COLLECTION["tags"]).alias("rec"))
@@ -211,12 +210,20 @@ def run_topics(spark: SparkSession, messages_path: str, sink_root: str, checkpoi
         stream = read_stream(spark, messages_path, S.FEED_MESSAGES, max_files)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            for name, df in decode_topics(batch).items():
-                _write_batch(df, f"{sink_root}/{name}", batch_id)
-        finally:
-            batch.unpersist()
+        text = message_text(batch)
+        ts = F.current_timestamp()
+        topics = [S.topic_of(f) for f in HISTORY_FEEDS]
+        dead = []
+        for feed in HISTORY_FEEDS:
+            checked = H.decode_checked(text.filter(F.col("topic") == S.topic_of(feed)), feed, ts).persist()
+            try:
+                _write_batch(H.decoded_rows(checked, feed), f"{sink_root}/{feed}", batch_id)
+                _write_batch(H.dead_rows(checked), f"{sink_root}/dead_letters/{feed}", batch_id)
+            finally:
+                checked.unpersist()
+        unknown = text.filter(~F.col("topic").isin(*topics) | F.col("topic").isNull()).select(
+            "topic", "partition", "offset", "value", F.lit("unknown topic").alias("reason"))
+        _write_batch(unknown, f"{sink_root}/dead_letters/other", batch_id)
 
     return run(stream, write, checkpoint, interval)
 
