@@ -10,6 +10,7 @@ ever overwrites a folder that something may be reading.
 from __future__ import annotations
 
 import hashlib
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,15 +46,27 @@ def size_of(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(p).getLength())
 
 
+def _local_form(path: str) -> str:
+    """Listings spell local files ``file:/x`` where input lists say ``file:///x``."""
+    return re.sub(r"^file:/+", "file:/", path)
+
+
 def input_digest(*frames: DataFrame, extra: str = "") -> str:
     """Short digest of the files (and their sizes) behind some DataFrames."""
     h = hashlib.sha1(extra.encode())
     for df in frames:
         spark = df.sparkSession
-        for f in sorted(df.inputFiles()):
-            fs, p = _fs(spark, f)
-            st = fs.getFileStatus(p)
-            h.update(f"{f}|{st.getLen()}|{st.getModificationTime()}\n".encode())
+        files = sorted(df.inputFiles())
+        # One listing per folder, not one status call per file: inputs can hold
+        # millions of files.
+        stats = {}
+        for parent in sorted({f.rsplit("/", 1)[0] for f in files}):
+            fs, p = _fs(spark, parent)
+            for st in fs.listStatus(p):
+                stats[_local_form(st.getPath().toString())] = (st.getLen(), st.getModificationTime())
+        for f in files:
+            size, mtime = stats.get(_local_form(f), (-1, -1))
+            h.update(f"{f}|{size}|{mtime}\n".encode())
     return h.hexdigest()[:16]
 
 
