@@ -16,6 +16,8 @@ CURRENT_TABLES = """
 WITH pages AS (SELECT DISTINCT endpoint, poll_id, page_no, fetched_at, body FROM landed_pages),
 meta AS (
   SELECT endpoint, poll_id, page_no,
+    CASE WHEN json_valid(body) AND json_type(body, '$.' || endpoint) = 'ARRAY'
+         THEN json_array_length(body, '$.' || endpoint) ELSE 0 END::INTEGER AS items,
     CASE WHEN NOT json_valid(body) THEN true
          WHEN json_type(body, '$.' || endpoint) IS DISTINCT FROM 'ARRAY' THEN true
          WHEN json_extract_string(body, '$.cursor') IS NULL OR json_extract_string(body, '$.cursor') = '' THEN true
@@ -28,7 +30,7 @@ ranked AS (
     coalesce(bool_or(terminal) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false) AS ended
   FROM meta WINDOW w AS (PARTITION BY endpoint, poll_id ORDER BY page_no)
 ),
-kept AS (SELECT endpoint, poll_id, page_no FROM ranked WHERE page_no = rn AND page_no <= 50 AND NOT ended),
+kept AS (SELECT endpoint, poll_id, page_no, items, terminal FROM ranked WHERE page_no = rn AND page_no <= 50 AND NOT ended),
 paged AS (
   SELECT p.endpoint, p.poll_id, p.page_no, p.fetched_at, CAST(json_extract(p.body, '$.' || p.endpoint) AS JSON[]) AS arr
   FROM pages p JOIN kept k USING (endpoint, poll_id, page_no)
@@ -42,7 +44,7 @@ series_pages AS (
   WHERE endpoint = 'series' AND page_no = 1 AND json_valid(body) AND json_type(body, '$.series') = 'ARRAY'
 ),
 series_recs AS (SELECT poll_id, fetched_at, unnest(arr) AS r, unnest(range(len(arr))) AS pos FROM series_pages),
-m AS (
+m0 AS (
   SELECT poll_id, page_no, pos, fetched_at AS ingested_at,
     r->>'$.ticker' AS ticker, r->>'$.event_ticker' AS event_ticker, r->>'$.title' AS title,
     r->>'$.status' AS status, r->>'$.market_type' AS market_type, r->>'$.result' AS result,
@@ -66,47 +68,40 @@ m AS (
     TRY_CAST(nullif(r->>'$.open_interest_fp', '') AS DECIMAL(20,2)) AS open_interest_fp,
     TRY_CAST(nullif(r->>'$.liquidity_dollars', '') AS DECIMAL(20,4)) AS liquidity_dollars,
     CASE WHEN json_type(r, '$.can_close_early') = 'BOOLEAN' THEN (r->>'$.can_close_early')::BOOLEAN END AS can_close_early,
-    coalesce((coalesce(json_type(r, '$.ticker'), 'NULL') = 'NULL')
-    OR (json_type(r, '$.can_close_early') NOT IN ('BOOLEAN', 'NULL'))
-    OR list_bool_or([nullif(r->>('$.' || f), '') IS NOT NULL AND TRY_CAST(nullif(r->>('$.' || f), '') AS DECIMAL(10,4)) IS NULL
+    coalesce(json_type(r, '$.can_close_early') NOT IN ('BOOLEAN', 'NULL'), false) AS bad_boolean,
+    coalesce(list_bool_or([nullif(r->>('$.' || f), '') IS NOT NULL AND TRY_CAST(nullif(r->>('$.' || f), '') AS DECIMAL(10,4)) IS NULL
                      FOR f IN ['last_price_dollars', 'yes_bid_dollars', 'yes_ask_dollars', 'no_bid_dollars', 'no_ask_dollars', 'notional_value_dollars']])
     OR list_bool_or([nullif(r->>('$.' || f), '') IS NOT NULL AND TRY_CAST(nullif(r->>('$.' || f), '') AS DECIMAL(20,2)) IS NULL
                      FOR f IN ['volume_fp', 'volume_24h_fp', 'open_interest_fp']])
-    OR (nullif(r->>'$.liquidity_dollars', '') IS NOT NULL AND TRY_CAST(nullif(r->>'$.liquidity_dollars', '') AS DECIMAL(20,4)) IS NULL)
-    OR list_bool_or([r->>('$.' || f) IS NOT NULL AND TRY_CAST(r->>('$.' || f) AS TIMESTAMPTZ) IS NULL
-                     FOR f IN ['close_time', 'expiration_time', 'expected_expiration_time', 'open_time', 'created_time', 'updated_time']])
-    , false) AS rejected
+    OR (nullif(r->>'$.liquidity_dollars', '') IS NOT NULL AND TRY_CAST(nullif(r->>'$.liquidity_dollars', '') AS DECIMAL(20,4)) IS NULL),
+    false) AS bad_number,
+    coalesce(list_bool_or([r->>('$.' || f) IS NOT NULL AND TRY_CAST(r->>('$.' || f) AS TIMESTAMPTZ) IS NULL
+                     FOR f IN ['close_time', 'expiration_time', 'expected_expiration_time', 'open_time', 'created_time', 'updated_time']]),
+    false) AS bad_time,
+    coalesce(json_type(r, '$.ticker'), 'NULL') = 'NULL' AS missing_key,
+    false AS missing_required
   FROM recs WHERE endpoint = 'markets'
 ),
-markets AS (
-  SELECT * EXCLUDE (poll_id, page_no, pos, rejected, rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY poll_id DESC, page_no DESC, pos DESC) AS rn
-    FROM m WHERE NOT rejected) WHERE rn = 1
-),
-t AS (
+t0 AS (
   SELECT poll_id, page_no, pos, fetched_at AS ingested_at,
     r->>'$.trade_id' AS trade_id, r->>'$.ticker' AS ticker, r->>'$.taker_side' AS taker_side,
     TRY_CAST(nullif(r->>'$.yes_price_dollars', '') AS DECIMAL(10,4)) AS yes_price_dollars,
     TRY_CAST(nullif(r->>'$.no_price_dollars', '') AS DECIMAL(10,4)) AS no_price_dollars,
     TRY_CAST(nullif(r->>'$.count_fp', '') AS DECIMAL(20,2)) AS count_fp,
     TRY_CAST(r->>'$.created_time' AS TIMESTAMPTZ) AS created_time,
-    coalesce((coalesce(json_type(r, '$.trade_id'), 'NULL') = 'NULL')
-    OR (coalesce(json_type(r, '$.ticker'), 'NULL') = 'NULL')
-    OR (coalesce(json_type(r, '$.created_time'), 'NULL') = 'NULL')
-    OR (r->>'$.created_time' IS NOT NULL AND TRY_CAST(r->>'$.created_time' AS TIMESTAMPTZ) IS NULL)
-    OR list_bool_or([nullif(r->>('$.' || f), '') IS NOT NULL AND TRY_CAST(nullif(r->>('$.' || f), '') AS DECIMAL(10,4)) IS NULL
+    false AS bad_boolean,
+    coalesce(list_bool_or([nullif(r->>('$.' || f), '') IS NOT NULL AND TRY_CAST(nullif(r->>('$.' || f), '') AS DECIMAL(10,4)) IS NULL
                      FOR f IN ['yes_price_dollars', 'no_price_dollars']])
-    OR (nullif(r->>'$.count_fp', '') IS NOT NULL AND TRY_CAST(nullif(r->>'$.count_fp', '') AS DECIMAL(20,2)) IS NULL)
-    , false) AS rejected
+    OR (nullif(r->>'$.count_fp', '') IS NOT NULL AND TRY_CAST(nullif(r->>'$.count_fp', '') AS DECIMAL(20,2)) IS NULL),
+    false) AS bad_number,
+    coalesce(r->>'$.created_time' IS NOT NULL AND TRY_CAST(r->>'$.created_time' AS TIMESTAMPTZ) IS NULL, false) AS bad_time,
+    coalesce(json_type(r, '$.trade_id'), 'NULL') = 'NULL' AS missing_key,
+    (coalesce(json_type(r, '$.ticker'), 'NULL') = 'NULL') OR (coalesce(json_type(r, '$.created_time'), 'NULL') = 'NULL')
+      AS missing_required
   FROM recs WHERE endpoint = 'trades'
 ),
-trades AS (
-  SELECT trade_id, ticker, taker_side, yes_price_dollars, no_price_dollars, count_fp, created_time, ingested_at FROM (
-    SELECT *, row_number() OVER (PARTITION BY trade_id ORDER BY poll_id, page_no, pos) AS rn
-    FROM t WHERE NOT rejected) WHERE rn = 1
-),
-s AS (
-  SELECT poll_id, pos, fetched_at AS ingested_at,
+s0 AS (
+  SELECT poll_id, 1 AS page_no, pos, fetched_at AS ingested_at,
     r->>'$.ticker' AS ticker,
     CASE WHEN json_type(r, '$.title') IS NULL THEN '' ELSE r->>'$.title' END AS title,
     r->>'$.category' AS category, r->>'$.frequency' AS frequency,
@@ -119,19 +114,74 @@ s AS (
          WHEN json_type(r, '$.settlement_sources') = 'NULL' THEN NULL
          ELSE CAST(r->'$.settlement_sources' AS VARCHAR) END AS settlement_sources,
     TRY_CAST(r->>'$.last_updated_ts' AS TIMESTAMPTZ) AS last_updated_ts,
-    coalesce((coalesce(json_type(r, '$.ticker'), 'NULL') = 'NULL')
-    OR (json_type(r, '$.title') = 'NULL')
-    OR (nullif(r->>'$.fee_multiplier', '') IS NOT NULL
-        AND TRY_CAST(round(TRY_CAST(nullif(r->>'$.fee_multiplier', '') AS DECIMAL(38,9)), 0) AS INTEGER) IS NULL)
-    OR (r->>'$.last_updated_ts' IS NOT NULL AND TRY_CAST(r->>'$.last_updated_ts' AS TIMESTAMPTZ) IS NULL)
-    , false) AS rejected
+    false AS bad_boolean,
+    coalesce(nullif(r->>'$.fee_multiplier', '') IS NOT NULL
+        AND TRY_CAST(round(TRY_CAST(nullif(r->>'$.fee_multiplier', '') AS DECIMAL(38,9)), 0) AS INTEGER) IS NULL, false)
+      AS bad_number,
+    coalesce(r->>'$.last_updated_ts' IS NOT NULL AND TRY_CAST(r->>'$.last_updated_ts' AS TIMESTAMPTZ) IS NULL, false)
+      AS bad_time,
+    coalesce(json_type(r, '$.ticker'), 'NULL') = 'NULL' AS missing_key,
+    coalesce(json_type(r, '$.title') = 'NULL', false) AS missing_required
   FROM series_recs
 ),
+m AS (SELECT *, bad_boolean OR bad_number OR bad_time OR missing_key OR missing_required AS rejected FROM m0),
+t AS (SELECT *, bad_boolean OR bad_number OR bad_time OR missing_key OR missing_required AS rejected FROM t0),
+s AS (SELECT *, bad_boolean OR bad_number OR bad_time OR missing_key OR missing_required AS rejected FROM s0),
+markets AS (
+  SELECT * EXCLUDE (poll_id, page_no, pos, rejected, rn, bad_boolean, bad_number, bad_time, missing_key, missing_required)
+  FROM (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY poll_id DESC, page_no DESC, pos DESC) AS rn
+        FROM m WHERE NOT rejected) WHERE rn = 1
+),
+trades AS (
+  SELECT trade_id, ticker, taker_side, yes_price_dollars, no_price_dollars, count_fp, created_time, ingested_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY trade_id ORDER BY poll_id, page_no, pos) AS rn
+    FROM t WHERE NOT rejected) WHERE rn = 1
+),
 series AS (
   SELECT ticker, title, category, frequency, tags, fee_type, fee_multiplier, contract_url, settlement_sources,
          last_updated_ts, ingested_at FROM (
     SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY poll_id DESC, pos DESC) AS rn
     FROM s WHERE NOT rejected) WHERE rn = 1
+),
+tag_docs AS (
+  SELECT poll_id, fetched_at, CAST(json_extract(body, '$.tags_by_categories') AS MAP(VARCHAR, JSON)) AS cats
+  FROM pages WHERE endpoint = 'tags' AND page_no = 1 AND json_valid(body)
+    AND json_type(body, '$.tags_by_categories') = 'OBJECT'
+),
+tag_lists AS (SELECT poll_id, fetched_at, unnest(map_keys(cats)) AS category, unnest(map_values(cats)) AS lst FROM tag_docs),
+tag_pairs AS (
+  SELECT poll_id, fetched_at, category, unnest(CAST(lst AS VARCHAR[])) AS tag FROM tag_lists
+  WHERE json_type(lst) = 'ARRAY'
+),
+categories_tags AS (
+  SELECT category, tag, min(fetched_at) AS ingested_at FROM (
+    SELECT *, min(poll_id) OVER (PARTITION BY category, tag) AS first_poll FROM tag_pairs)
+  WHERE poll_id = first_poll GROUP BY category, tag
+),
+sport_docs AS (
+  SELECT poll_id, fetched_at, CAST(json_extract(body, '$.filters_by_sports') AS MAP(VARCHAR, JSON)) AS sports
+  FROM pages WHERE endpoint = 'sports' AND page_no = 1 AND json_valid(body)
+    AND json_type(body, '$.filters_by_sports') = 'OBJECT'
+),
+sport_objs AS (SELECT poll_id, fetched_at, unnest(map_keys(sports)) AS sport, unnest(map_values(sports)) AS o FROM sport_docs),
+sport_top AS (
+  SELECT poll_id, fetched_at, sport, unnest(CAST(o->'$.scopes' AS VARCHAR[])) AS scope, '' AS competition
+  FROM sport_objs WHERE json_type(o, '$.scopes') = 'ARRAY'
+),
+sport_comps AS (
+  SELECT poll_id, fetched_at, sport, unnest(map_keys(c)) AS competition, unnest(map_values(c)) AS co FROM (
+    SELECT poll_id, fetched_at, sport, CAST(o->'$.competitions' AS MAP(VARCHAR, JSON)) AS c
+    FROM sport_objs WHERE json_type(o, '$.competitions') = 'OBJECT')
+),
+sport_nested AS (
+  SELECT poll_id, fetched_at, sport, unnest(CAST(co->'$.scopes' AS VARCHAR[])) AS scope, competition
+  FROM sport_comps WHERE json_type(co, '$.scopes') = 'ARRAY'
+),
+sport_triples AS (SELECT * FROM sport_top UNION ALL SELECT * FROM sport_nested),
+sports_filters AS (
+  SELECT sport, scope, competition, min(fetched_at) AS ingested_at FROM (
+    SELECT *, min(poll_id) OVER (PARTITION BY sport, scope, competition) AS first_poll FROM sport_triples)
+  WHERE poll_id = first_poll GROUP BY sport, scope, competition
 )
 """
 
@@ -247,8 +297,8 @@ SELECT topic, count(*)::BIGINT AS messages FROM feed_messages GROUP BY topic
 
 # The run log folded from its events: earliest start, latest finish (an error
 # winning a tie), running with zero counts when there is no finish.
-RUN_LOG = """
-WITH e AS (SELECT DISTINCT * FROM run_events),
+RUN_LOG_CTES = """
+e AS (SELECT DISTINCT * FROM run_events),
 fin AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY log_id
                    ORDER BY event_time DESC, (status = 'error') DESC, status DESC) AS rn
@@ -258,18 +308,22 @@ runs AS (
   SELECT log_id, min(event_time) FILTER (WHERE phase = 'start') AS started_at,
          coalesce(min(endpoint) FILTER (WHERE phase = 'start'), min(endpoint)) AS endpoint
   FROM e GROUP BY log_id
+),
+log AS (
+  SELECT r.log_id, r.endpoint,
+         CASE WHEN f.log_id IS NULL THEN 0 ELSE f.records_fetched END::INTEGER AS records_fetched,
+         CASE WHEN f.log_id IS NULL THEN 0 ELSE f.records_upserted END::INTEGER AS records_upserted,
+         r.started_at, f.event_time AS completed_at,
+         CASE WHEN f.log_id IS NULL THEN 'running' ELSE f.status END AS status,
+         f.error_message, f.duration_ms::INTEGER AS duration_ms
+  FROM runs r LEFT JOIN fin f USING (log_id)
 )
-SELECT r.log_id, r.endpoint,
-       CASE WHEN f.log_id IS NULL THEN 0 ELSE f.records_fetched END::INTEGER AS records_fetched,
-       CASE WHEN f.log_id IS NULL THEN 0 ELSE f.records_upserted END::INTEGER AS records_upserted,
-       r.started_at, f.event_time AS completed_at,
-       CASE WHEN f.log_id IS NULL THEN 'running' ELSE f.status END AS status,
-       f.error_message, f.duration_ms::INTEGER AS duration_ms
-FROM runs r LEFT JOIN fin f USING (log_id)
 """
 
+RUN_LOG = "WITH " + RUN_LOG_CTES + "SELECT * FROM log"
+
 CHECK_RUN_HEALTH = f"""
-WITH log AS ({RUN_LOG}), c AS (
+WITH {RUN_LOG_CTES}, c AS (
   SELECT count(*) FILTER (WHERE status = 'success')::BIGINT AS ok,
          count(*) FILTER (WHERE status = 'running' AND started_at < {AS_OF} - INTERVAL 1 HOUR)::BIGINT AS stale,
          count(*) FILTER (WHERE status = 'error' AND started_at > {AS_OF} - INTERVAL 24 HOUR)::BIGINT AS errors
@@ -281,12 +335,12 @@ UNION ALL SELECT 'recent_errors', 'ingestion_log', CASE WHEN errors > 0 THEN 'WA
 """
 
 EXPIRE_RUNS = f"""
-WITH log AS ({RUN_LOG})
+WITH {RUN_LOG_CTES}
 SELECT * FROM log WHERE started_at IS NULL OR started_at >= {AS_OF} - INTERVAL 30 DAY
 """
 
 RUN_HISTORY = f"""
-WITH log AS ({RUN_LOG})
+WITH {RUN_LOG_CTES}
 SELECT log_id, endpoint, records_fetched, records_upserted, status, error_message,
        CAST(duration_ms AS VARCHAR) || 'ms' AS duration,
        strftime(timezone('UTC', started_at), '%Y-%m-%d %H:%M:%S') AS started,
@@ -294,8 +348,293 @@ SELECT log_id, endpoint, records_fetched, records_upserted, status, error_messag
 FROM log ORDER BY started_at DESC NULLS LAST, log_id DESC LIMIT 30
 """
 
+MARKET_COLUMNS = """ticker, event_ticker, title, status, market_type, result, yes_sub_title, no_sub_title,
+expiration_value, strike_type, rules_primary, close_time, expiration_time, expected_expiration_time, open_time,
+created_time, updated_time, last_price_dollars, yes_bid_dollars, yes_ask_dollars, no_bid_dollars, no_ask_dollars,
+notional_value_dollars, volume_fp, volume_24h_fp, open_interest_fp, liquidity_dollars, can_close_early"""
+
+PAGE_CUTOFF = CURRENT_TABLES + """
+SELECT endpoint, poll_id, page_no, items, terminal FROM kept
+"""
+
+ENFORCE_CONSTRAINTS = CURRENT_TABLES + """
+SELECT endpoint, poll_id, page_no::INTEGER AS page_no, pos::INTEGER AS pos, len(reasons) = 0 AS accepted, reasons FROM (
+  SELECT *, list_filter([CASE WHEN bad_boolean THEN 'bad_boolean' END, CASE WHEN bad_number THEN 'bad_number' END,
+                         CASE WHEN bad_time THEN 'bad_time' END, CASE WHEN missing_key THEN 'missing_key' END,
+                         CASE WHEN missing_required THEN 'missing_required' END], lambda x: x IS NOT NULL) AS reasons
+  FROM (SELECT 'series' AS endpoint, poll_id, page_no, pos, bad_boolean, bad_number, bad_time, missing_key, missing_required FROM s
+        UNION ALL SELECT 'markets', poll_id, page_no, pos, bad_boolean, bad_number, bad_time, missing_key, missing_required FROM m
+        UNION ALL SELECT 'trades', poll_id, page_no, pos, bad_boolean, bad_number, bad_time, missing_key, missing_required FROM t))
+"""
+
+INGEST_SERIES_CURRENT = CURRENT_TABLES + "SELECT * FROM series"
+INGEST_MARKETS_CURRENT = CURRENT_TABLES + f"SELECT {MARKET_COLUMNS}, ingested_at FROM markets"
+INGEST_TRADES_CURRENT = CURRENT_TABLES + "SELECT * FROM trades"
+INGEST_TAGS_CURRENT = CURRENT_TABLES + "SELECT category, tag, ingested_at FROM categories_tags"
+
+INGEST_SUMMARY = CURRENT_TABLES + """,
+per_feed AS (
+  SELECT 'series' AS endpoint, count(*) AS f, count(*) FILTER (WHERE NOT rejected) AS w,
+         count(*) FILTER (WHERE rejected) AS r FROM s
+  UNION ALL SELECT 'markets', count(*), count(*) FILTER (WHERE NOT rejected), count(*) FILTER (WHERE rejected) FROM m
+  UNION ALL SELECT 'trades', count(*), count(DISTINCT trade_id) FILTER (WHERE NOT rejected),
+                   count(*) FILTER (WHERE rejected) FROM t
+  UNION ALL SELECT 'tags', (SELECT count(*) FROM tag_pairs), (SELECT count(*) FROM categories_tags), 0
+  UNION ALL SELECT 'sports', (SELECT count(*) FROM sport_triples), (SELECT count(*) FROM sports_filters), 0
+)
+SELECT endpoint, f::BIGINT AS records_fetched, w::BIGINT AS records_written, r::BIGINT AS records_rejected FROM per_feed
+UNION ALL SELECT NULL, sum(f)::BIGINT, sum(w)::BIGINT, sum(r)::BIGINT FROM per_feed
+"""
+
+CHECK_NON_EMPTY = CURRENT_TABLES + """
+SELECT 'non_empty' AS "check", tbl AS table_name, CASE WHEN n = 0 THEN 'FAIL' ELSE 'PASS' END AS status,
+       n AS observed, CAST(NULL AS VARCHAR) AS detail
+FROM (SELECT 'series' AS tbl, count(*)::BIGINT AS n FROM series
+      UNION ALL SELECT 'markets', count(*) FROM markets UNION ALL SELECT 'trades', count(*) FROM trades)
+"""
+
+CHECK_UNIQUE_KEYS = CURRENT_TABLES + """
+SELECT 'unique_keys' AS "check", tbl AS table_name,
+       CASE WHEN n_rows <> n_keys OR repeated > 0 THEN 'FAIL' ELSE 'PASS' END AS status, repeated AS observed,
+       key AS detail
+FROM (SELECT 'series' AS tbl, 'ticker' AS key, count(*) AS n_rows, count(DISTINCT ticker) AS n_keys,
+             (SELECT count(*) FROM (SELECT ticker FROM series WHERE ticker IS NOT NULL GROUP BY ticker HAVING count(*) > 1))::BIGINT AS repeated
+      FROM series
+      UNION ALL SELECT 'markets', 'ticker', count(*), count(DISTINCT ticker),
+             (SELECT count(*) FROM (SELECT ticker FROM markets WHERE ticker IS NOT NULL GROUP BY ticker HAVING count(*) > 1))
+      FROM markets
+      UNION ALL SELECT 'trades', 'trade_id', count(*), count(DISTINCT trade_id),
+             (SELECT count(*) FROM (SELECT trade_id FROM trades WHERE trade_id IS NOT NULL GROUP BY trade_id HAVING count(*) > 1))
+      FROM trades)
+"""
+
+CHECK_NOT_NULL = CURRENT_TABLES + """
+SELECT 'not_null' AS "check", tbl AS table_name, CASE WHEN n > 0 THEN 'FAIL' ELSE 'PASS' END AS status,
+       n AS observed, col AS detail
+FROM (SELECT 'series' AS tbl, 'ticker' AS col, count(*) FILTER (WHERE ticker IS NULL)::BIGINT AS n FROM series
+      UNION ALL SELECT 'series', 'title', count(*) FILTER (WHERE title IS NULL) FROM series
+      UNION ALL SELECT 'trades', 'ticker', count(*) FILTER (WHERE ticker IS NULL) FROM trades
+      UNION ALL SELECT 'trades', 'created_time', count(*) FILTER (WHERE created_time IS NULL) FROM trades)
+"""
+
+CHECK_NON_NEGATIVE = CURRENT_TABLES + """
+SELECT 'non_negative' AS "check", tbl AS table_name, CASE WHEN n > 0 THEN 'FAIL' ELSE 'PASS' END AS status,
+       n AS observed, cols AS detail
+FROM (SELECT 'markets' AS tbl, 'last_price_dollars' AS cols,
+             count(*) FILTER (WHERE last_price_dollars < 0)::BIGINT AS n FROM markets
+      UNION ALL SELECT 'trades', 'yes_price_dollars, no_price_dollars',
+             count(*) FILTER (WHERE yes_price_dollars < 0 OR no_price_dollars < 0) FROM trades)
+"""
+
+CHECK_STATUS_DOMAIN = CURRENT_TABLES + """
+SELECT 'status_domain' AS "check", 'markets' AS table_name, CASE WHEN n > 0 THEN 'WARN' ELSE 'PASS' END AS status,
+       n AS observed, CASE WHEN n > 0 THEN vals END AS detail
+FROM (SELECT count(*)::BIGINT AS n, string_agg(DISTINCT status, ', ' ORDER BY status) AS vals FROM markets
+      WHERE status IS NOT NULL AND status NOT IN ('active', 'closed', 'settled', 'finalized', 'halted', 'inactive',
+                                                  'canceled', 'determined', 'unopened', 'initialized'))
+"""
+
+CHECK_FRESHNESS = CURRENT_TABLES + f"""
+SELECT 'freshness' AS "check", tbl AS table_name,
+       CASE WHEN last > {AS_OF} - INTERVAL 24 HOUR THEN 'PASS' ELSE 'WARN' END AS status,
+       CAST(round((epoch_us({AS_OF}) - epoch_us(last)) / 1000000.0) AS BIGINT) AS observed,
+       'max age 24h' AS detail
+FROM (SELECT 'trades' AS tbl, max(ingested_at) AS last FROM trades
+      UNION ALL SELECT 'markets', max(ingested_at) FROM markets)
+"""
+
+FRESHNESS_CURRENT = CURRENT_TABLES + f"""
+SELECT tbl, n AS rows, latest_record,
+       CAST(round((epoch_us({AS_OF}) - epoch_us(last)) / 1000000.0) AS BIGINT)::VARCHAR || 's ago' AS last_ingest
+FROM (SELECT 'trades' AS tbl, count(*)::BIGINT AS n, max(created_time) AS latest_record, max(ingested_at) AS last FROM trades
+      UNION ALL SELECT 'markets', count(*), max(updated_time), max(ingested_at) FROM markets
+      UNION ALL SELECT 'series', count(*), max(last_updated_ts), max(ingested_at) FROM series)
+"""
+
+TABLE_ROW_COUNTS = CURRENT_TABLES + ", " + RUN_LOG_CTES + """
+SELECT * FROM (SELECT 'series' AS table_name, count(*)::BIGINT AS row_count FROM series
+  UNION ALL SELECT 'markets', count(*) FROM markets UNION ALL SELECT 'trades', count(*) FROM trades
+  UNION ALL SELECT 'categories_tags', count(*) FROM categories_tags
+  UNION ALL SELECT 'sports_filters', count(*) FROM sports_filters
+  UNION ALL SELECT 'ingestion_log', count(*) FROM log) ORDER BY table_name
+"""
+
+SERIES_LISTING = CURRENT_TABLES + """
+SELECT category, ticker, title, frequency, array_to_string(tags, ', ') AS tags FROM series
+ORDER BY category ASC NULLS LAST, ticker
+"""
+
+ACTIVE_MARKETS_BOARD = CURRENT_TABLES + """
+SELECT ticker, title, status, last_price_dollars AS price, volume_24h_fp AS vol_24h, open_interest_fp AS oi,
+       strftime(timezone('UTC', close_time), '%Y-%m-%d %H:%M') AS closes
+FROM markets WHERE status = 'active' ORDER BY volume_24h_fp DESC NULLS LAST, ticker LIMIT 20
+"""
+
+TRADE_TAPE = CURRENT_TABLES + """
+SELECT trade_id, ticker, taker_side, yes_price_dollars AS yes_px, no_price_dollars AS no_px, count_fp AS qty,
+       strftime(timezone('UTC', created_time), '%Y-%m-%d %H:%M:%S') AS traded_at
+FROM trades ORDER BY created_time DESC NULLS LAST, trade_id LIMIT 20
+"""
+
+SEMANTIC_FACTS = CURRENT_TABLES + """
+SELECT 'market' AS entity, ticker AS id, fact, value FROM (
+  SELECT ticker, 'last_price' AS fact, last_price_dollars::DOUBLE AS value FROM markets
+  UNION ALL SELECT ticker, 'yes_bid', yes_bid_dollars::DOUBLE FROM markets
+  UNION ALL SELECT ticker, 'yes_ask', yes_ask_dollars::DOUBLE FROM markets
+  UNION ALL SELECT ticker, 'no_bid', no_bid_dollars::DOUBLE FROM markets
+  UNION ALL SELECT ticker, 'no_ask', no_ask_dollars::DOUBLE FROM markets
+  UNION ALL SELECT ticker, 'volume', volume_fp::DOUBLE FROM markets
+  UNION ALL SELECT ticker, 'volume_24h', volume_24h_fp::DOUBLE FROM markets
+  UNION ALL SELECT ticker, 'open_interest', open_interest_fp::DOUBLE FROM markets
+  UNION ALL SELECT ticker, 'liquidity', liquidity_dollars::DOUBLE FROM markets)
+UNION ALL
+SELECT 'trade', trade_id, fact, value FROM (
+  SELECT trade_id, 'yes_price' AS fact, yes_price_dollars::DOUBLE AS value FROM trades
+  UNION ALL SELECT trade_id, 'no_price', no_price_dollars::DOUBLE FROM trades
+  UNION ALL SELECT trade_id, 'quantity', count_fp::DOUBLE FROM trades)
+"""
+
+SEMANTIC_DIMENSIONS = CURRENT_TABLES + """
+SELECT t.trade_id, t.taker_side, t.created_time AS trade_time, t.ingested_at,
+       m.ticker AS market_ticker, m.title AS market_title, m.status AS market_status, m.market_type, m.result,
+       m.strike_type, m.close_time, m.open_time, m.created_time,
+       s.ticker AS series_ticker, s.title AS series_title, s.category, s.frequency
+FROM trades t LEFT JOIN markets m ON t.ticker = m.ticker LEFT JOIN series s ON m.event_ticker = s.ticker
+"""
+
+MARKET_METRICS = CURRENT_TABLES + """
+SELECT s.category,
+       CAST(sum(m.volume_fp) AS DECIMAL(30,2)) AS total_volume,
+       CAST(sum(m.volume_24h_fp) AS DECIMAL(30,2)) AS total_volume_24h,
+       CAST(sum(m.open_interest_fp) AS DECIMAL(30,2)) AS total_open_interest,
+       CAST(sum(m.liquidity_dollars) AS DECIMAL(30,4)) AS total_liquidity,
+       CAST(avg(m.last_price_dollars) AS DOUBLE) AS avg_price,
+       count(*)::BIGINT AS market_count,
+       count(*) FILTER (WHERE m.status = 'active')::BIGINT AS active_market_count
+FROM markets m LEFT JOIN series s ON m.event_ticker = s.ticker GROUP BY s.category
+"""
+
+TRADE_METRICS = CURRENT_TABLES + """
+SELECT s.category, count(*)::BIGINT AS trade_count, CAST(sum(t.count_fp) AS DECIMAL(30,2)) AS total_contracts,
+       CAST(avg(t.yes_price_dollars) AS DOUBLE) AS avg_yes_price, CAST(avg(t.no_price_dollars) AS DOUBLE) AS avg_no_price
+FROM trades t LEFT JOIN markets m ON t.ticker = m.ticker LEFT JOIN series s ON m.event_ticker = s.ticker
+GROUP BY s.category
+"""
+
+CROSS_GRAIN_METRICS = CURRENT_TABLES + """,
+mk AS (SELECT s.category, CAST(sum(m.volume_fp) AS DECIMAL(30,2)) AS total_volume, count(*)::BIGINT AS market_count
+       FROM markets m LEFT JOIN series s ON m.event_ticker = s.ticker GROUP BY s.category),
+tr AS (SELECT s.category, count(*)::BIGINT AS trade_count, CAST(sum(t.count_fp) AS DECIMAL(30,2)) AS total_contracts
+       FROM trades t LEFT JOIN markets m ON t.ticker = m.ticker LEFT JOIN series s ON m.event_ticker = s.ticker
+       GROUP BY s.category)
+SELECT coalesce(mk.category, tr.category) AS category, mk.total_volume, coalesce(mk.market_count, 0) AS market_count,
+       coalesce(tr.trade_count, 0) AS trade_count, tr.total_contracts
+FROM mk FULL OUTER JOIN tr ON mk.category IS NOT DISTINCT FROM tr.category
+"""
+
+GOVERNED_MARKETS_ANALYST = """
+SELECT ticker, event_ticker, title, status, market_type, result, yes_sub_title, no_sub_title, expiration_value,
+       strike_type, rules_primary, close_time, expiration_time, expected_expiration_time, open_time, created_time,
+       updated_time, round(last_price_dollars, 1) AS last_price_dollars, round(yes_bid_dollars, 1) AS yes_bid_dollars,
+       round(yes_ask_dollars, 1) AS yes_ask_dollars, round(no_bid_dollars, 1) AS no_bid_dollars,
+       round(no_ask_dollars, 1) AS no_ask_dollars, round(notional_value_dollars, 1) AS notional_value_dollars,
+       volume_fp, volume_24h_fp, open_interest_fp, round(liquidity_dollars, 1) AS liquidity_dollars, can_close_early,
+       ingested_at, CAST(NULL AS VARCHAR) AS record_metadata
+FROM market_history
+"""
+
+MASKED_PREVIEW_ANALYST = f"""
+SELECT ticker, round(last_price_dollars, 1) AS last_price_dollars, round(yes_bid_dollars, 1) AS yes_bid_dollars,
+       volume_24h_fp
+FROM ({CURRENT_MARKETS_FROM_HISTORY}) WHERE last_price_dollars IS NOT NULL ORDER BY ticker LIMIT 5
+"""
+
+VALIDATE_HISTORY = f"""
+WITH cols AS (
+  SELECT table_name, count(*)::BIGINT AS n FROM information_schema.columns
+  WHERE table_name IN ('series_history', 'market_history', 'trade_history') GROUP BY table_name
+),
+rows AS (
+  SELECT 'columns' AS "check", 'series' AS table_name,
+         CASE WHEN (SELECT n FROM cols WHERE table_name = 'series_history') >= 10 THEN 'PASS' ELSE 'FAIL' END AS status,
+         (SELECT n FROM cols WHERE table_name = 'series_history') AS observed
+  UNION ALL SELECT 'columns', 'markets',
+         CASE WHEN (SELECT n FROM cols WHERE table_name = 'market_history') >= 28 THEN 'PASS' ELSE 'FAIL' END,
+         (SELECT n FROM cols WHERE table_name = 'market_history')
+  UNION ALL SELECT 'columns', 'trades',
+         CASE WHEN (SELECT n FROM cols WHERE table_name = 'trade_history') >= 7 THEN 'PASS' ELSE 'FAIL' END,
+         (SELECT n FROM cols WHERE table_name = 'trade_history')
+  UNION ALL SELECT 'not_null_ticker', tbl, CASE WHEN n_rows = 0 THEN 'SKIP' WHEN n > 0 THEN 'FAIL' ELSE 'PASS' END,
+         CASE WHEN n_rows > 0 THEN n END
+  FROM (SELECT 'series' AS tbl, count(*) FILTER (WHERE ticker IS NULL) AS n, count(*) AS n_rows FROM series_history
+        UNION ALL SELECT 'markets', count(*) FILTER (WHERE ticker IS NULL), count(*) FROM market_history
+        UNION ALL SELECT 'trades', count(*) FILTER (WHERE ticker IS NULL), count(*) FROM trade_history)
+  UNION ALL SELECT 'non_negative', tbl, CASE WHEN n_rows = 0 THEN 'SKIP' WHEN n > 0 THEN 'FAIL' ELSE 'PASS' END,
+         CASE WHEN n_rows > 0 THEN n END
+  FROM (SELECT 'markets' AS tbl, count(*) FILTER (WHERE last_price_dollars < 0) AS n, count(*) AS n_rows
+        FROM market_history
+        UNION ALL SELECT 'trades', count(*) FILTER (WHERE yes_price_dollars < 0 OR no_price_dollars < 0), count(*)
+        FROM trade_history)
+  UNION ALL SELECT 'freshness', tbl,
+         CASE WHEN n_rows = 0 THEN 'SKIP' WHEN last > {AS_OF} - INTERVAL 24 HOUR THEN 'PASS' ELSE 'WARN' END,
+         CASE WHEN n_rows > 0 THEN CAST(round((epoch_us({AS_OF}) - epoch_us(last)) / 1000000.0) AS BIGINT) END
+  FROM (SELECT 'markets' AS tbl, max(ingested_at) AS last, count(*) AS n_rows FROM market_history
+        UNION ALL SELECT 'trades', max(ingested_at), count(*) FROM trade_history)
+)
+SELECT "check", table_name, status, observed::BIGINT AS observed FROM rows
+UNION ALL SELECT 'summary', NULL, CASE WHEN count(*) FILTER (WHERE status = 'FAIL') > 0 THEN 'FAIL' ELSE 'PASS' END,
+                 count(*) FILTER (WHERE status = 'FAIL')::BIGINT FROM rows
+"""
+
+RECENT_RUNS = f"""
+WITH {RUN_LOG_CTES}
+SELECT endpoint, records_fetched, records_upserted, status, CAST(duration_ms AS VARCHAR) || 'ms' AS duration,
+       strftime(timezone('UTC', started_at), '%Y-%m-%d %H:%M:%S') AS started
+FROM log WHERE started_at > {AS_OF} - INTERVAL 24 HOUR ORDER BY started_at DESC, log_id DESC LIMIT 20
+"""
+
+ABORT_RUNNING = f"""
+WITH {RUN_LOG_CTES}
+SELECT log_id, endpoint, records_fetched, records_upserted, started_at,
+       CASE WHEN status = 'running' THEN {AS_OF} ELSE completed_at END AS completed_at,
+       CASE WHEN status = 'running' THEN 'error' ELSE status END AS status,
+       CASE WHEN status = 'running' THEN 'Pipeline stopped by manage.sh' ELSE error_message END AS error_message,
+       duration_ms
+FROM log
+"""
+
 # Query name -> its reference SQL.
 BY_QUERY = {
+    "page_cutoff": PAGE_CUTOFF,
+    "enforce_constraints": ENFORCE_CONSTRAINTS,
+    "ingest_series_current": INGEST_SERIES_CURRENT,
+    "ingest_markets_current": INGEST_MARKETS_CURRENT,
+    "ingest_trades_current": INGEST_TRADES_CURRENT,
+    "ingest_tags_current": INGEST_TAGS_CURRENT,
+    "ingest_summary": INGEST_SUMMARY,
+    "check_non_empty": CHECK_NON_EMPTY,
+    "check_unique_keys": CHECK_UNIQUE_KEYS,
+    "check_not_null": CHECK_NOT_NULL,
+    "check_non_negative": CHECK_NON_NEGATIVE,
+    "check_status_domain": CHECK_STATUS_DOMAIN,
+    "check_freshness": CHECK_FRESHNESS,
+    "freshness_current": FRESHNESS_CURRENT,
+    "table_row_counts": TABLE_ROW_COUNTS,
+    "series_listing": SERIES_LISTING,
+    "active_markets_board": ACTIVE_MARKETS_BOARD,
+    "trade_tape": TRADE_TAPE,
+    "semantic_facts": SEMANTIC_FACTS,
+    "semantic_dimensions": SEMANTIC_DIMENSIONS,
+    "market_metrics": MARKET_METRICS,
+    "trade_metrics": TRADE_METRICS,
+    "cross_grain_metrics": CROSS_GRAIN_METRICS,
+    "governed_markets": GOVERNED_MARKETS_ANALYST,
+    "mask_ticker": GOVERNED_MARKETS_ANALYST,
+    "masked_preview": MASKED_PREVIEW_ANALYST,
+    "governed_volume_by_category": VOLUME_BY_CATEGORY_HISTORY,
+    "validate_history": VALIDATE_HISTORY,
+    "recent_runs": RECENT_RUNS,
+    "abort_running": ABORT_RUNNING,
     "volume_by_category": VOLUME_BY_CATEGORY,
     "status_distribution": STATUS_DISTRIBUTION,
     "taker_side_volume": TAKER_SIDE_VOLUME,
