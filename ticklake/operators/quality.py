@@ -1,9 +1,13 @@
 """Data-quality checks over the current, history and run-log tables.
 
 Every check returns rows of ``(check, table_name, status, observed, detail)``
-with status PASS, WARN, FAIL or SKIP. A check is one aggregate over its table,
-so checks on the same table can be unioned and still read it once per check at
-most; none collects rows to the driver.
+with status PASS, WARN, FAIL or SKIP; none collects rows to the driver.
+
+Row-level checks read one statistics row per table (:func:`table_stats`), the
+same aggregate whichever check asks for it. A suite that unions several checks
+therefore holds identical aggregate plans, which Spark executes once through a
+reused exchange: each table is scanned once for all its row-level checks, and
+once more, grouped by key, for the uniqueness check.
 """
 
 from __future__ import annotations
@@ -32,6 +36,25 @@ def _row(df: DataFrame, check: str, table: str | None, status: Column, observed:
     )
 
 
+def _rows(df: DataFrame, rows) -> DataFrame:
+    """Several check rows from one statistics row, as one projection.
+
+    ``rows`` holds ``(check, table, status, observed, detail)`` tuples of columns
+    or plain values.
+    """
+    def lit(v, t):
+        return (v if isinstance(v, Column) else F.lit(v)).cast(t)
+
+    structs = [
+        F.struct(
+            lit(c, "string").alias("check"), lit(t, "string").alias("table_name"), lit(st, "string").alias("status"),
+            lit(o, "bigint").alias("observed"), lit(d, "string").alias("detail"),
+        )
+        for c, t, st, o, d in rows
+    ]
+    return df.select(F.inline(F.array(*structs)))
+
+
 def _union(parts) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
@@ -40,40 +63,112 @@ def _verdict(bad: Column, when_bad: str) -> Column:
     return F.when(bad, F.lit(when_bad)).otherwise(F.lit(PASS))
 
 
+UNKNOWN_STATUS = "_unknown_status"
+PARITY_TOLERANCE = "0.01"
+
+
+def _null_name(c: str) -> str:
+    return f"_null_{c}"
+
+
+def table_stats(df: DataFrame) -> DataFrame:
+    """One row of every measure the row-level checks use, for whichever of them
+    apply to the table's columns: row count, NULL count per column, newest
+    ingest, negative and off-parity prices, and unknown market statuses."""
+    cols = set(df.columns)
+    measures = [F.count(F.lit(1)).alias("rows")]
+    measures += [F.count_if(F.col(c).isNull()).alias(_null_name(c)) for c in df.columns]
+    if "ingested_at" in cols:
+        measures.append(F.max("ingested_at").alias("last_ingest"))
+    if "last_price_dollars" in cols:
+        measures.append(F.count_if(F.col("last_price_dollars") < 0).alias("neg_last_price"))
+    if {"yes_price_dollars", "no_price_dollars"} <= cols:
+        yes = F.col("yes_price_dollars").cast(S.PRICE)
+        no = F.col("no_price_dollars").cast(S.PRICE)
+        measures.append(F.count_if((yes < 0) | (no < 0)).alias("neg_trade_price"))
+        off = F.abs(yes + no - F.lit(1).cast(S.PRICE)) > F.lit(PARITY_TOLERANCE).cast(S.PRICE)
+        measures.append(F.count_if(yes.isNotNull() & no.isNotNull() & off).alias("parity_off"))
+    if "status" in cols:
+        unknown = F.col("status").isNotNull() & ~F.col("status").isin(*S.KNOWN_MARKET_STATUSES)
+        measures.append(F.count_if(unknown).alias("unknown_status"))
+        measures.append(
+            F.array_join(F.sort_array(F.collect_set(F.when(unknown, F.col("status")))), ", ").alias(UNKNOWN_STATUS)
+        )
+    return df.agg(*measures)
+
+
+def _contract_specs(name: str, df: DataFrame, schema: T.StructType):
+    """Per declared column: (present, type_ok, NULL count column or None, status)."""
+    actual = {f.name: f.dataType for f in df.schema.fields}
+    out = []
+    for f in schema.fields:
+        present = f.name in actual
+        type_ok = present and actual[f.name] == f.dataType
+        nulls = F.col(_null_name(f.name)) if present else None
+        out.append((f, present, type_ok, nulls, PASS if type_ok else FAIL))
+    return out
+
+
 def check_contract(tables: dict[str, DataFrame], declared: dict[str, T.StructType]) -> DataFrame:
     """Per declared column: present, right type, NULL count. FAIL unless present with
     the declared type; extra columns are ignored."""
     parts = []
     for name, schema in declared.items():
         df = tables[name]
-        actual = {f.name: f.dataType for f in df.schema.fields}
-        nulls = {
-            f.name: F.count_if(F.col(f.name).isNull()) for f in schema.fields if f.name in actual
-        }
-        agg = df.agg(*[c.alias(n) for n, c in nulls.items()]) if nulls else df.limit(0)
-        for f in schema.fields:
-            present = f.name in actual
-            type_ok = present and actual[f.name] == f.dataType
-            parts.append(
-                agg.select(
-                    F.lit(name).alias("table_name"),
-                    F.lit(f.name).alias("column_name"),
-                    F.lit(f.dataType.simpleString()).alias("declared_type"),
-                    F.lit(present).alias("present"),
-                    F.lit(type_ok).alias("type_ok"),
-                    (F.col(f.name) if present else F.lit(None)).cast("bigint").alias("null_count"),
-                    F.lit(PASS if type_ok else FAIL).alias("status"),
-                )
+        rows = [
+            F.struct(
+                F.lit(name).alias("table_name"),
+                F.lit(f.name).alias("column_name"),
+                F.lit(f.dataType.simpleString()).alias("declared_type"),
+                F.lit(present).alias("present"),
+                F.lit(type_ok).alias("type_ok"),
+                (nulls if nulls is not None else F.lit(None)).cast("bigint").alias("null_count"),
+                F.lit(status).alias("status"),
             )
+            for f, present, type_ok, nulls, status in _contract_specs(name, df, schema)
+        ]
+        parts.append(table_stats(df).select(F.inline(F.array(*rows))))
     return _union(parts)
 
 
+# Row specs: (check, table, status, observed, detail) over a table_stats row.
+
+def _non_empty_specs(n: str):
+    return [("non_empty", n, _verdict(F.col("rows") == 0, FAIL), F.col("rows"), None)]
+
+
+def _not_null_specs(n: str, cols):
+    return [("not_null", n, _verdict(F.col(_null_name(c)) > 0, FAIL), F.col(_null_name(c)), c) for c in cols]
+
+
+def _non_negative_specs(n: str):
+    if n == "markets":
+        c, detail = F.col("neg_last_price"), "last_price_dollars"
+    else:
+        c, detail = F.col("neg_trade_price"), "yes_price_dollars, no_price_dollars"
+    return [("non_negative", n, _verdict(c > 0, FAIL), c, detail)]
+
+
+def _parity_specs(n: str = "trades"):
+    c = F.col("parity_off")
+    return [("price_parity", n, _verdict(c > 0, WARN), c, f"abs(yes + no - 1) > {PARITY_TOLERANCE}")]
+
+
+def _status_specs(n: str = "markets"):
+    c = F.col("unknown_status")
+    return [("status_domain", n, _verdict(c > 0, WARN), c, F.when(c > 0, F.col(UNKNOWN_STATUS)))]
+
+
+def _freshness_specs(n: str, as_of, max_age_hours: float, skip_empty: bool = False):
+    fresh = F.col("last_ingest") > clock.hours_before(as_of, max_age_hours)
+    status = F.when(fresh, F.lit(PASS)).otherwise(F.lit(WARN))
+    if skip_empty:
+        status = F.when(F.col("rows") == 0, F.lit(SKIP)).otherwise(status)
+    return [("freshness", n, status, clock.seconds_since(F.col("last_ingest"), as_of), f"max age {max_age_hours}h")]
+
+
 def check_non_empty(tables: dict[str, DataFrame], names=("series", "markets", "trades")) -> DataFrame:
-    parts = []
-    for n in names:
-        agg = tables[n].agg(F.count(F.lit(1)).alias("n"))
-        parts.append(_row(agg, "non_empty", n, _verdict(F.col("n") == 0, FAIL), F.col("n")))
-    return _union(parts)
+    return _union([_rows(table_stats(tables[n]), _non_empty_specs(n)) for n in names])
 
 
 def check_unique_keys(tables: dict[str, DataFrame],
@@ -92,47 +187,28 @@ def check_unique_keys(tables: dict[str, DataFrame],
     return _union(parts)
 
 
-def check_not_null(tables: dict[str, DataFrame],
-                   required=(("series", ("ticker", "title")), ("trades", ("ticker", "created_time")))) -> DataFrame:
-    parts = []
-    for n, cols in required:
-        agg = tables[n].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-        for c in cols:
-            parts.append(_row(agg, "not_null", n, _verdict(F.col(c) > 0, FAIL), F.col(c), F.lit(c)))
-    return _union(parts)
+REQUIRED = (("series", ("ticker", "title")), ("trades", ("ticker", "created_time")))
+
+
+def check_not_null(tables: dict[str, DataFrame], required=REQUIRED) -> DataFrame:
+    return _union([_rows(table_stats(tables[n]), _not_null_specs(n, cols)) for n, cols in required])
 
 
 def check_non_negative(markets: DataFrame, trades: DataFrame) -> DataFrame:
-    m = markets.agg(F.count_if(F.col("last_price_dollars") < 0).alias("n"))
-    t = trades.agg(
-        F.count_if((F.col("yes_price_dollars") < 0) | (F.col("no_price_dollars") < 0)).alias("n")
-    )
     return _union([
-        _row(m, "non_negative", "markets", _verdict(F.col("n") > 0, FAIL), F.col("n"), F.lit("last_price_dollars")),
-        _row(t, "non_negative", "trades", _verdict(F.col("n") > 0, FAIL), F.col("n"),
-             F.lit("yes_price_dollars, no_price_dollars")),
+        _rows(table_stats(markets), _non_negative_specs("markets")),
+        _rows(table_stats(trades), _non_negative_specs("trades")),
     ])
 
 
-def check_price_parity(trades: DataFrame, tolerance: str = "0.01") -> DataFrame:
+def check_price_parity(trades: DataFrame) -> DataFrame:
     """Trades whose yes and no prices miss 1.00 by more than a cent, in exact decimals."""
-    yes = F.col("yes_price_dollars").cast(S.PRICE)
-    no = F.col("no_price_dollars").cast(S.PRICE)
-    off = F.abs(yes + no - F.lit(1).cast(S.PRICE)) > F.lit(tolerance).cast(S.PRICE)
-    agg = trades.agg(F.count_if(yes.isNotNull() & no.isNotNull() & off).alias("n"))
-    return _row(agg, "price_parity", "trades", _verdict(F.col("n") > 0, WARN), F.col("n"),
-                F.lit(f"abs(yes + no - 1) > {tolerance}"))
-
-
-def check_status_domain(markets: DataFrame, known=S.KNOWN_MARKET_STATUSES) -> DataFrame:
-    unknown = F.col("status").isNotNull() & ~F.col("status").isin(*known)
-    per_status = markets.groupBy("status").agg(F.count(F.lit(1)).alias("c")).filter(unknown)
-    agg = per_status.agg(
-        F.coalesce(F.sum("c"), F.lit(0)).alias("n"),
-        F.array_join(F.sort_array(F.collect_list("status")), ", ").alias("values"),
-    )
-    detail = F.when(F.col("n") > 0, F.col("values"))
-    return _row(agg, "status_domain", "markets", _verdict(F.col("n") > 0, WARN), F.col("n"), detail)
+    return _rows(table_stats(trades), _parity_specs())
+
+
+def check_status_domain(markets: DataFrame) -> DataFrame:
+    """Markets whose non-NULL status is outside the documented set, with the values."""
+    return _rows(table_stats(markets), _status_specs())
 
 
 def check_run_health(log: DataFrame, as_of, stale_hours: float = 1, error_hours: float = 24) -> DataFrame:
@@ -158,15 +234,35 @@ def check_freshness(tables: dict[str, DataFrame], as_of, max_age_hours: float =
 
     An empty table warns, or is skipped when ``skip_empty`` (history suites).
     """
+    return _union([
+        _rows(table_stats(tables[n]), _freshness_specs(n, as_of, max_age_hours, skip_empty)) for n in names
+    ])
+
+
+def current_suite(tables: dict[str, DataFrame], log: DataFrame, as_of, declared: dict[str, T.StructType],
+                  max_age_hours: float = 24) -> DataFrame:
+    """Every current-table check as verdict rows, reading each table once for all its
+    row-level checks (one statistics row), once grouped by key, and the run log once.
+
+    Contract rows carry the column name as detail and the NULL count as observed.
+    """
     parts = []
-    for n in names:
-        agg = tables[n].agg(F.max("ingested_at").alias("last"), F.count(F.lit(1)).alias("rows"))
-        fresh = F.col("last") > clock.hours_before(as_of, max_age_hours)
-        status = F.when(fresh, F.lit(PASS)).otherwise(F.lit(WARN))
-        if skip_empty:
-            status = F.when(F.col("rows") == 0, F.lit(SKIP)).otherwise(status)
-        parts.append(_row(agg, "freshness", n, status, clock.seconds_since(F.col("last"), as_of),
-                          F.lit(f"max age {max_age_hours}h")))
+    for n, df in tables.items():
+        specs = [
+            ("contract", n, status, nulls, f.name)
+            for f, _, _, nulls, status in _contract_specs(n, df, declared[n])
+        ]
+        specs += _non_empty_specs(n)
+        specs += _not_null_specs(n, dict(REQUIRED).get(n, ()))
+        if n in ("markets", "trades"):
+            specs += _non_negative_specs(n) + _freshness_specs(n, as_of, max_age_hours)
+        if n == "trades":
+            specs += _parity_specs(n)
+        if n == "markets":
+            specs += _status_specs(n)
+        parts.append(_rows(table_stats(df), specs))
+    parts.append(check_unique_keys(tables))
+    parts.append(check_run_health(log, as_of))
     return _union(parts)
 
 

@@ -117,19 +117,8 @@ def ingest_summary(spark: SparkSession, folder: str, feeds=S.FEEDS, warehouse: W
 
 def validate_current(wh: Warehouse, as_of) -> DataFrame:
     """Run every current-table check (none stops the others) and tally the verdicts."""
+    statuses = suite_rows(wh, as_of).select("status")
     t = wh.tables(("series", "markets", "trades"))
-    contract = QA.check_contract(t, {e: S.current_schema(e) for e in t}).select("status")
-    rows = [
-        QA.check_non_empty(t),
-        QA.check_unique_keys(t),
-        QA.check_not_null(t),
-        QA.check_non_negative(t["markets"], t["trades"]),
-        QA.check_price_parity(t["trades"]),
-        QA.check_status_domain(t["markets"]),
-        QA.check_run_health(wh.table("ingestion_log"), as_of),
-        QA.check_freshness(t, as_of),
-    ]
-    statuses = reduce(DataFrame.unionByName, [contract] + [r.select("status") for r in rows])
     orphans = R.orphan_trades(t["trades"], t["markets"]).select("orphan_tickers")
     return QA.tally(statuses).crossJoin(orphans).select(
         "passed", "warned", "failed", "orphan_tickers", "suite_status"
@@ -137,20 +126,9 @@ def validate_current(wh: Warehouse, as_of) -> DataFrame:
 
 
 def suite_rows(wh: Warehouse, as_of) -> DataFrame:
-    """The verdict rows of the current-table suite, for printing."""
+    """The verdict rows of the current-table suite."""
     t = wh.tables(("series", "markets", "trades"))
-    contract = QA.check_contract(t, {e: S.current_schema(e) for e in t}).select(
-        F.lit("contract").alias("check"), "table_name", "status",
-        F.col("null_count").alias("observed"), F.col("column_name").alias("detail"),
-    )
-    parts = [
-        contract,
-        QA.check_non_empty(t), QA.check_unique_keys(t), QA.check_not_null(t),
-        QA.check_non_negative(t["markets"], t["trades"]), QA.check_price_parity(t["trades"]),
-        QA.check_status_domain(t["markets"]), QA.check_run_health(wh.table("ingestion_log"), as_of),
-        QA.check_freshness(t, as_of),
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    return QA.current_suite(t, wh.table("ingestion_log"), as_of, {e: S.current_schema(e) for e in t})
 
 
 def snapshot(wh: Warehouse, root: str, as_of) -> DataFrame:
