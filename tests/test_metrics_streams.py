@@ -113,3 +113,50 @@ def test_plans_stay_in_the_jvm(spark, data_dir):
     plan = hist._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,active)]" in plan
     assert "ReadSchema: struct<ticker:string,status:string>" in plan
+
+
+def _message(offset, value, topic="feed-trades"):
+    raw = None if value is None else (value if isinstance(value, str) else json.dumps(value)).encode()
+    return (topic, 0, offset, T0, None, raw)
+
+
+def test_decode_trades_is_strict(spark):
+    good = {"trade_id": "a", "ticker": "M", "taker_side": "yes", "yes_price_dollars": "0.40",
+            "no_price_dollars": "0.60", "count_fp": "3", "created_time": "2024-05-01T00:00:00Z"}
+    # made-up trade messages for this test, some deliberately broken
+    rows = [
+        _message(0, good),
+        _message(1, {**good, "trade_id": "b", "yes_price_dollars": "abc"}),  # junk number
+        _message(2, {k: v for k, v in good.items() if k != "created_time"}),  # no time
+        _message(3, {**good, "trade_id": "c", "created_time": ""}),  # empty time
+        _message(4, "[1, 2]"),  # not an object
+        _message(5, None),
+        _message(6, {**good, "trade_id": "d", "yes_price_dollars": None, "extra": 1}),  # null price, unknown field
+        _message(7, "{\"trade_id\": \"e\", \"ticker\""),  # truncated
+    ]
+    decoded = ST.decode_topics(spark.createDataFrame(rows, S.FEED_MESSAGES))
+    got = {r.trade_id: r for r in decoded["trades"].collect()}
+    assert set(got) == {"a", "d"}
+    assert got["a"].yes_price_dollars == 0.40 and got["a"].created_time == dt.datetime(2024, 5, 1)
+    assert got["d"].yes_price_dollars is None
+    dead = {r.offset: r.reason for r in decoded["dead_letters"].collect()}
+    assert dead == {1: "bad yes_price_dollars", 2: "missing created_time", 3: "bad created_time",
+                    4: "not a JSON object", 5: "null value", 7: "not a JSON object"}
+
+
+def test_history_trades_is_lenient(spark):
+    # made-up trade records for this test, with junk numbers and missing fields
+    recs = [
+        {"trade_id": "a", "ticker": "M", "yes_price_dollars": "abc", "no_price_dollars": "",
+         "count_fp": 2, "created_time": "2024-05-01T00:00:00Z"},
+        {"ticker": "M", "created_time": "2024-05-01T01:00:00+00:00"},  # no trade_id
+        {"trade_id": "b", "ticker": "M", "created_time": ""},  # left out: empty time
+        {"trade_id": "c", "ticker": "M"},  # left out: no time
+    ]
+    pages = pages_df(spark, [page(1, "trades", 1, {"trades": recs, "cursor": ""}),
+                             page(2, "trades", 1, {"trades": recs[:1], "cursor": None})])
+    hist = ST.direct_history(pages)
+    rows = sorted((r.poll_id, r.trade_id, r.yes_price_dollars, r.no_price_dollars, r.count_fp)
+                  for r in hist["trades"].collect())
+    assert rows == [(1, "", None, None, None), (1, "a", None, None, 2.0), (2, "a", None, None, 2.0)]
+    assert sorted(r.pos for r in hist["trade_rejects"].collect()) == [2, 3]

@@ -238,6 +238,12 @@ def check_freshness(spark: SparkSession, folder: str, as_of=None, max_age_hours:
     return QA.check_freshness(_current(spark, folder), _as_of(spark, folder, as_of), max_age_hours)
 
 
+def validate_current_verdicts(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Every verdict row ``(check, table_name, status, observed, detail)`` that
+    validate_current tallies, so a failed suite shows which check failed."""
+    return suites.suite_rows(_wh(spark, folder), _as_of(spark, folder, as_of))
+
+
 def validate_current(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Every current-table check for one as_of, tallied; only failures fail the suite."""
     return suites.validate_current(_wh(spark, folder), _as_of(spark, folder, as_of))
@@ -258,6 +264,12 @@ def history_markets(spark: SparkSession, folder: str) -> DataFrame:
     return ST.direct_history(tables.landed_pages(spark, folder))["markets"]
 
 
+def history_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Trade history rows of every landed trades page, copies included: lenient doubles,
+    ``""`` for an absent id or ticker; records without an ISO-8601 created_time are left out."""
+    return ST.direct_history(tables.landed_pages(spark, folder))["trades"]
+
+
 def history_tags(spark: SparkSession, folder: str) -> DataFrame:
     return ST.direct_history(tables.landed_pages(spark, folder))["tags"]
 
@@ -381,6 +393,11 @@ def decode_markets(spark: SparkSession, folder: str) -> DataFrame:
     return _decoded(spark, folder, "markets")
 
 
+def decode_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Trade messages typed strictly; a value that does not cast goes to the dead letters."""
+    return _decoded(spark, folder, "trades")
+
+
 def decode_tags(spark: SparkSession, folder: str) -> DataFrame:
     return _decoded(spark, folder, "tags")
 
