@@ -72,3 +72,15 @@ def test_documents(spark):
     assert set(docs) == {("series", 1, 0), ("series", 1, 1), ("tags", 2, 0), ("tags", 3, 0)}
     assert json.loads(docs[("tags", 3, 0)]) == {}
     assert json.loads(docs[("tags", 2, 0)]) == {"W": ["rain"]}
+
+
+def test_distinct_pages_keeps_one_copy_per_key(spark):
+    # made-up pages for this test: exact copies, a NULL poll id twice, and a unique page
+    body = {"trades": [{"trade_id": "a"}, {"trade_id": "b"}], "cursor": ""}
+    rows = [page(1, "trades", 1, body), page(1, "trades", 1, body), page(1, "trades", 1, body),
+            page(None, "trades", 1, body), page(None, "trades", 1, body),
+            page(2, "trades", 1, {"trades": [{"trade_id": "c"}], "cursor": ""})]
+    got = P.distinct_pages(pages_df(spark, rows))
+    assert sorted((r.poll_id or 0, r.page_no) for r in got.collect()) == [(0, 1), (1, 1), (2, 1)]
+    recs = P.scan_pages(pages_df(spark, rows))
+    assert sorted((r.poll_id, r.pos) for r in recs.collect()) == [(1, 0), (1, 1), (2, 0)]

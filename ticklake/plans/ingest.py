@@ -19,30 +19,30 @@ from ..sources import pages as P
 CURRENT_COLUMNS = {e: [f.name for f in S.current_schema(e).fields] for e in ("series", "markets", "trades")}
 
 
-def checked_records(pages: DataFrame, entity: str, cutoff: bool = True) -> DataFrame:
-    """Records of one entity with ``reasons`` and ``accepted``; page copies kept."""
+def checked_records(pages: DataFrame, entity: str, cutoff: bool = True, distinct: bool = False) -> DataFrame:
+    """Records of one entity with ``reasons`` and ``accepted``; page copies kept
+    unless ``distinct``."""
     if entity == "series":
-        recs = P.document_records(pages).filter(F.col("endpoint") == "series").withColumn(
+        recs = P.document_records(pages.filter(F.col("endpoint") == "series"), distinct).withColumn(
             "page_no", F.lit(1)
         )
     else:
-        recs = P.page_records(pages, cutoff=cutoff, feeds=(entity,))
+        recs = P.page_records(pages, cutoff=cutoff, feeds=(entity,), distinct=distinct)
     return Q.check_records(recs, entity)
 
 
 def constraint_report(pages: DataFrame) -> DataFrame:
     """One row per scanned series, market and trade record: accepted and reasons."""
     parts = [
-        checked_records(pages, e).select("endpoint", "poll_id", "page_no", "pos", "accepted", "reasons")
+        checked_records(pages, e, distinct=True).select("endpoint", "poll_id", "page_no", "pos", "accepted", "reasons")
         for e in ("series", "markets", "trades")
     ]
-    allrows = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return P.distinct_records(allrows)
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def quarantine(pages: DataFrame, entity: str) -> DataFrame:
     """Rejected records with their position, reasons and raw JSON."""
-    return P.distinct_records(Q.rejected(checked_records(pages, entity)).drop("fetched_at"))
+    return Q.rejected(checked_records(pages, entity, distinct=True)).drop("fetched_at")
 
 
 def typed_batch(pages: DataFrame, entity: str, cutoff: bool = True) -> DataFrame:

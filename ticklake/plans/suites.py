@@ -45,11 +45,9 @@ def current_from_history(history: DataFrame, entity: str) -> DataFrame:
 def _feed_counts(pages: DataFrame, feed: str) -> DataFrame:
     """One row ``(fetched, written, rejected)`` for one feed of a set of landed pages."""
     if feed in ("series", "markets", "trades"):
-        checked = I.checked_records(pages, feed)
+        checked = I.checked_records(pages, feed, distinct=True)
         key = S.ENTITY_KEY[feed]
-        recs = P.distinct_records(
-            checked.select(*P.RECORD_KEY, "accepted", V.text(F.col("rec"), key).alias("_key"))
-        )
+        recs = checked.select(*P.RECORD_KEY, "accepted", V.text(F.col("rec"), key).alias("_key"))
         if feed == "trades":
             per_key = recs.filter("accepted").groupBy("_key").agg(F.count(F.lit(1)).alias("c"))
             totals = recs.agg(F.count(F.lit(1)).alias("fetched"), F.count_if(~F.col("accepted")).alias("rejected"))
@@ -60,8 +58,7 @@ def _feed_counts(pages: DataFrame, feed: str) -> DataFrame:
             F.count_if(F.col("accepted")).alias("written"),
             F.count_if(~F.col("accepted")).alias("rejected"),
         )
-    docs = P.document_records(pages).filter(F.col("endpoint") == feed)
-    docs = P.distinct_records(docs, key=["endpoint", "poll_id", "pos"])
+    docs = P.document_records(pages.filter(F.col("endpoint") == feed), distinct=True)
     if feed == "tags":
         flat, key = I.N.flatten_tags(docs), ["category", "tag"]
     else:

@@ -11,7 +11,8 @@ falls back to a shuffle join when it is not.
 
 Re-landed copies of a page produce identical records with identical arrival
 positions. Keyed merges collapse them on their own, so the raw scans keep them;
-``distinct_records`` removes them where a consumer needs each record once.
+consumers that need each record once ask for ``distinct=True``, which drops page
+copies before the bodies are exploded (:func:`distinct_pages`).
 """
 
 from __future__ import annotations
@@ -85,14 +86,47 @@ def kept_extent(pages: DataFrame, limit: int = PAGE_LIMIT, cap: int = PAGE_CAP)
     )
 
 
+def _same_key(left: DataFrame, right: DataFrame, key) -> Column:
+    cond = None
+    for c in key:
+        eq = left[c].eqNullSafe(right[c])
+        cond = eq if cond is None else cond & eq
+    return cond
+
+
+def distinct_pages(pages: DataFrame, key=PAGE_KEY) -> DataFrame:
+    """One row per page key, dropping re-landed copies.
+
+    Copies are rare, so only they are shuffled: the repeated keys are found from
+    the key columns alone (a few bytes per page, aggregated map-side), pages with
+    a unique key pass through an anti join, and pages with a repeated key keep
+    their smallest ``(fetched_at, body)``, a choice that does not depend on task
+    order. AQE broadcasts the repeated keys when their measured size is small and
+    shuffles both sides when it is not. NULL keys compare equal, as in a GROUP BY.
+    """
+    repeated = (
+        pages.groupBy(*key).agg(F.count(F.lit(1)).alias("_copies"))
+        .filter(F.col("_copies") > 1).select(*key)
+    )
+    single = pages.join(repeated, _same_key(pages, repeated, key), "left_anti")
+    copies = pages.join(repeated, _same_key(pages, repeated, key), "left_semi")
+    rest = [c for c in pages.columns if c not in key]
+    order = [c for c in ("fetched_at", "body") if c in rest] + [c for c in rest if c not in ("fetched_at", "body")]
+    chosen = copies.groupBy(*key).agg(F.min(F.struct(*order)).alias("_p")).select(*key, "_p.*")
+    return single.unionByName(chosen.select(*pages.columns))
+
+
 def page_records(pages: DataFrame, cutoff: bool = True, limit: int = PAGE_LIMIT,
-                 cap: int = PAGE_CAP, feeds=S.PAGED_FEEDS) -> DataFrame:
+                 cap: int = PAGE_CAP, feeds=S.PAGED_FEEDS, distinct: bool = False) -> DataFrame:
     """Every element of the markets or trades array of the (kept) pages.
 
     Returns ``(endpoint, poll_id, page_no, pos, fetched_at, rec)`` with ``rec`` a
-    VARIANT. Copies of a re-landed page appear once per copy.
+    VARIANT. Copies of a re-landed page appear once per copy, or once when
+    ``distinct``.
     """
     paged = pages.filter(F.col("endpoint").isin(*feeds))
+    if distinct:
+        paged = distinct_pages(paged)
     if cutoff:
         ext = kept_extent(pages.filter(F.col("endpoint").isin(*feeds)), limit, cap)
         cond = (
@@ -112,26 +146,21 @@ def page_records(pages: DataFrame, cutoff: bool = True, limit: int = PAGE_LIMIT,
     )
 
 
-def distinct_records(records: DataFrame, key=RECORD_KEY) -> DataFrame:
-    """One row per record key; copies of a page are identical, so any copy will do."""
-    others = [c for c in records.columns if c not in key]
-    return records.groupBy(*key).agg(*[F.any_value(c).alias(c) for c in others])
-
-
 def scan_pages(pages: DataFrame, limit: int = PAGE_LIMIT, cap: int = PAGE_CAP) -> DataFrame:
     """One row per market or trade record of the kept pages, with its arrival position."""
-    recs = page_records(pages, cutoff=True, limit=limit, cap=cap)
-    return distinct_records(
-        recs.select(*RECORD_KEY, F.to_json("rec").alias("record"))
-    )
+    recs = page_records(pages, cutoff=True, limit=limit, cap=cap, distinct=True)
+    return recs.select(*RECORD_KEY, F.to_json("rec").alias("record"))
 
 
-def document_records(pages: DataFrame) -> DataFrame:
+def document_records(pages: DataFrame, distinct: bool = False) -> DataFrame:
     """Unpaged documents of page 1 of each poll: series elements, tags and sports maps.
 
-    Returns ``(endpoint, poll_id, pos, fetched_at, rec)``; copies appear once per copy.
+    Returns ``(endpoint, poll_id, pos, fetched_at, rec)``; copies appear once per
+    copy, or once when ``distinct``.
     """
     docs = pages.filter(F.col("endpoint").isin("series", "tags", "sports") & (F.col("page_no") == 1))
+    if distinct:
+        docs = distinct_pages(docs)
     v = V.parse(F.col("body"))
     series = docs.filter(F.col("endpoint") == "series").select(
         "endpoint", "poll_id", "fetched_at",
@@ -152,8 +181,5 @@ def document_records(pages: DataFrame) -> DataFrame:
 
 def scan_documents(pages: DataFrame) -> DataFrame:
     """One row per series element, tags document or sports document, as JSON text."""
-    docs = document_records(pages)
-    return distinct_records(
-        docs.select("endpoint", "poll_id", "pos", F.to_json("rec").alias("record")),
-        key=["endpoint", "poll_id", "pos"],
-    )
+    docs = document_records(pages, distinct=True)
+    return docs.select("endpoint", "poll_id", "pos", F.to_json("rec").alias("record"))
