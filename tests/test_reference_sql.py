@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from ticklake import jobs
-from ticklake.plans.reference_sql import BY_QUERY
+from ticklake.plans.reference_sql import BY_QUERY, BY_QUERY_BUT_WRITE_TIME
 from ticklake.sources import tables as TB
 
 TABLES = ["landed_pages", "feed_messages", "series_history", "market_history", "trade_history", "run_events"]
@@ -50,3 +50,12 @@ def test_matches_reference_sql(spark, data_dir, scale, name):
     got = getattr(jobs, name)(spark, folder)
     want = duck(folder).execute(BY_QUERY[name]).fetchall()
     assert _rows(got.collect()) == _rows(want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(BY_QUERY_BUT_WRITE_TIME))
+def test_matches_reference_sql_but_write_time(spark, data_dir, scale, name):
+    folder = os.path.join(data_dir, scale)
+    got = getattr(jobs, name)(spark, folder).drop("ingested_at")
+    want = duck(folder).execute(BY_QUERY_BUT_WRITE_TIME[name]).fetchall()
+    assert _rows(got.collect()) == _rows(want)

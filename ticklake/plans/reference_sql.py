@@ -603,6 +603,75 @@ SELECT log_id, endpoint, records_fetched, records_upserted, started_at,
 FROM log
 """
 
+# The message log as text: bytes decoded as UTF-8, nothing dropped.
+SCAN_MESSAGES = """
+SELECT topic, "partition", "offset", "timestamp", decode("key") AS "key", decode("value") AS "value"
+FROM feed_messages
+"""
+
+# Tag and sports messages that decode: a JSON object whose required keys are
+# present and not null. ingested_at is the write time and is not stated.
+_DECODED_TEXT = """
+WITH m AS (SELECT "partition", "offset", decode("value") AS v FROM feed_messages WHERE topic = '{topic}')
+SELECT {fields}, v AS record_metadata, "partition", "offset"
+FROM m
+WHERE v IS NOT NULL AND json_valid(v) AND json_type(v) = 'OBJECT' AND {required}
+"""
+
+
+def _decoded_text(topic: str, fields, required) -> str:
+    return _DECODED_TEXT.format(
+        topic=topic,
+        fields=", ".join(f"json_extract_string(v, '$.{f}') AS {f}" for f in fields),
+        required=" AND ".join(f"coalesce(json_type(v, '$.{f}'), 'NULL') <> 'NULL'" for f in required),
+    )
+
+
+DECODE_TAGS = _decoded_text("feed-tags", ("category", "tag"), ("category", "tag"))
+DECODE_SPORTS = _decoded_text("feed-sports", ("sport", "scope", "competition"), ("sport", "scope"))
+
+# Direct-stream history of tag documents: every landed copy, one row per list
+# entry. ingested_at is the write time and is not stated.
+HISTORY_TAGS = """
+WITH d AS (
+  SELECT poll_id, json_extract(body, '$.tags_by_categories') AS m
+  FROM landed_pages WHERE endpoint = 'tags' AND json_valid(body)
+),
+e AS (SELECT poll_id, unnest(map_entries(CAST(m AS MAP(VARCHAR, JSON)))) AS kv FROM d WHERE json_type(m) = 'OBJECT'),
+l AS (SELECT poll_id, kv.key AS category, unnest(CAST(kv.value AS JSON[])) AS t FROM e WHERE json_type(kv.value) = 'ARRAY')
+SELECT category, t ->> '$' AS tag, json_object('category', category, 'tag', t ->> '$') AS record_metadata, poll_id
+FROM l
+"""
+
+# Direct-stream history of sports documents: sport-level scopes with competition
+# "", then each competition's scopes. ingested_at is the write time and is not stated.
+HISTORY_SPORTS = """
+WITH d AS (
+  SELECT poll_id, json_extract(body, '$.filters_by_sports') AS m
+  FROM landed_pages WHERE endpoint = 'sports' AND json_valid(body)
+),
+s AS (
+  SELECT poll_id, kv.key AS sport, kv.value AS v
+  FROM (SELECT poll_id, unnest(map_entries(CAST(m AS MAP(VARCHAR, JSON)))) AS kv FROM d WHERE json_type(m) = 'OBJECT')
+),
+top AS (
+  SELECT poll_id, sport, unnest(CAST(json_extract(v, '$.scopes') AS JSON[])) AS sc, '' AS competition
+  FROM s WHERE json_type(v, '$.scopes') = 'ARRAY'
+),
+comps AS (
+  SELECT poll_id, sport, unnest(map_entries(CAST(json_extract(v, '$.competitions') AS MAP(VARCHAR, JSON)))) AS c
+  FROM s WHERE json_type(v, '$.competitions') = 'OBJECT'
+),
+nested AS (
+  SELECT poll_id, sport, unnest(CAST(json_extract(c.value, '$.scopes') AS JSON[])) AS sc, c.key AS competition
+  FROM comps WHERE json_type(c.value, '$.scopes') = 'ARRAY'
+),
+allrows AS (SELECT * FROM top UNION ALL SELECT * FROM nested)
+SELECT sport, sc ->> '$' AS scope, competition,
+       json_object('sport', sport, 'scope', sc ->> '$', 'competition', competition) AS record_metadata, poll_id
+FROM allrows
+"""
+
 # Query name -> its reference SQL.
 BY_QUERY = {
     "page_cutoff": PAGE_CUTOFF,
@@ -656,4 +725,13 @@ BY_QUERY = {
     "check_run_health": CHECK_RUN_HEALTH,
     "expire_runs": EXPIRE_RUNS,
     "run_history": RUN_HISTORY,
+    "scan_messages": SCAN_MESSAGES,
+}
+
+# Query name -> reference SQL for every column but ingested_at, the write time.
+BY_QUERY_BUT_WRITE_TIME = {
+    "decode_tags": DECODE_TAGS,
+    "decode_sports": DECODE_SPORTS,
+    "history_tags": HISTORY_TAGS,
+    "history_sports": HISTORY_SPORTS,
 }
