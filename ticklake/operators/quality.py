@@ -266,12 +266,16 @@ def current_suite(tables: dict[str, DataFrame], log: DataFrame, as_of, declared:
     return _union(parts)
 
 
-def tally(results: DataFrame) -> DataFrame:
-    """Counts of PASS, WARN and FAIL rows; the suite fails only on failures."""
+def tally(results: DataFrame, **extra: Column) -> DataFrame:
+    """Counts of PASS, WARN and FAIL rows; the suite fails only on failures.
+
+    ``extra`` names further aggregates computed in the same pass over ``results``.
+    """
     agg = results.agg(
         F.count_if(F.col("status") == PASS).alias("passed"),
         F.count_if(F.col("status") == WARN).alias("warned"),
         F.count_if(F.col("status") == FAIL).alias("failed"),
+        *[c.alias(n) for n, c in extra.items()],
     )
     return agg.withColumn("suite_status", F.when(F.col("failed") > 0, F.lit(FAIL)).otherwise(F.lit(PASS)))
 

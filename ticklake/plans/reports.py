@@ -153,15 +153,20 @@ def series_listing(series: DataFrame) -> DataFrame:
     ).orderBy(F.col("category").asc_nulls_last(), F.col("ticker").asc())
 
 
+def orphan_tickers(trades: DataFrame, markets: DataFrame) -> DataFrame:
+    """``(ticker, n)``: each trade ticker without a market of exactly that ticker,
+    with its number of trades."""
+    per_ticker = trades.groupBy("ticker").agg(F.count(F.lit(1)).alias("n"))
+    return per_ticker.join(markets.select("ticker"), "ticker", "left_anti")
+
+
 def orphan_trades(trades: DataFrame, markets: DataFrame) -> DataFrame:
     """Distinct trade tickers without a market of exactly that ticker, and their trades.
 
     Trades are counted per ticker before the anti-join, so a ticker carried by a
     large share of the trades is reduced map-side and the join sees one row per ticker.
     """
-    per_ticker = trades.groupBy("ticker").agg(F.count(F.lit(1)).alias("n"))
-    orphans = per_ticker.join(markets.select("ticker"), "ticker", "left_anti")
-    return orphans.agg(
+    return orphan_tickers(trades, markets).agg(
         F.count(F.lit(1)).alias("orphan_tickers"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphan_trades"),
     )

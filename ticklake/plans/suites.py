@@ -49,10 +49,12 @@ def _feed_counts(pages: DataFrame, feed: str) -> DataFrame:
         key = S.ENTITY_KEY[feed]
         recs = checked.select(*P.RECORD_KEY, "accepted", V.text(F.col("rec"), key).alias("_key"))
         if feed == "trades":
-            per_key = recs.filter("accepted").groupBy("_key").agg(F.count(F.lit(1)).alias("c"))
-            totals = recs.agg(F.count(F.lit(1)).alias("fetched"), F.count_if(~F.col("accepted")).alias("rejected"))
-            written = per_key.agg(F.count(F.lit(1)).alias("written"))
-            return totals.crossJoin(written).select("fetched", "written", "rejected")
+            # first write wins per trade_id, so a run writes one row per distinct accepted key
+            return recs.agg(
+                F.count(F.lit(1)).alias("fetched"),
+                F.count_distinct(F.when(F.col("accepted"), F.col("_key"))).alias("written"),
+                F.count_if(~F.col("accepted")).alias("rejected"),
+            )
         return recs.agg(
             F.count(F.lit(1)).alias("fetched"),
             F.count_if(F.col("accepted")).alias("written"),
@@ -114,10 +116,14 @@ def ingest_summary(spark: SparkSession, folder: str, feeds=S.FEEDS, warehouse: W
 
 def validate_current(wh: Warehouse, as_of) -> DataFrame:
     """Run every current-table check (none stops the others) and tally the verdicts."""
-    statuses = suite_rows(wh, as_of).select("status")
     t = wh.tables(("series", "markets", "trades"))
-    orphans = R.orphan_trades(t["trades"], t["markets"]).select("orphan_tickers")
-    return QA.tally(statuses).crossJoin(orphans).select(
+    statuses = suite_rows(wh, as_of).select("status", F.lit(0).alias("_orphan"))
+    orphans = R.orphan_tickers(t["trades"], t["markets"]).select(
+        F.lit(None).cast("string").alias("status"), F.lit(1).alias("_orphan")
+    )
+    both = statuses.unionByName(orphans)  # verdicts and orphan tickers, tallied in one pass
+    orphan_count = F.coalesce(F.sum("_orphan"), F.lit(0)).cast("bigint")
+    return QA.tally(both, orphan_tickers=orphan_count).select(
         "passed", "warned", "failed", "orphan_tickers", "suite_status"
     )
 
