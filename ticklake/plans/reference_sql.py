@@ -672,6 +672,53 @@ SELECT sport, sc ->> '$' AS scope, competition,
 FROM allrows
 """
 
+def _final_select(sql: str) -> str:
+    """The final SELECT of a query stated over the CURRENT_TABLES common table expressions."""
+    if not sql.startswith(CURRENT_TABLES):
+        raise ValueError("not a query over the current tables")
+    return sql[len(CURRENT_TABLES):]
+
+
+# The verdict rows of the current-table suite: every declared column of series,
+# markets and trades is stored with its declared type (a PASS row with its NULL
+# count), then the row checks, the key checks and run health.
+_VERDICT_ROWS = f"""
+, contract AS (
+  SELECT 'contract' AS "check", 'series' AS table_name, 'PASS' AS status, n AS observed, col AS detail
+  FROM (UNPIVOT (SELECT count_if(COLUMNS(*) IS NULL)::BIGINT FROM series) ON COLUMNS(*) INTO NAME col VALUE n)
+  UNION ALL SELECT 'contract', 'markets', 'PASS', n, col
+  FROM (UNPIVOT (SELECT count_if(COLUMNS(*) IS NULL)::BIGINT FROM markets) ON COLUMNS(*) INTO NAME col VALUE n)
+  UNION ALL SELECT 'contract', 'trades', 'PASS', n, col
+  FROM (UNPIVOT (SELECT count_if(COLUMNS(*) IS NULL)::BIGINT FROM trades) ON COLUMNS(*) INTO NAME col VALUE n)
+),
+verdicts AS (
+  SELECT * FROM contract
+  UNION ALL SELECT * FROM ({_final_select(CHECK_NON_EMPTY)})
+  UNION ALL SELECT * FROM ({_final_select(CHECK_UNIQUE_KEYS)})
+  UNION ALL SELECT * FROM ({_final_select(CHECK_NOT_NULL)})
+  UNION ALL SELECT * FROM ({_final_select(CHECK_NON_NEGATIVE)})
+  UNION ALL SELECT * FROM ({_final_select(CHECK_PRICE_PARITY)})
+  UNION ALL SELECT * FROM ({_final_select(CHECK_STATUS_DOMAIN)})
+  UNION ALL SELECT * FROM ({_final_select(CHECK_FRESHNESS)})
+  UNION ALL SELECT * FROM ({CHECK_RUN_HEALTH})
+)
+"""
+
+VALIDATE_CURRENT_VERDICTS = CURRENT_TABLES + _VERDICT_ROWS + """
+SELECT * FROM verdicts
+"""
+
+# The suite tallied, with the orphan trade tickers beside; only failures fail it.
+VALIDATE_CURRENT = CURRENT_TABLES + _VERDICT_ROWS + f"""
+, tally AS (
+  SELECT count(*) FILTER (WHERE status = 'PASS')::BIGINT AS passed, count(*) FILTER (WHERE status = 'WARN')::BIGINT AS warned,
+         count(*) FILTER (WHERE status = 'FAIL')::BIGINT AS failed
+  FROM verdicts
+)
+SELECT passed, warned, failed, o.orphan_tickers, CASE WHEN failed > 0 THEN 'FAIL' ELSE 'PASS' END AS suite_status
+FROM tally, ({_final_select(ORPHAN_TRADES)}) AS o
+"""
+
 # Query name -> its reference SQL.
 BY_QUERY = {
     "page_cutoff": PAGE_CUTOFF,
@@ -726,6 +773,8 @@ BY_QUERY = {
     "expire_runs": EXPIRE_RUNS,
     "run_history": RUN_HISTORY,
     "scan_messages": SCAN_MESSAGES,
+    "validate_current": VALIDATE_CURRENT,
+    "validate_current_verdicts": VALIDATE_CURRENT_VERDICTS,
 }
 
 # Query name -> reference SQL for every column but ingested_at, the write time.
