@@ -719,6 +719,113 @@ SELECT passed, warned, failed, o.orphan_tickers, CASE WHEN failed > 0 THEN 'FAIL
 FROM tally, ({_final_select(ORPHAN_TRADES)}) AS o
 """
 
+
+# Strict decoding of market and trade messages: a JSON object with its required
+# keys present and not null, and every present non-null field castable; anything
+# else is a dead letter. ingested_at is the write time and is not stated.
+MARKET_FIELDS = {
+    "text": ["ticker", "event_ticker", "title", "status", "market_type", "result", "yes_sub_title", "no_sub_title",
+             "expiration_value", "strike_type", "rules_primary"],
+    "time": ["close_time", "expiration_time", "expected_expiration_time", "open_time", "created_time", "updated_time"],
+    "double": ["last_price_dollars", "yes_bid_dollars", "yes_ask_dollars", "no_bid_dollars", "no_ask_dollars",
+               "notional_value_dollars", "volume_fp", "volume_24h_fp", "open_interest_fp", "liquidity_dollars"],
+    "boolean": ["can_close_early"],
+}
+TRADE_FIELDS = {
+    "text": ["trade_id", "ticker", "taker_side"],
+    "double": ["yes_price_dollars", "no_price_dollars", "count_fp"],
+    "time": ["created_time"],
+}
+
+
+SERIES_FIELDS = {
+    "text": ["ticker", "title", "category", "frequency", "fee_type", "contract_url"],
+    "json": ["tags", "settlement_sources"],
+    "int": ["fee_multiplier"],
+    "time": ["last_updated_ts"],
+}
+SERIES_ORDER = ["ticker", "title", "category", "frequency", "tags", "fee_type", "fee_multiplier", "contract_url",
+                "settlement_sources", "last_updated_ts"]
+MARKET_ORDER = MARKET_FIELDS["text"] + MARKET_FIELDS["time"] + MARKET_FIELDS["double"] + MARKET_FIELDS["boolean"]
+TRADE_ORDER = ["trade_id", "ticker", "taker_side", "yes_price_dollars", "no_price_dollars", "count_fp", "created_time"]
+
+# topic -> (field order, field kinds, required fields)
+DECODE_SPECS = {
+    "feed-series": (SERIES_ORDER, SERIES_FIELDS, ("ticker", "title")),
+    "feed-markets": (MARKET_ORDER, MARKET_FIELDS, ("ticker",)),
+    "feed-trades": (TRADE_ORDER, TRADE_FIELDS, ("trade_id", "ticker", "created_time")),
+    "feed-tags": (["category", "tag"], {"text": ["category", "tag"]}, ("category", "tag")),
+    "feed-sports": (["sport", "scope", "competition"], {"text": ["sport", "scope", "competition"]}, ("sport", "scope")),
+}
+
+
+def _field_sql(f: str, kind: str):
+    """(value expression, cast-failure condition or None) of one field of message ``v``."""
+    txt = f"(v->>'$.{f}')"
+    if kind == "text":
+        return f"{txt} AS {f}", None
+    if kind == "double":
+        return f"TRY_CAST({txt} AS DOUBLE) AS {f}", f"({txt} IS NOT NULL AND TRY_CAST({txt} AS DOUBLE) IS NULL)"
+    if kind == "time":
+        return f"TRY_CAST({txt} AS TIMESTAMPTZ) AS {f}", f"({txt} IS NOT NULL AND TRY_CAST({txt} AS TIMESTAMPTZ) IS NULL)"
+    if kind == "int":
+        val = f"TRY_CAST(round(TRY_CAST(nullif({txt}, '') AS DECIMAL(38,9)), 0) AS INTEGER)"
+        return f"{val} AS {f}", f"({txt} IS NOT NULL AND {val} IS NULL)"
+    if kind == "json":
+        return f"CASE WHEN coalesce(json_type(v, '$.{f}'), 'NULL') <> 'NULL' THEN CAST(v->'$.{f}' AS VARCHAR) END AS {f}", None
+    return (f"CASE WHEN json_type(v, '$.{f}') = 'BOOLEAN' THEN {txt}::BOOLEAN END AS {f}",
+            f"coalesce(json_type(v, '$.{f}') NOT IN ('BOOLEAN', 'NULL'), false)")
+
+
+def _decode_reason(topic: str) -> str:
+    """Why a message of ``topic`` does not decode, or NULL; the first failing rule wins."""
+    order, kinds, required = DECODE_SPECS[topic]
+    kind_of = {f: k for k, fs in kinds.items() for f in fs}
+    whens = ["WHEN \"value\" IS NULL THEN 'null value'",
+             "WHEN NOT json_valid(v) OR json_type(v) <> 'OBJECT' THEN 'not a JSON object'"]
+    whens += [f"WHEN coalesce(json_type(v, '$.{f}'), 'NULL') = 'NULL' THEN 'missing {f}'" for f in required]
+    for f in order:
+        bad = _field_sql(f, kind_of[f])[1]
+        if bad:
+            whens.append(f"WHEN {bad} THEN 'bad {f}'")
+    return "CASE " + " ".join(whens) + " END"
+
+
+def _strict_decode(topic: str) -> str:
+    order, kinds, _ = DECODE_SPECS[topic]
+    kind_of = {f: k for k, fs in kinds.items() for f in fs}
+    values = ", ".join(_field_sql(f, kind_of[f])[0] for f in order)
+    return f"""
+WITH m AS (SELECT "partition", "offset", "value", decode("value") AS v FROM feed_messages WHERE topic = '{topic}')
+SELECT {values}, v AS record_metadata, "partition", "offset" FROM m WHERE ({_decode_reason(topic)}) IS NULL
+"""
+
+
+DECODE_SERIES = _strict_decode("feed-series")
+DECODE_MARKETS = _strict_decode("feed-markets")
+DECODE_TRADES = _strict_decode("feed-trades")
+
+# Every message that its topic's decode rejects, or whose topic is none of the five.
+DEAD_LETTERS = "\nUNION ALL\n".join(
+    [f"""SELECT * FROM (SELECT topic, "partition", "offset", decode("value") AS "value", reason FROM (
+  SELECT *, {_decode_reason(t)} AS reason FROM (SELECT *, decode("value") AS v FROM feed_messages WHERE topic = '{t}'))
+  WHERE reason IS NOT NULL)""" for t in DECODE_SPECS]
+    + [f"""SELECT topic, "partition", "offset", decode("value") AS "value", 'unknown topic' AS reason FROM feed_messages
+  WHERE topic IS NULL OR topic NOT IN ({", ".join(f"'{t}'" for t in DECODE_SPECS)})"""]
+)
+
+# Query name -> reference SQL for every column but ingested_at, the write time.
+BY_QUERY_BUT_WRITE_TIME = {
+    "decode_tags": DECODE_TAGS,
+    "decode_sports": DECODE_SPORTS,
+    "history_tags": HISTORY_TAGS,
+    "history_sports": HISTORY_SPORTS,
+    "decode_series": DECODE_SERIES,
+    "decode_markets": DECODE_MARKETS,
+    "decode_trades": DECODE_TRADES,
+}
+
+
 # Query name -> its reference SQL.
 BY_QUERY = {
     "page_cutoff": PAGE_CUTOFF,
@@ -775,12 +882,5 @@ BY_QUERY = {
     "scan_messages": SCAN_MESSAGES,
     "validate_current": VALIDATE_CURRENT,
     "validate_current_verdicts": VALIDATE_CURRENT_VERDICTS,
-}
-
-# Query name -> reference SQL for every column but ingested_at, the write time.
-BY_QUERY_BUT_WRITE_TIME = {
-    "decode_tags": DECODE_TAGS,
-    "decode_sports": DECODE_SPORTS,
-    "history_tags": HISTORY_TAGS,
-    "history_sports": HISTORY_SPORTS,
+    "dead_letters": DEAD_LETTERS,
 }
