@@ -1,6 +1,7 @@
 """Jobs compared row for row with their reference SQL, run by DuckDB on the same tables."""
 
 import datetime as dt
+import json
 import math
 import os
 from decimal import Decimal
@@ -31,6 +32,12 @@ def _norm(v):
     return ("v", v)
 
 
+def _parsed(rows, at):
+    def canon(text):
+        return None if text is None else json.dumps(json.loads(text), sort_keys=True)
+    return [tuple(canon(v) if i == at else v for i, v in enumerate(r)) for r in rows]
+
+
 def _rows(rows):
     return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
 
@@ -57,5 +64,10 @@ def test_matches_reference_sql(spark, data_dir, scale, name):
 def test_matches_reference_sql_but_write_time(spark, data_dir, scale, name):
     folder = os.path.join(data_dir, scale)
     got = getattr(jobs, name)(spark, folder).drop("ingested_at")
-    want = duck(folder).execute(BY_QUERY_BUT_WRITE_TIME[name]).fetchall()
-    assert _rows(got.collect()) == _rows(want)
+    cur = duck(folder).execute(BY_QUERY_BUT_WRITE_TIME[name])
+    names = [d[0] for d in cur.description]
+    assert names == got.columns
+    want = cur.fetchall()
+    # a record kept as JSON text is compared parsed: key order, spacing and number spelling are open
+    at = names.index("record_metadata")
+    assert _rows(_parsed(got.collect(), at)) == _rows(_parsed(want, at))

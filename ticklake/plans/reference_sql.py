@@ -814,6 +814,57 @@ DEAD_LETTERS = "\nUNION ALL\n".join(
   WHERE topic IS NULL OR topic NOT IN ({", ".join(f"'{t}'" for t in DECODE_SPECS)})"""]
 )
 
+# Direct-stream history rows of every landed series, market and trade record,
+# copies included and no page cutoff, typed leniently: a number that is null, ""
+# or not numeric is NULL, and an absent key text is "". Series with a JSON-null
+# ticker or title and trades without an ISO-8601 created_time are not written.
+# ingested_at is the write time and is not stated.
+_EMPTY_WHEN_ABSENT = {"series": ("ticker", "title"), "markets": ("ticker",), "trades": ("trade_id", "ticker")}
+
+
+def _lenient_sql(entity: str, f: str, kind: str) -> str:
+    txt = f"(r->>'$.{f}')"
+    if kind == "text":
+        if f in _EMPTY_WHEN_ABSENT[entity]:
+            return f"CASE WHEN json_type(r, '$.{f}') IS NULL THEN '' ELSE {txt} END AS {f}"
+        return f"{txt} AS {f}"
+    if kind == "double":
+        return f"TRY_CAST(nullif({txt}, '') AS DOUBLE) AS {f}"
+    if kind == "time":
+        return f"TRY_CAST({txt} AS TIMESTAMPTZ) AS {f}"
+    if kind == "int":
+        return f"TRY_CAST({txt} AS INTEGER) AS {f}"
+    if kind == "json":
+        return (f"CASE WHEN json_type(r, '$.{f}') = 'ARRAY' AND json_array_length(r, '$.{f}') > 0 "
+                f"THEN CAST(r->'$.{f}' AS VARCHAR) END AS {f}")
+    return f"TRY_CAST({txt} AS BOOLEAN) AS {f}"
+
+
+def _history_records(entity: str, order, kinds: dict, arrival: str, where: str) -> str:
+    kind_of = {f: k for k, fs in kinds.items() for f in fs}
+    values = ", ".join(_lenient_sql(entity, f, kind_of[f]) for f in order)
+    page_no = "page_no, " if "page_no" in arrival else ""
+    return f"""
+WITH p AS (
+  SELECT poll_id, {page_no}CAST(json_extract(body, '$.{entity}') AS JSON[]) AS arr FROM landed_pages
+  WHERE endpoint = '{entity}' AND json_valid(body) AND json_type(body, '$.{entity}') = 'ARRAY'
+),
+recs AS (SELECT poll_id, {page_no}unnest(arr) AS r, unnest(range(len(arr))) AS pos FROM p)
+SELECT {values}, CAST(r AS VARCHAR) AS record_metadata, {arrival} FROM recs WHERE {where}
+"""
+
+
+HISTORY_SERIES = _history_records(
+    "series", SERIES_ORDER, SERIES_FIELDS, "poll_id, pos",
+    "coalesce(json_type(r, '$.ticker') <> 'NULL', true) AND coalesce(json_type(r, '$.title') <> 'NULL', true)",
+)
+HISTORY_MARKETS = _history_records("markets", MARKET_ORDER, MARKET_FIELDS, "poll_id, page_no, pos", "true")
+HISTORY_TRADES = _history_records(
+    "trades", TRADE_ORDER, TRADE_FIELDS, "poll_id, page_no, pos",
+    "TRY_CAST(r->>'$.created_time' AS TIMESTAMPTZ) IS NOT NULL",
+)
+
+
 # Query name -> reference SQL for every column but ingested_at, the write time.
 BY_QUERY_BUT_WRITE_TIME = {
     "decode_tags": DECODE_TAGS,
@@ -823,6 +874,9 @@ BY_QUERY_BUT_WRITE_TIME = {
     "decode_series": DECODE_SERIES,
     "decode_markets": DECODE_MARKETS,
     "decode_trades": DECODE_TRADES,
+    "history_series": HISTORY_SERIES,
+    "history_markets": HISTORY_MARKETS,
+    "history_trades": HISTORY_TRADES,
 }
 
 
