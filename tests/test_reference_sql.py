@@ -56,7 +56,12 @@ def test_matches_reference_sql(spark, data_dir, scale, name):
     folder = os.path.join(data_dir, scale)
     got = getattr(jobs, name)(spark, folder)
     want = duck(folder).execute(BY_QUERY[name]).fetchall()
-    assert _rows(got.collect()) == _rows(want)
+    rows = got.collect()
+    if "record" in got.columns:
+        # a record kept as JSON text is compared parsed: key order, spacing and number spelling are open
+        at = got.columns.index("record")
+        rows, want = _parsed(rows, at), _parsed(want, at)
+    assert _rows(rows) == _rows(want)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

@@ -865,6 +865,34 @@ HISTORY_TRADES = _history_records(
 )
 
 
+# Records of the kept market and trade pages, one per array element.
+SCAN_PAGES = CURRENT_TABLES + """
+SELECT endpoint, poll_id, page_no::INTEGER AS page_no, pos::INTEGER AS pos, CAST(r AS VARCHAR) AS record FROM recs
+"""
+
+# Unpaged documents of page 1: series elements, and the tags or sports map whole
+# ({} when the key is absent).
+SCAN_DOCUMENTS = CURRENT_TABLES + """
+SELECT 'series' AS endpoint, poll_id, pos::INTEGER AS pos, CAST(r AS VARCHAR) AS record FROM series_recs
+UNION ALL
+SELECT endpoint, poll_id, 0,
+       coalesce(CAST(json_extract(body, CASE endpoint WHEN 'tags' THEN '$.tags_by_categories' ELSE '$.filters_by_sports' END)
+                AS VARCHAR), '{}')
+FROM pages WHERE endpoint IN ('tags', 'sports') AND page_no = 1 AND json_valid(body)
+"""
+
+# Rejected trade records with their rule names and the raw record.
+QUARANTINE_TRADES = CURRENT_TABLES + """
+SELECT 'trades' AS endpoint, t.poll_id, t.page_no::INTEGER AS page_no, t.pos::INTEGER AS pos,
+       list_filter([CASE WHEN t.bad_boolean THEN 'bad_boolean' END, CASE WHEN t.bad_number THEN 'bad_number' END,
+                    CASE WHEN t.bad_time THEN 'bad_time' END, CASE WHEN t.missing_key THEN 'missing_key' END,
+                    CASE WHEN t.missing_required THEN 'missing_required' END], lambda x: x IS NOT NULL) AS reasons,
+       CAST(recs.r AS VARCHAR) AS record
+FROM t JOIN recs ON recs.endpoint = 'trades' AND recs.poll_id = t.poll_id AND recs.page_no = t.page_no AND recs.pos = t.pos
+WHERE t.rejected
+"""
+
+
 # Query name -> reference SQL for every column but ingested_at, the write time.
 BY_QUERY_BUT_WRITE_TIME = {
     "decode_tags": DECODE_TAGS,
@@ -937,4 +965,7 @@ BY_QUERY = {
     "validate_current": VALIDATE_CURRENT,
     "validate_current_verdicts": VALIDATE_CURRENT_VERDICTS,
     "dead_letters": DEAD_LETTERS,
+    "scan_pages": SCAN_PAGES,
+    "scan_documents": SCAN_DOCUMENTS,
+    "quarantine": QUARANTINE_TRADES,
 }
