@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from ticklake import jobs
-from ticklake.plans.reference_sql import BY_QUERY, BY_QUERY_BUT_WRITE_TIME
+from ticklake.plans.reference_sql import BY_QUERY, BY_QUERY_BUT_WRITE_TIME, INGEST_SPORTS_CURRENT_BUT_ID
 from ticklake.sources import tables as TB
 
 TABLES = ["landed_pages", "feed_messages", "series_history", "market_history", "trade_history", "run_events"]
@@ -76,3 +76,16 @@ def test_matches_reference_sql_but_write_time(spark, data_dir, scale, name):
     # a record kept as JSON text is compared parsed: key order, spacing and number spelling are open
     at = names.index("record_metadata")
     assert _rows(_parsed(got.collect(), at)) == _rows(_parsed(want, at))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_sports_filters_match_and_ids_are_unique_and_stable(spark, data_dir, scale):
+    folder = os.path.join(data_dir, scale)
+    got = jobs.ingest_sports_current(spark, folder)
+    want = duck(folder).execute(INGEST_SPORTS_CURRENT_BUT_ID).fetchall()
+    assert _rows(got.drop("filter_id").collect()) == _rows(want)
+    ids = {(r.sport, r.scope, r.competition): r.filter_id for r in got.collect()}
+    assert None not in ids.values() and len(set(ids.values())) == len(ids)
+    again = {(r.sport, r.scope, r.competition): r.filter_id
+             for r in jobs.ingest_sports_current(spark, folder).collect()}
+    assert again == ids

@@ -893,6 +893,11 @@ WHERE t.rejected
 """
 
 
+# Current sports filters on every column but filter_id, whose values are open
+# (the test checks that they are unique and stable instead).
+INGEST_SPORTS_CURRENT_BUT_ID = CURRENT_TABLES + "SELECT sport, scope, competition, ingested_at FROM sports_filters"
+
+
 # Query name -> reference SQL for every column but ingested_at, the write time.
 BY_QUERY_BUT_WRITE_TIME = {
     "decode_tags": DECODE_TAGS,
