@@ -898,6 +898,41 @@ WHERE t.rejected
 INGEST_SPORTS_CURRENT_BUT_ID = CURRENT_TABLES + "SELECT sport, scope, competition, ingested_at FROM sports_filters"
 
 
+# Declared columns of the current tables with their types, as Spark names them.
+DECLARED_COLUMNS = {
+    "series": [("ticker", "string"), ("title", "string"), ("category", "string"), ("frequency", "string"),
+               ("tags", "array<string>"), ("fee_type", "string"), ("fee_multiplier", "int"),
+               ("contract_url", "string"), ("settlement_sources", "string"), ("last_updated_ts", "timestamp"),
+               ("ingested_at", "timestamp")],
+    "markets": [(f, "string") for f in MARKET_FIELDS["text"]]
+    + [(f, "timestamp") for f in MARKET_FIELDS["time"]]
+    + [(f, "decimal(10,4)") for f in ["last_price_dollars", "yes_bid_dollars", "yes_ask_dollars", "no_bid_dollars",
+                                      "no_ask_dollars", "notional_value_dollars"]]
+    + [(f, "decimal(20,2)") for f in ["volume_fp", "volume_24h_fp", "open_interest_fp"]]
+    + [("liquidity_dollars", "decimal(20,4)"), ("can_close_early", "boolean"), ("ingested_at", "timestamp")],
+    "trades": [("trade_id", "string"), ("ticker", "string"), ("taker_side", "string"),
+               ("yes_price_dollars", "decimal(10,4)"), ("no_price_dollars", "decimal(10,4)"),
+               ("count_fp", "decimal(20,2)"), ("created_time", "timestamp"), ("ingested_at", "timestamp")],
+}
+
+# Per declared column: present with its declared type (the stored tables are
+# typed by the ingest), and its NULL count.
+CHECK_CONTRACT = CURRENT_TABLES + """
+, declared(table_name, column_name, declared_type) AS (VALUES {values}),
+nulls AS (
+  SELECT 'series' AS table_name, col, n
+  FROM (UNPIVOT (SELECT count_if(COLUMNS(*) IS NULL)::BIGINT FROM series) ON COLUMNS(*) INTO NAME col VALUE n)
+  UNION ALL SELECT 'markets', col, n
+  FROM (UNPIVOT (SELECT count_if(COLUMNS(*) IS NULL)::BIGINT FROM markets) ON COLUMNS(*) INTO NAME col VALUE n)
+  UNION ALL SELECT 'trades', col, n
+  FROM (UNPIVOT (SELECT count_if(COLUMNS(*) IS NULL)::BIGINT FROM trades) ON COLUMNS(*) INTO NAME col VALUE n)
+)
+SELECT d.table_name, d.column_name, d.declared_type, n.n IS NOT NULL AS present, n.n IS NOT NULL AS type_ok,
+       n.n AS null_count, CASE WHEN n.n IS NOT NULL THEN 'PASS' ELSE 'FAIL' END AS status
+FROM declared d LEFT JOIN nulls n ON n.table_name = d.table_name AND n.col = d.column_name
+""".format(values=", ".join(f"('{t}', '{c}', '{ty}')" for t, cols in DECLARED_COLUMNS.items() for c, ty in cols))
+
+
 # Query name -> reference SQL for every column but ingested_at, the write time.
 BY_QUERY_BUT_WRITE_TIME = {
     "decode_tags": DECODE_TAGS,
@@ -973,4 +1008,5 @@ BY_QUERY = {
     "scan_pages": SCAN_PAGES,
     "scan_documents": SCAN_DOCUMENTS,
     "quarantine": QUARANTINE_TRADES,
+    "check_contract": CHECK_CONTRACT,
 }
