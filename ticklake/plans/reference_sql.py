@@ -933,6 +933,30 @@ FROM declared d LEFT JOIN nulls n ON n.table_name = d.table_name AND n.col = d.c
 """.format(values=", ".join(f"('{t}', '{c}', '{ty}')" for t, cols in DECLARED_COLUMNS.items() for c, ty in cols))
 
 
+# The masking policy in force on each governed column of the history tables:
+# tags give price_mask (market_data) and trade_id_mask (pii_data); the volume
+# columns' own policy overrides the tag. Only columns the table has are listed.
+POLICY_REFERENCES = """
+WITH governed(table_name, column_name, policy, source) AS (VALUES
+  ('market_history', 'last_price_dollars', 'price_mask', 'tag'),
+  ('market_history', 'yes_bid_dollars', 'price_mask', 'tag'),
+  ('market_history', 'yes_ask_dollars', 'price_mask', 'tag'),
+  ('market_history', 'no_bid_dollars', 'price_mask', 'tag'),
+  ('market_history', 'no_ask_dollars', 'price_mask', 'tag'),
+  ('market_history', 'liquidity_dollars', 'price_mask', 'tag'),
+  ('market_history', 'notional_value_dollars', 'price_mask', 'tag'),
+  ('market_history', 'volume_fp', 'volume_mask', 'column'),
+  ('market_history', 'volume_24h_fp', 'volume_mask', 'column'),
+  ('market_history', 'open_interest_fp', 'volume_mask', 'column'),
+  ('trade_history', 'yes_price_dollars', 'price_mask', 'tag'),
+  ('trade_history', 'no_price_dollars', 'price_mask', 'tag'),
+  ('trade_history', 'count_fp', 'price_mask', 'tag'),
+  ('trade_history', 'trade_id', 'trade_id_mask', 'tag'))
+SELECT g.* FROM governed g
+JOIN information_schema.columns c ON c.table_name = g.table_name AND c.column_name = g.column_name
+"""
+
+
 # Query name -> reference SQL for every column but ingested_at, the write time.
 BY_QUERY_BUT_WRITE_TIME = {
     "decode_tags": DECODE_TAGS,
@@ -1009,4 +1033,5 @@ BY_QUERY = {
     "scan_documents": SCAN_DOCUMENTS,
     "quarantine": QUARANTINE_TRADES,
     "check_contract": CHECK_CONTRACT,
+    "policy_references": POLICY_REFERENCES,
 }
