@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import re
 from decimal import Decimal
 
 import pytest
@@ -13,6 +14,7 @@ from ticklake import storage
 from ticklake.operators import metrics as MX
 from ticklake.plans import ingest as I
 from ticklake.plans import reports as R
+from ticklake.sources import pages as P
 from ticklake.sources import tables
 from ticklake.streaming import feeds as ST
 
@@ -115,6 +117,22 @@ def test_plans_stay_in_the_jvm(spark, data_dir):
     assert "ReadSchema: struct<ticker:string,status:string>" in plan
 
 
+def test_plans_reduce_before_they_shuffle(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    pages = tables.landed_pages(spark, folder)
+    scan = P.scan_pages(pages)._jdf.queryExecution().executedPlan().toString()
+    # page copies are dropped per page, so no exchange is keyed on a record's position
+    assert "hashpartitioning" in scan and not re.search(r"hashpartitioning\([^)]*\bpos#", scan)
+    # first or last arrival per key keeps one row per key and task before the shuffle
+    for df in (I.current_trades(pages), I.current_markets(pages)):
+        merge = df._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"WindowGroupLimit .*Partial", merge)
+    # volume per category reduces the markets per series key before joining series
+    vol = R.volume_by_category(I.current_markets(pages), I.current_series(pages))
+    plan = vol._jdf.queryExecution().executedPlan().toString()
+    assert "partial_sum" in plan
+
+
 def _message(offset, value, topic="feed-trades"):
     raw = None if value is None else (value if isinstance(value, str) else json.dumps(value)).encode()
     return (topic, 0, offset, T0, None, raw)
