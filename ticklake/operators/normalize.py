@@ -48,15 +48,16 @@ def arrival(*cols: str) -> Column:
     return F.struct(*[F.col(c) for c in cols]).alias(ARRIVAL)
 
 
-def current_rows(records: DataFrame, entity: str, arrival_cols=("poll_id", "page_no", "pos")) -> DataFrame:
+def current_rows(records: DataFrame, entity: str, arrival_cols=("poll_id", "page_no", "pos"), keep=()) -> DataFrame:
     """Declared current-table columns of each record, plus ``ingested_at`` (the page's
-    fetch time) and the ``arrival`` struct used to order merges."""
+    fetch time), the ``arrival`` struct used to order merges and the ``keep`` columns."""
     rec = F.col("rec")
     cols = [current_value(rec, f) for f in S.ENTITY_FIELDS[entity]]
     return records.select(
         *cols,
         F.col("fetched_at").alias("ingested_at"),
         arrival(*arrival_cols),
+        *keep,
     )
 
 

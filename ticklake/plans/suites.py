@@ -42,24 +42,30 @@ def current_from_history(history: DataFrame, entity: str) -> DataFrame:
     return history.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).select(*cols)
 
 
+def _record_feed(wh: Warehouse, pages: DataFrame, feed: str):
+    """Ingest one series, markets or trades feed; returns its ``(fetched, written, rejected)``.
+
+    Records are checked and typed once and stored; the counts and the merged
+    current table are both read from the stored rows, so the bodies are parsed
+    once per run instead of once for the counts and again for the merge.
+    """
+    typed = I.typed_checked(pages, feed)
+    if wh.materialize:
+        typed = storage.write_once(typed, wh.scratch(f"typed_{feed}")).select(*typed.columns)
+    key = S.ENTITY_KEY[feed]
+    if feed == "trades":  # first write wins per trade_id: one row per distinct accepted id
+        written = F.count_distinct(F.when(F.col("accepted"), F.col(key)))
+    else:
+        written = F.count_if(F.col("accepted"))
+    got = typed.agg(
+        F.count(F.lit(1)).alias("fetched"), written.alias("written"), F.count_if(~F.col("accepted")).alias("rejected"),
+    ).first()
+    wh.put(FEED_TABLE[feed], I.merge_typed(typed, feed))
+    return got
+
+
 def _feed_counts(pages: DataFrame, feed: str) -> DataFrame:
-    """One row ``(fetched, written, rejected)`` for one feed of a set of landed pages."""
-    if feed in ("series", "markets", "trades"):
-        checked = I.checked_records(pages, feed, distinct=True)
-        key = S.ENTITY_KEY[feed]
-        recs = checked.select(*P.RECORD_KEY, "accepted", V.text(F.col("rec"), key).alias("_key"))
-        if feed == "trades":
-            # first write wins per trade_id, so a run writes one row per distinct accepted key
-            return recs.agg(
-                F.count(F.lit(1)).alias("fetched"),
-                F.count_distinct(F.when(F.col("accepted"), F.col("_key"))).alias("written"),
-                F.count_if(~F.col("accepted")).alias("rejected"),
-            )
-        return recs.agg(
-            F.count(F.lit(1)).alias("fetched"),
-            F.count_if(F.col("accepted")).alias("written"),
-            F.count_if(~F.col("accepted")).alias("rejected"),
-        )
+    """One row ``(fetched, written, rejected)`` for the tags or sports feed of a set of landed pages."""
     docs = P.document_records(pages.filter(F.col("endpoint") == feed), distinct=True)
     if feed == "tags":
         flat, key = I.N.flatten_tags(docs), ["category", "tag"]
@@ -88,8 +94,11 @@ def ingest_summary(spark: SparkSession, folder: str, feeds=S.FEEDS, warehouse: W
         log_id = runlog.new_log_id(feed, started)
         events.append((log_id, feed, "start", started, "running", 0, 0, None, None))
         try:
-            got = _feed_counts(pages, feed).first()
-            wh.table(FEED_TABLE[feed])
+            if feed in ("series", "markets", "trades"):
+                got = _record_feed(wh, pages, feed)
+            else:
+                got = _feed_counts(pages, feed).first()
+                wh.table(FEED_TABLE[feed])
             fetched, written, rejected = int(got["fetched"]), int(got["written"]), int(got["rejected"])
             status, error = "success", None
         except Exception as exc:  # one feed's failure must not stop the others
