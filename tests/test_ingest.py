@@ -105,3 +105,15 @@ def test_tags_and_sports_flatten(spark):
     ids = [r.filter_id for r in I.current_sports(df).collect()]
     assert len(set(ids)) == 3
     assert sorted(ids) == sorted(r.filter_id for r in I.current_sports(df).collect())
+
+
+def test_typed_once_merge_equals_direct_merge(spark, data_dir):
+    from ticklake.sources import tables
+
+    pages = tables.landed_pages(spark, f"{data_dir}/odd")
+    for entity, direct in (("series", I.current_series), ("markets", I.current_markets), ("trades", I.current_trades)):
+        typed = I.typed_checked(pages, entity)
+        assert sorted(I.merge_typed(typed, entity).collect()) == sorted(direct(pages).collect()), entity
+        # every scanned record once: page copies in the odd tables are not counted twice
+        per_record = typed.groupBy("arrival").count().filter("count > 1")
+        assert per_record.count() == 0, entity
