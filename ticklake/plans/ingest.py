@@ -33,11 +33,17 @@ def checked_records(pages: DataFrame, entity: str, cutoff: bool = True, distinct
 
 def constraint_report(pages: DataFrame) -> DataFrame:
     """One row per scanned series, market and trade record: accepted and reasons."""
-    parts = [
-        checked_records(pages, e, distinct=True).select("endpoint", "poll_id", "page_no", "pos", "accepted", "reasons")
-        for e in ("series", "markets", "trades")
-    ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    cols = ["endpoint", "poll_id", "page_no", "pos", "accepted", "reasons"]
+    series = checked_records(pages, "series", distinct=True).select(*cols)
+    # markets and trades share one cutoff, one de-duplication and one parse of their pages
+    recs = P.page_records(pages, feeds=("markets", "trades"), distinct=True)
+    reasons = F.when(F.col("endpoint") == "markets", Q.violations(F.col("rec"), "markets")).otherwise(
+        Q.violations(F.col("rec"), "trades")
+    )
+    paged = recs.select("endpoint", "poll_id", "page_no", "pos", reasons.alias("reasons")).withColumn(
+        "accepted", F.size("reasons") == 0
+    )
+    return series.unionByName(paged.select(*cols))
 
 
 def quarantine(pages: DataFrame, entity: str) -> DataFrame:
