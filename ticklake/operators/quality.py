@@ -221,10 +221,10 @@ def check_run_health(log: DataFrame, as_of, stale_hours: float = 1, error_hours:
             "errors"
         ),
     )
-    return _union([
-        _row(agg, "any_success", "ingestion_log", _verdict(F.col("ok") == 0, FAIL), F.col("ok")),
-        _row(agg, "stale_running", "ingestion_log", _verdict(F.col("stale") > 0, WARN), F.col("stale")),
-        _row(agg, "recent_errors", "ingestion_log", _verdict(F.col("errors") > 0, WARN), F.col("errors")),
+    return _rows(agg, [  # three verdicts from one pass over the log
+        ("any_success", "ingestion_log", _verdict(F.col("ok") == 0, FAIL), F.col("ok"), None),
+        ("stale_running", "ingestion_log", _verdict(F.col("stale") > 0, WARN), F.col("stale"), None),
+        ("recent_errors", "ingestion_log", _verdict(F.col("errors") > 0, WARN), F.col("errors"), None),
     ])
 
 
@@ -290,23 +290,27 @@ def history_suite(series_h: DataFrame, markets_h: DataFrame, trades_h: DataFrame
     for n, need in min_columns:
         have = len(tabs[n].columns)
         parts.append(_row(one, "columns", n, F.lit(PASS if have >= need else FAIL), F.lit(have)))
-    for n, df in tabs.items():
-        agg = df.agg(F.count_if(F.col("ticker").isNull()).alias("n"), F.count(F.lit(1)).alias("rows"))
-        st = F.when(F.col("rows") == 0, F.lit(SKIP)).otherwise(_verdict(F.col("n") > 0, FAIL))
-        parts.append(_row(agg, "not_null_ticker", n, st, F.when(F.col("rows") > 0, F.col("n"))))
     neg = {
         "markets": F.col("last_price_dollars") < 0,
         "trades": (F.col("yes_price_dollars") < 0) | (F.col("no_price_dollars") < 0),
     }
-    for n, cond in neg.items():
-        agg = tabs[n].agg(F.count_if(cond).alias("n"), F.count(F.lit(1)).alias("rows"))
-        st = F.when(F.col("rows") == 0, F.lit(SKIP)).otherwise(_verdict(F.col("n") > 0, FAIL))
-        parts.append(_row(agg, "non_negative", n, st, F.when(F.col("rows") > 0, F.col("n"))))
-    for n in ("markets", "trades"):
-        agg = tabs[n].agg(F.max("ingested_at").alias("last"), F.count(F.lit(1)).alias("rows"))
-        fresh = F.col("last") > clock.hours_before(as_of, max_age_hours)
-        st = F.when(F.col("rows") == 0, F.lit(SKIP)).when(fresh, F.lit(PASS)).otherwise(F.lit(WARN))
-        parts.append(_row(agg, "freshness", n, st, F.when(F.col("rows") > 0, clock.seconds_since(F.col("last"), as_of))))
+    for n, df in tabs.items():  # one pass per table for all of its row checks
+        measures = [F.count(F.lit(1)).alias("rows"), F.count_if(F.col("ticker").isNull()).alias("null_ticker")]
+        if n in neg:
+            measures += [F.count_if(neg[n]).alias("negative"), F.max("ingested_at").alias("last")]
+        agg = df.agg(*measures)
+        empty = F.col("rows") == 0
+        specs = [("not_null_ticker", n, F.when(empty, F.lit(SKIP)).otherwise(_verdict(F.col("null_ticker") > 0, FAIL)),
+                  F.when(~empty, F.col("null_ticker")), None)]
+        if n in neg:
+            fresh = F.col("last") > clock.hours_before(as_of, max_age_hours)
+            specs += [
+                ("non_negative", n, F.when(empty, F.lit(SKIP)).otherwise(_verdict(F.col("negative") > 0, FAIL)),
+                 F.when(~empty, F.col("negative")), None),
+                ("freshness", n, F.when(empty, F.lit(SKIP)).when(fresh, F.lit(PASS)).otherwise(F.lit(WARN)),
+                 F.when(~empty, clock.seconds_since(F.col("last"), as_of)), None),
+            ]
+        parts.append(_rows(agg, specs))
     rows = _union(parts)
     summary = rows.agg(F.count_if(F.col("status") == FAIL).alias("n")).select(
         F.lit("summary").alias("check"), F.lit(None).cast("string").alias("table_name"),
