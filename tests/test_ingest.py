@@ -117,3 +117,25 @@ def test_typed_once_merge_equals_direct_merge(spark, data_dir):
         # every scanned record once: page copies in the odd tables are not counted twice
         per_record = typed.groupBy("arrival").count().filter("count > 1")
         assert per_record.count() == 0, entity
+
+
+def test_snapshot_round_trip(spark, data_dir, scratch):
+    import os
+
+    from ticklake import jobs
+    from ticklake import schemas as S
+    from ticklake.plans.warehouse import Warehouse
+
+    folder = f"{data_dir}/odd"
+    as_of = "2024-05-16 23:59:59"
+    report = {r.table_name: r for r in jobs.snapshot_tables(spark, folder, root=scratch, as_of=as_of).collect()}
+    assert set(report) == set(S.CURRENT_TABLE_NAMES)
+    stamp = os.listdir(scratch)
+    assert stamp == ["20240516_235959"]
+    wh = Warehouse(spark, folder)
+    for name in S.CURRENT_TABLE_NAMES:
+        copy = spark.read.parquet(f"{scratch}/{stamp[0]}/{name}")
+        assert sorted(copy.collect(), key=repr) == sorted(wh.table(name).collect(), key=repr), name
+        assert report[name].row_count == copy.count() and report[name].bytes > 0, name
+    again = {r.table_name: r.row_count for r in jobs.snapshot_tables(spark, folder, root=scratch, as_of=as_of).collect()}
+    assert again == {n: r.row_count for n, r in report.items()}
