@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from .common import numbered, stored, text_of, with_row
 
 #: Words whose ids a task remembers before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 
 
 class _Ids(dict):
@@ -35,8 +35,10 @@ class _Ids(dict):
             new = list(words)
         for at in range(0, len(new), 10_000):
             part = new[at : at + 10_000]
-            for w, e in zip(part, self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in part], add_special_tokens=False)):
-                self[w] = np.array(e.ids, dtype="<u4").tobytes()
+            found = self.tokenizer.encode([w.decode("utf-8", "replace") for w in part], is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(found.ids, dtype="<u4").tobytes()
+            ends = (4 * np.searchsorted(np.array(found.word_ids), np.arange(len(part) + 1))).tolist()
+            self.update(zip(part, (ids[i:j] for i, j in zip(ends, ends[1:]))))
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, limit: int, end_id: int = 0, key: str = "doc_id", text: str = "text") -> DataFrame:
