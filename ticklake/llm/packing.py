@@ -19,6 +19,8 @@ from .common import numbered, stored, text_of, with_row
 
 #: Words whose ids a task remembers before it starts anew.
 REMEMBERED = 600_000
+#: Texts whose words are split and looked up together.
+TOGETHER = 256
 
 
 class _Ids(dict):
@@ -59,9 +61,8 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, limit: int, end_id: int =
         ids = _Ids(Tokenizer.from_str(definition.value))
         for b in batches:
             at, rows = [], []
-            for n, t in enumerate(b.column("text").to_pylist()):
-                words = t.encode("utf-8", "surrogatepass").split()
-                whole = b"".join(_encoded(ids, words)) + end
+            for n, encoded in enumerate(_encoded(ids, b.column("text"))):
+                whole = encoded + end
                 for piece, start in enumerate(range(0, len(whole), 4 * limit)):
                     part = whole[start : start + 4 * limit]
                     at.append(n)
@@ -83,12 +84,13 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, limit: int, end_id: int =
     return stored(rows.mapInArrow(run, schema), "pieces")
 
 
-def _encoded(ids: _Ids, words: list[bytes]) -> list[bytes]:
-    try:
-        return [ids[w] for w in words]
-    except KeyError:
-        ids.learn(set(words))
-        return [ids[w] for w in words]
+def _encoded(ids: _Ids, texts: pa.Array) -> Iterator[bytes]:
+    """The ids of each text; new words are learned for many texts at a time."""
+    for at in range(0, len(texts), TOGETHER):
+        words = [t.encode("utf-8", "surrogatepass").split() for t in texts[at : at + TOGETHER].to_pylist()]
+        ids.learn(set().union(*words))
+        for w in words:
+            yield b"".join(map(ids.__getitem__, w))
 
 
 def _exact(gap: int, left: np.ndarray) -> list[int]:
