@@ -26,7 +26,7 @@ def components(links: DataFrame) -> DataFrame:
     the number of rounds grows with their logarithm. Every round is stored. Self-links
     and repeated links do no harm; nodes without links are not listed.
     """
-    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct()
+    links = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct(), "links")
     seen = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))

@@ -113,7 +113,7 @@ def near_links(prints: DataFrame, bits: int) -> DataFrame:
         a, b = _links_of(keys, held, bits).view(np.int64)
         return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
-    return entries.repartition("value").sortWithinPartitions("value").mapInArrow(run, "a long, b long").distinct()
+    return entries.repartition("value").sortWithinPartitions("value").mapInArrow(run, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, width: int = 4, bits: int = 4, key: str = "doc_id", text: str = "text") -> DataFrame:
