@@ -29,7 +29,7 @@ ASIDE_NAMES = re.compile(
     r"|newsletter|notices?|popup|promo\w*|related|repl(?:y|ies)|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.I,
 )
-CONTAINERS = {"html", "body", "main", "article", "section", "div", "table", "tbody", "tr", "td", "ul", "ol", "dl", "blockquote", "figure", "center"} | ASIDE
+CONTAINERS = {"main", "article", "section", "div", "table", "tbody", "tr", "td", "ul", "ol", "dl", "blockquote", "figure", "center"} | ASIDE
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Share of a page's running text that its main container holds at least.
