@@ -131,7 +131,7 @@ def test_snapshot_round_trip(spark, data_dir, scratch):
     report = {r.table_name: r for r in jobs.snapshot_tables(spark, folder, root=scratch, as_of=as_of).collect()}
     assert set(report) == set(S.CURRENT_TABLE_NAMES)
     stamp = os.listdir(scratch)
-    assert stamp == ["20240516_235959"]
+    assert len(stamp) == 1 and stamp[0].startswith("20240516_235959-")  # the input follows
     wh = Warehouse(spark, folder)
     for name in S.CURRENT_TABLE_NAMES:
         copy = spark.read.parquet(f"{scratch}/{stamp[0]}/{name}")

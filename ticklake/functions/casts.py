@@ -14,6 +14,22 @@ from pyspark.sql import types as T
 from . import variant as V
 
 
+#: Decimal or scientific notation; no type suffixes, NaN or infinities.
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+#: A calendar date, alone or with a time of day and ``Z`` or an offset.
+ISO_TIME = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}([.,]\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$"
+
+
+def as_double(text: Column) -> Column:
+    """A number's text as a double; NULL for any other text, such as ``1d`` or ``NaN``."""
+    return F.when(text.rlike(NUMBER), text.try_cast(T.DoubleType()))
+
+
+def as_time(text: Column) -> Column:
+    """ISO-8601 text as an instant; NULL for any other text, such as a time of day alone."""
+    return F.when(text.rlike(ISO_TIME), text.try_cast(T.TimestampType()))
+
+
 def number_text(v: Column, name: str) -> Column:
     """Text of a numeric field, NULL for an absent key, JSON null or ``""``."""
     t = V.text(v, name)
@@ -43,18 +59,18 @@ def int_violation(v: Column, name: str) -> Column:
 
 def to_double(v: Column, name: str) -> Column:
     """Lenient double: NULL for null, ``""`` or text that is not a number."""
-    return number_text(v, name).try_cast(T.DoubleType())
+    return as_double(number_text(v, name))
 
 
 def to_time(v: Column, name: str) -> Column:
     """ISO-8601 text (``Z`` or an offset, with or without fractions) to a UTC instant."""
-    return V.text(v, name).try_cast(T.TimestampType())
+    return as_time(V.text(v, name))
 
 
 def time_violation(v: Column, name: str) -> Column:
     """A present, non-null time that does not parse. ``""`` counts as unparseable."""
     t = V.text(v, name)
-    return t.isNotNull() & ~V.is_null(v, name) & t.try_cast(T.TimestampType()).isNull()
+    return t.isNotNull() & ~V.is_null(v, name) & as_time(t).isNull()
 
 
 def boolean_violation(v: Column, name: str) -> Column:

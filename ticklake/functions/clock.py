@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,7 +17,20 @@ def instant(as_of) -> Column:
         if as_of.tzinfo is not None:
             as_of = as_of.astimezone(dt.timezone.utc).replace(tzinfo=None)
         as_of = as_of.isoformat(sep=" ")
-    return F.lit(str(as_of)).cast("timestamp")
+    text = str(as_of)
+    zoned = re.search(r"(Z|[+-]\d{2}:?\d{2}|[A-Za-z_]+/[A-Za-z_]+)$", text[10:])
+    return F.lit(text if zoned else f"{text} UTC").cast("timestamp")
+
+
+def midnight(as_of) -> Column:
+    """The start of the UTC day of ``as_of``."""
+    day = 86_400_000_000
+    return F.timestamp_micros(F.floor(F.unix_micros(instant(as_of)) / F.lit(day)) * F.lit(day))
+
+
+def _utc(ts: Column) -> Column:
+    """The wall clock in UTC, whatever the session's zone."""
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
 
 
 def hours_before(as_of, hours: float) -> Column:
@@ -30,11 +44,11 @@ def seconds_since(earlier: Column, as_of) -> Column:
 
 
 def to_second(ts: Column) -> Column:
-    return F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
+    return F.date_format(_utc(ts), "yyyy-MM-dd HH:mm:ss")
 
 
 def to_minute(ts: Column) -> Column:
-    return F.date_format(ts, "yyyy-MM-dd HH:mm")
+    return F.date_format(_utc(ts), "yyyy-MM-dd HH:mm")
 
 
 def as_of_text(as_of) -> str:

@@ -20,8 +20,13 @@ def path(name: str) -> str:
 
 
 def parse(text: Column) -> Column:
-    """JSON text to VARIANT; NULL for text that is not valid JSON."""
-    return F.try_parse_json(text)
+    """JSON text to VARIANT; NULL for text that is not valid JSON.
+
+    The parser stops after the first value, so text that goes on after an object or
+    array, such as ``{} junk``, is turned away by its last character. Objects may repeat
+    a key (the last value counts) in sessions set up by ``sources.tables``.
+    """
+    return F.when(text.rlike(r"(?s)^\s*[{\[].*[^}\]\s]\s*$"), F.lit(None)).otherwise(F.try_parse_json(text))
 
 
 def with_parsed(df, text: str, name: str = "rec"):

@@ -302,7 +302,8 @@ def freshness_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_history(spark: SparkSession, folder: str, as_of=None, max_age_hours: float = 24) -> DataFrame:
     return QA.history_suite(*[_history(spark, folder, e) for e in FEED_TABLES],
-                            _as_of(spark, folder, as_of), max_age_hours)
+                            _as_of(spark, folder, as_of), max_age_hours,
+                            columns={e: tables.stored_columns(spark, folder, e) for e in FEED_TABLES})
 
 
 # ---------------------------------------------------------------- governance

@@ -102,7 +102,7 @@ TEXT_ONLY = {"tags": ("category", "tag"), "sports": ("sport", "scope", "competit
 def strict_value(rec: Column, f: S.Field) -> tuple[Column, Column]:
     """(value, cast failed) for one field of a decoded message."""
     if f.kind in S.NUMBER_KINDS:
-        val = V.text(rec, f.name).try_cast("double")
+        val = C.as_double(V.text(rec, f.name))
         bad = V.text(rec, f.name).isNotNull() & val.isNull()
     elif f.kind == "time":
         val = C.to_time(rec, f.name)

@@ -281,14 +281,16 @@ def tally(results: DataFrame, **extra: Column) -> DataFrame:
 
 
 def history_suite(series_h: DataFrame, markets_h: DataFrame, trades_h: DataFrame, as_of,
-                  max_age_hours: float = 24, min_columns=(("series", 10), ("markets", 28), ("trades", 7))) -> DataFrame:
+                  max_age_hours: float = 24, min_columns=(("series", 10), ("markets", 28), ("trades", 7)),
+                  columns: dict[str, list[str]] | None = None) -> DataFrame:
     """Column counts, non-NULL tickers, non-negative prices and freshness over history
-    tables, skipping the row checks on empty tables, with a summary row."""
+    tables, skipping the row checks on empty tables, with a summary row. ``columns`` are those
+    that the tables have on disk; a declared read schema would hide missing ones."""
     tabs = {"series": series_h, "markets": markets_h, "trades": trades_h}
     one = series_h.sparkSession.range(1)
     parts = []
     for n, need in min_columns:
-        have = len(tabs[n].columns)
+        have = len((columns or {}).get(n, tabs[n].columns))
         parts.append(_row(one, "columns", n, F.lit(PASS if have >= need else FAIL), F.lit(have)))
     neg = {
         "markets": F.col("last_price_dollars") < 0,

@@ -64,7 +64,7 @@ def taker_side_volume(trades: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("trade_count"),
             F.sum("count_fp").cast(S.SUM_QUANTITY).alias("total_contracts"),
-            F.round(F.avg("yes_price_dollars"), 4).cast("decimal(6,4)").alias("avg_yes_price"),
+            F.round(F.sum("yes_price_dollars") / F.count("yes_price_dollars"), 4).cast("decimal(6,4)").alias("avg_yes_price"),
         )
         .orderBy(F.col("trade_count").desc(), F.col("taker_side").asc_nulls_last())
     )
@@ -81,11 +81,11 @@ def series_by_category(series: DataFrame) -> DataFrame:
 
 def trades_today(trades: DataFrame, as_of) -> DataFrame:
     """Trades since midnight UTC of the as_of day, with no upper bound; one row."""
-    midnight = F.to_date(clock.instant(as_of)).cast("timestamp")
+    midnight = clock.midnight(as_of)
     return trades.filter(F.col("created_time") >= midnight).agg(
         F.count(F.lit(1)).alias("trade_count"),
         F.sum("count_fp").cast(S.SUM_QUANTITY).alias("total_contracts"),
-        F.avg("yes_price_dollars").cast("double").alias("avg_yes_price"),
+        F.avg(F.col("yes_price_dollars").cast("double")).alias("avg_yes_price"),
     )
 
 

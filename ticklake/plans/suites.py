@@ -103,7 +103,7 @@ def ingest_summary(spark: SparkSession, folder: str, feeds=S.FEEDS, warehouse: W
             status, error = "success", None
         except Exception as exc:  # one feed's failure must not stop the others
             fetched = written = rejected = 0
-            status, error = "error", str(exc)[:1000]
+            status, error = "error", str(exc)
         done = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         ms = int((done - started).total_seconds() * 1000)
         events.append((log_id, feed, "finish", done, status, fetched if status == "success" else 0,
@@ -144,13 +144,15 @@ def suite_rows(wh: Warehouse, as_of) -> DataFrame:
 
 
 def snapshot(wh: Warehouse, root: str, as_of) -> DataFrame:
-    """Write the six current tables under ``root/<stamp>/`` and report rows and bytes.
+    """Write the six current tables under ``root/<stamp>-<input>/`` and report rows and bytes.
+
+    The folder is named for its input too, so snapshots of other data never meet.
 
     A snapshot that already exists is never overwritten; a complete table there is
     read back as it is.
     """
     spark = wh.spark
-    base = f"{root.rstrip('/')}/{clock.stamp(as_of)}"
+    base = f"{root.rstrip('/')}/{clock.stamp(as_of)}-{wh.root().rsplit('/', 1)[-1]}"
     rows = []
     for name in S.CURRENT_TABLE_NAMES:
         stored = storage.write_once(wh.table(name), f"{base}/{name}")

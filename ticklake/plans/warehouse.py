@@ -9,6 +9,7 @@ re-run over unchanged input reuses what is stored.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import pathlib
 
@@ -38,8 +39,10 @@ def default_as_of(spark: SparkSession, folder: str):
     """
     pages = tables.landed_pages(spark, folder).agg(F.max("fetched_at").alias("t"))
     events = tables.run_events(spark, folder).agg(F.max("event_time").alias("t"))
-    row = pages.unionByName(events).agg(F.max("t").alias("t")).first()
-    return row["t"]
+    newest = pages.unionByName(events).agg(F.unix_micros(F.max("t")).alias("t")).first()["t"]
+    if newest is None:
+        return None
+    return dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=newest)
 
 
 class Warehouse:

@@ -18,6 +18,7 @@ SERIES_HISTORY = "series_history"
 MARKET_HISTORY = "market_history"
 TRADE_HISTORY = "trade_history"
 RUN_EVENTS = "run_events"
+HISTORY = {"series": SERIES_HISTORY, "markets": MARKET_HISTORY, "trades": TRADE_HISTORY}
 
 DECLARED = {
     LANDED_PAGES: S.LANDED_PAGES,
@@ -35,38 +36,29 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # records may repeat a key
     reader = spark.read
     if name in DECLARED:
         reader = reader.schema(DECLARED[name])
     return reader.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over every core when it has fewer splits than cores.
-
-    Landings are JSON-heavy, and a small landing can arrive as one large file
-    with one row group, which Spark reads as a single task. A round-robin
-    exchange lets the parse run on all cores. A large input already has more
-    splits than cores and is read as it is, without the exchange.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def landed_pages(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, LANDED_PAGES))
+    return read_table(spark, folder, LANDED_PAGES)
 
 
 def feed_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, FEED_MESSAGES))
+    return read_table(spark, folder, FEED_MESSAGES)
 
 
 def run_events(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, RUN_EVENTS)
 
 
+def stored_columns(spark: SparkSession, folder: str, entity: str) -> list[str]:
+    """The columns that a history table has on disk, whatever its readers declare."""
+    return spark.read.parquet(table_path(folder, HISTORY[entity])).columns
+
+
 def history(spark: SparkSession, folder: str, entity: str) -> DataFrame:
-    name = {"series": SERIES_HISTORY, "markets": MARKET_HISTORY, "trades": TRADE_HISTORY}[entity]
-    return read_table(spark, folder, name)
+    return read_table(spark, folder, HISTORY[entity])

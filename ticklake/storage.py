@@ -10,6 +10,7 @@ ever overwrites a folder that something may be reading.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,7 +77,7 @@ def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None)
     Reading back cuts the lineage, so later stages start from stored files.
     """
     spark = df.sparkSession
-    for attempt in range(1000):
+    for attempt in itertools.count():
         target = path if attempt == 0 else f"{path}.retry{attempt}"
         if exists(spark, f"{target}/{SUCCESS}"):
             return spark.read.parquet(target)
@@ -87,7 +88,6 @@ def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None)
             w = w.partitionBy(*partition_by)
         w.parquet(target)
         return spark.read.parquet(target)
-    raise RuntimeError(f"no free folder for {path}")
 
 
 def _complete(spark: SparkSession, root: str, prefix: str) -> dict[int, str]:

@@ -199,12 +199,12 @@ def decode_topics(messages: DataFrame, ingested_at: Column | None = None,
 
 
 def run_topics(spark: SparkSession, messages_path: str, sink_root: str, checkpoint: str,
-               interval: str | None = None, max_files: int | None = None, kafka: dict | None = None):
+               interval: str | None = None, max_files: int | None = None, kafka: dict | None = None, max_offsets: int = 10_000):
     """Decode the message log into the history tables and dead letters under
-    ``sink_root``. From Kafka, each micro-batch takes at most 10,000 offsets."""
+    ``sink_root``. From Kafka, each micro-batch takes at most ``max_offsets`` messages."""
     if kafka:
         stream = (spark.readStream.format("kafka").options(**kafka)
-                  .option("maxOffsetsPerTrigger", 10000).load()
+                  .option("maxOffsetsPerTrigger", max_offsets).load()
                   .select("topic", "partition", "offset", "timestamp", "key", "value"))
     else:
         stream = read_stream(spark, messages_path, S.FEED_MESSAGES, max_files)
