@@ -81,9 +81,10 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...], text: str = "text") ->
     wanted = [(r.kind, n, len(grams), g) for r in rules for n, grams in enumerate(trigram_query(r.pattern)) for g in sorted(grams)]
     queries = docs.sparkSession.createDataFrame(wanted, "kind string, alternative int, size int, trigram string")
     grams = sorted({x[-1] for x in wanted})
-    rows = with_row(docs, ascii_lower(text_of(text)).alias("text"))
+    # A generator's output is computed once, not again for every trigram that is looked for.
+    rows = with_row(docs, F.explode(F.array(ascii_lower(text_of(text)))).alias("text"))
     present = F.array_compact(F.array(*[F.when(F.contains("text", F.lit(g)), F.lit(g)) for g in grams]))
-    postings = rows.select("row", present.alias("grams")).select("row", F.explode("grams").alias("trigram"))
+    postings = rows.select("row", present.alias("grams")).select("row", F.explode_outer("grams").alias("trigram"))
     return (
         postings.join(F.broadcast(queries), "trigram")  # as many rows as the rules have trigrams
         .groupBy("row", "kind", "alternative", "size")
