@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .common import addressable, drop_rows, stored, text_of, with_row
-from .components import components
+from .components import components, stars
 
 SEED = 42
+#: Links that a task gathers before it shortens them and hands them on.
+GATHERED = 1_000_000
 LOWER_AZ = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 #: The bits of every byte value, spread over eight bytes, so that adding them counts bits.
 SPREAD = np.unpackbits(np.arange(256, dtype=np.uint8)).reshape(256, 8).view(np.uint64).reshape(-1)
@@ -88,7 +90,8 @@ def near_links(prints: DataFrame, bits: int) -> DataFrame:
     balls of radius 1 around both values of that half meet. Every fingerprint is
     entered under the 33 values of each ball; entries that share a value are compared
     in full. Links are complete up to connection: a close pair may be joined through
-    others instead of directly. A task holds one value's fingerprints, 8 bytes each.
+    others instead of directly, and each task ties what its links reach to the smallest
+    fingerprint. A task holds one value's fingerprints, 8 bytes each.
     """
     if not 0 <= bits <= 5:
         raise ValueError("the balls around halves find pairs within 5 bits")
@@ -97,21 +100,26 @@ def near_links(prints: DataFrame, bits: int) -> DataFrame:
     values = [half.bitwiseXOR(F.lit(m).cast("long")) + F.lit(table << 32).cast("long") for table, half in enumerate((high, low)) for m in masks]
     entries = prints.select("fingerprint").distinct().select(F.explode(F.array(*values)).alias("value"), "fingerprint")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         keys, held = np.empty(0, np.int64), np.empty(0, np.uint64)
         for b in batches:
             keys = np.concatenate((keys, b.column("value").to_numpy(zero_copy_only=False)))
             held = np.concatenate((held, b.column("fingerprint").to_numpy(zero_copy_only=False).view(np.uint64)))
             last = np.searchsorted(keys, keys[-1]) if len(keys) else 0  # this run may go on
             if last:
-                yield links(keys[:last], held[:last])
+                yield _links_of(keys[:last], held[:last], bits)
                 keys, held = keys[last:], held[last:]
         if len(keys):
-            yield links(keys, held)
+            yield _links_of(keys, held, bits)
 
-    def links(keys: np.ndarray, held: np.ndarray) -> pa.RecordBatch:
-        a, b = _links_of(keys, held, bits).view(np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        links = np.empty((2, 0), np.int64)
+        for more in runs(batches):
+            links = np.concatenate((links, more.view(np.int64)), axis=1)
+            if links.shape[1] > GATHERED:
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in stars(links)], ["a", "b"])
+                links = links[:, :0]
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in stars(links)], ["a", "b"])
 
     return entries.repartition("value").sortWithinPartitions("value").mapInArrow(run, "a long, b long")
 
