@@ -106,31 +106,31 @@ def pair_counts(texts: DataFrame, ids) -> DataFrame:
     return stored(texts.mapInArrow(run, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n")), "pair-counts")
 
 
-def _by_class(pairs: DataFrame, classes: np.ndarray, one: str, other: str) -> np.ndarray:
-    """Counts of every symbol with every class of its neighbours; as large as symbols times classes."""
-    spark, total = pairs.sparkSession, int(classes.max()) + 1
-    names = spark.createDataFrame([(i, int(c)) for i, c in enumerate(classes)], f"{other} long, class long")
-    counts = np.zeros((len(classes), total))
-    for r in pairs.join(F.broadcast(names), other).groupBy(one, "class").agg(F.sum("n").alias("n")).collect():
-        counts[r[0], r[1]] = r[2]
-    return counts
+def pair_table(pairs: DataFrame) -> np.ndarray:
+    """``pair_counts`` as a square table.
+
+    Its size is that of the symbols, about 3,000 squared, however large the corpus is.
+    """
+    table, found = np.zeros((CLUSTERED + FORM_CLASSES,) * 2, np.float32), pairs.select(F.col("a").cast("short"), F.col("b").cast("short"), F.col("n").cast("float")).toArrow()
+    table[found["a"].to_numpy(), found["b"].to_numpy()] = found["n"].to_numpy()
+    return table
 
 
-def exchange(pairs: DataFrame, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray]:
+def exchange(pairs: np.ndarray, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray]:
     """Classes of all symbols, and how often each class follows each.
 
     In every round half of the words may move, so that neighbours do not swap for ever.
     """
     classes = np.concatenate((np.arange(CLUSTERED) % CLASSES, CLASSES + np.arange(FORM_CLASSES)))
     for turn in range(rounds):
-        after, before = _by_class(pairs, classes, "a", "b"), _by_class(pairs, classes, "b", "a")
-        follows, precedes = (np.stack([np.bincount(classes, side[:, c], minlength=side.shape[1]) for c in range(side.shape[1])], axis=1) for side in (after, before))
-        odds = [np.log((m[:CLASSES] + 0.5) / (m[:CLASSES] + 0.5).sum(axis=1, keepdims=True)) for m in (follows, precedes)]
+        member = np.eye(CLASSES + FORM_CLASSES, dtype=np.float32)[classes]
+        after, before = pairs @ member, pairs.T @ member  # counts of every symbol with every class beside it
+        odds = [np.log((m[:CLASSES] + 0.5) / (m[:CLASSES] + 0.5).sum(axis=1, keepdims=True)) for m in (member.T @ after, member.T @ before)]
         best = (after[:CLUSTERED] @ odds[0].T + before[:CLUSTERED] @ odds[1].T).argmax(axis=1)
         moving = np.flatnonzero((np.arange(CLUSTERED) // CLASSES + turn) % 2 == 0) if turn else np.arange(CLUSTERED)
         classes[moving] = best[moving]
-    after = _by_class(pairs, classes, "a", "b")
-    return classes, np.stack([np.bincount(classes, after[:, c], minlength=after.shape[1]) for c in range(after.shape[1])], axis=1)
+    member = np.eye(CLASSES + FORM_CLASSES)[classes]
+    return classes, member.T @ (pairs @ member)
 
 
 @dataclass
@@ -159,7 +159,7 @@ def fit(texts: DataFrame) -> tuple[Model, DataFrame, int]:
     top = [(bytes(r["word"]), r["n"]) for r in counts.orderBy(F.desc("n"), "word").limit(HELD).collect()]
     ids = {w: i for i, (w, _) in enumerate(top)}
     pairs = pair_counts(texts, spark.sparkContext.broadcast({w: i for w, i in ids.items() if i < CLUSTERED}))
-    classes, follows = exchange(pairs)
+    classes, follows = exchange(pair_table(pairs))
 
     def count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
