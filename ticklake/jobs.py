@@ -23,6 +23,7 @@ from .operators import runlog
 from .plans import ingest as I
 from .plans import reports as R
 from .plans import suites
+from .plans import trading
 from .plans.warehouse import Warehouse, default_as_of
 from .sources import pages as P
 from .sources import tables
@@ -411,6 +412,30 @@ def dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     return _decoded(spark, folder, "dead_letters")
 
 
+# ------------------------------------------------------- prices and outcomes
+
+def trade_candles(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly price candles of each market."""
+    return trading.trade_candles(ingest_trades_current(spark, folder))
+
+
+def price_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """How often markets traded in each price band resolved to yes."""
+    wh = _wh(spark, folder)
+    return trading.price_calibration(wh.table("trades"), wh.table("markets"))
+
+
+def trade_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each trade beside the quote in force when it was made."""
+    return trading.trade_quotes(current_trades_from_history(spark, folder), _history(spark, folder, "markets"))
+
+
+def reconcile_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Records that did not arrive by keyed ingest, message log and history tables alike."""
+    wh, log = _wh(spark, folder), ST.decode_topics(tables.feed_messages(spark, folder))
+    return trading.reconcile({e: (wh.table(e), log[e], _history(spark, folder, e)) for e in FEED_TABLES}, S.ENTITY_KEY)
+
+
 # ----------------------------------------------------------------- streams
 
 def _stream_root(spark, folder, job):
