@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,8 @@ from .common import addressable, stored, text_of, with_row
 #: Bytes of the first buckets' q-grams.
 GRAM = 20
 PLACE = ["id", "tie"]
+#: Rows of many texts that a task compares before it hands them on.
+GATHERED = 500_000
 
 
 def _pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -69,14 +72,37 @@ def chosen_suffixes(data: bytes, length: int) -> tuple[np.ndarray, ...]:
     return grams[chosen[first].astype(np.int64)], run, first, count
 
 
-def _signed(x: np.ndarray) -> pa.Array:
-    return pa.array(x.view(np.int64))
-
-
 def _batch(columns: dict[str, pa.Array]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
 
+def _gathered(texts: Iterator[dict[str, np.ndarray]], *names: str) -> Iterator[pa.RecordBatch]:
+    """The rows of many texts together, with ``again``: these have an equal in ``names`` at an
+    earlier place among them, so they are known to be repeats before any shuffle."""
+    held, size = [], 0
+
+    def out() -> pa.RecordBatch:
+        columns = {c: np.concatenate([t[c] for t in held]).view(np.int64) for c in held[0]}
+        order = np.lexsort([columns[c] for c in ("start", *reversed(PLACE), *names)])
+        again = np.zeros(len(order), bool)
+        again[order[1:]] = np.logical_and.reduce([columns[c][order[1:]] == columns[c][order[:-1]] for c in names])
+        return _batch({c: pa.array(x) for c, x in columns.items()} | {"again": pa.array(again)})
+
+    for text in texts:
+        held.append(text)
+        size += len(text["start"])
+        if size > GATHERED:
+            yield out()
+            held, size = [], 0
+    if held:
+        yield out()
+
+
+def _dealt(rows: DataFrame, name: str) -> DataFrame:
+    """Bring equal values of ``name`` together, but spread the rows that are known to be repeats."""
+    return rows.repartition(F.when(F.col("again"), F.xxhash64(*PLACE, "start")).otherwise(F.col(name)))
+
+
 def _refined(suffixes: DataFrame) -> DataFrame:
     """Sort the q-gram buckets by run and place; say of each run what is known.
 
@@ -88,6 +114,10 @@ def _refined(suffixes: DataFrame) -> DataFrame:
         held = None  # the last first occurrence, until the next run shows whether it is alone
         last, shared = (None, None), False
         for b in batches:
+            again = b.column("again")
+            known = b.filter(again).select(["id", "tie", "start", "count"])
+            yield known.append_column("later", pa.array(np.ones(known.num_rows, bool)))
+            b = b.filter(pc.invert(again))
             if not b.num_rows:
                 continue
             gram, whole = (b.column(c).to_numpy() for c in ("gram", "run"))
@@ -108,7 +138,7 @@ def _refined(suffixes: DataFrame) -> DataFrame:
             last = (gram[-1], whole[-1])
             yield rows.append_column("later", pa.array(later)).filter(pa.array(keep))
 
-    sorted_buckets = suffixes.repartition("gram").sortWithinPartitions("gram", "run", *PLACE, "start")
+    sorted_buckets = _dealt(suffixes, "gram").sortWithinPartitions("gram", "run", *PLACE, "start")
     return sorted_buckets.mapInArrow(run, "id long, tie long, start long, count long, later boolean")
 
 
@@ -156,26 +186,34 @@ def remove_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text
     single = rows.join(copies, PLACE, "left_anti")
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            for i, data in enumerate(b.column("data")):
-                gram, run, start, count = chosen_suffixes(data.as_py(), length)
-                place = {c: pa.array(np.full(len(gram), b.column(c)[i].as_py(), np.int64)) for c in PLACE}
-                yield _batch({"gram": _signed(gram), "run": _signed(run), **place, "start": pa.array(start), "count": pa.array(count)})
+        def texts() -> Iterator[dict[str, np.ndarray]]:
+            for b in batches:
+                for i, data in enumerate(b.column("data")):
+                    gram, run, start, count = chosen_suffixes(data.as_py(), length)
+                    place = {c: np.full(len(gram), b.column(c)[i].as_py(), np.int64) for c in PLACE}
+                    yield {"gram": gram, "run": run, **place, "start": start, "count": count}
+
+        return _gathered(texts(), "gram", "run")
 
     long_enough = single.filter(F.octet_length("data") >= length).select(*PLACE, "data")
-    buckets = stored(_refined(long_enough.mapInArrow(choose, "gram long, run long, id long, tie long, start long, count long")), "buckets")
+    buckets = stored(_refined(long_enough.mapInArrow(choose, "gram long, run long, id long, tie long, start long, count long, again boolean")), "buckets")
 
     def tell_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            for i, data in enumerate(b.column("data")):
-                starts = _starts(b.column("stretches")[i].as_py())
-                whole = identifiers(np.frombuffer(data.as_py(), np.uint8), length)[0][starts]
-                place = {c: pa.array(np.full(len(starts), b.column(c)[i].as_py(), np.int64)) for c in PLACE}
-                yield _batch({"whole": _signed(whole), **place, "start": pa.array(starts)})
+        def texts() -> Iterator[dict[str, np.ndarray]]:
+            for b in batches:
+                for i, data in enumerate(b.column("data")):
+                    starts = _starts(b.column("stretches")[i].as_py())
+                    whole = identifiers(np.frombuffer(data.as_py(), np.uint8), length)[0][starts]
+                    yield {"whole": whole, **{c: np.full(len(starts), b.column(c)[i].as_py(), np.int64) for c in PLACE}, "start": starts}
+
+        return _gathered(texts(), "whole")
 
     def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
         for b in batches:
+            known = b.column("again")
+            yield b.filter(known).select([*PLACE, "start"])
+            b = b.filter(pc.invert(known))
             if b.num_rows:
                 whole = b.column("whole").to_numpy()
                 again = np.concatenate(([whole[0] == last], whole[1:] == whole[:-1]))
@@ -183,8 +221,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text
                 yield b.select([*PLACE, "start"]).filter(pa.array(again))
 
     open_runs = long_enough.join(_per_text(buckets.filter(~F.col("later"))), PLACE)
-    stretches = open_runs.mapInArrow(tell_apart, "whole long, id long, tie long, start long")
-    single_repeats = stretches.repartition("whole").sortWithinPartitions("whole", *PLACE, "start").mapInArrow(repeats, "id long, tie long, start long")
+    stretches = open_runs.mapInArrow(tell_apart, "whole long, id long, tie long, start long, again boolean")
+    single_repeats = _dealt(stretches, "whole").sortWithinPartitions("whole", *PLACE, "start").mapInArrow(repeats, "id long, tie long, start long")
     found = buckets.filter("later").drop("later").unionByName(single_repeats.withColumn("count", F.lit(1).cast("long")))
     marked = rows.join(copies, PLACE, "left").join(_per_text(found), PLACE, "left").select("key", "data", "copy", "stretches")
 
