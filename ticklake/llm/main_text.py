@@ -1,7 +1,7 @@
 """The main text of web pages, with each host's pages agreeing on where it stands.
 
-Every page names the container that holds most of its running text, as a path of
-tags and classes with numbers left out. The pages of a host vote on these paths, and
+Every page names the container of its whole main text, as a path of tags and classes
+with numbers left out. The pages of a host vote on these paths, and
 all of them are read again by the winning one; a page without it goes by its own.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,20 +33,28 @@ ASIDE_NAMES = re.compile(
 CONTAINERS = {"main", "article", "section", "div", "table", "tbody", "tr", "td", "ul", "ol", "dl", "blockquote", "figure", "center"} | ASIDE
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-#: Share of a page's running text that its main container holds at least.
+#: The search for the main text starts at the innermost container with this share of the page's text.
 MOST = 0.6
 
 
-def _parts(html: str) -> list[tuple[tuple[str, ...], str]]:
-    """Running text outside of asides, in page order, with the path of containers around it."""
-    found: list[tuple[tuple[str, ...], str]] = []
+class Part(NamedTuple):
+    """A piece of text, the containers around it, and whether it is a link."""
+
+    path: tuple[str, ...]
+    text: str
+    linked: bool
+
+
+def _parts(html: str) -> list[Part]:
+    """Text outside of asides, in page order."""
+    found: list[Part] = []
     open_tags: list[tuple[str, str, bool]] = []  # tag, step of the path, whether it is an aside
     path: tuple[str, ...] = ()
-    hidden, at = 0, 0
+    hidden, at, linked = 0, 0, False
 
     def add(text: str) -> None:
         if text and not hidden:
-            found.append((path, text))
+            found.append(Part(path, text, linked))
 
     while tag := TAG.search(html, at):
         add(unescape(html[at : tag.start()]))
@@ -54,6 +63,9 @@ def _parts(html: str) -> list[tuple[tuple[str, ...], str]]:
             continue
         if name not in INLINE:
             add(" ")
+            linked = linked and not tag[1]  # a link left open ends with its block
+        elif name == "a":
+            linked = not tag[1] and "href" in tag[3].lower()
         if tag[1]:
             depth = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == name), None)
             if depth is None:
@@ -77,19 +89,49 @@ def _parts(html: str) -> list[tuple[tuple[str, ...], str]]:
     return found
 
 
-def main_path(html: str) -> str | None:
-    """The innermost container path with most of the page's running text; None without text."""
-    sizes: dict[tuple[str, ...], int] = {}
-    for path, text in _parts(html):
-        sizes[path] = sizes.get(path, 0) + len(text.strip())
-    total = sum(sizes.values())
+def _whole(path: tuple[str, ...], sizes: dict[tuple[str, ...], list[int]]) -> tuple[str, ...]:
+    """The container of the whole text of which ``path`` holds most.
+
+    That is the article or main element around it. Without one, and from an article up to
+    its main element, it is the outermost parent that adds running text: paragraphs of its
+    own, or other containers none of which is mostly links.
+    """
+    tags = [step.split(".")[0] for step in path]
+    main = tags.index("main") if "main" in tags else None
+    if "article" in tags:
+        at = tags.index("article") + 1
+        top = at if main is None or main >= at else main + 1
+    elif main is not None:
+        return path[: main + 1]
+    else:
+        at, top = len(path), 0
+    for n in range(at - 1, top - 1, -1):
+        added = {p: s for p, s in sizes.items() if p[:n] == path[:n] and p[:at] != path[:at] and sum(s)}
+        if sizes.get(path[:n], (0, 0))[0] or (added and all(text >= links for text, links in added.values())):
+            at = n
+        elif added:
+            break
+    return path[:at]
+
+
+def _main_path(parts: list[Part]) -> tuple[str, ...] | None:
+    sizes: dict[tuple[str, ...], list[int]] = {}  # text outside and inside of links
+    for path, text, linked in parts:
+        sizes.setdefault(path, [0, 0])[linked] += len(text.strip())
+    total = sum(map(sum, sizes.values()))
     if not total:
         return None
     within = {p[:n]: 0 for p in sizes for n in range(len(p) + 1)}
     for p, size in sizes.items():
         for n in range(len(p) + 1):
-            within[p[:n]] += size
-    return ">".join(max((p for p, size in within.items() if size >= MOST * total), key=len))
+            within[p[:n]] += sum(size)
+    return _whole(max((p for p, size in within.items() if size >= MOST * total), key=len), sizes)
+
+
+def main_path(html: str) -> str | None:
+    """The path of the container with the page's whole main text; None without text."""
+    path = _main_path(_parts(html))
+    return None if path is None else ">".join(path)
 
 
 def text_under(html: str, path: str | None) -> str:
@@ -99,11 +141,10 @@ def text_under(html: str, path: str | None) -> str:
     """
     parts = _parts(html)
 
-    def under(path: str) -> str:
-        steps = tuple(path.split(">")) if path else ()
-        return " ".join("".join(t if p[: len(steps)] == steps else " " for p, t in parts).split())
+    def under(steps: tuple[str, ...]) -> str:
+        return " ".join("".join(p.text if p.path[: len(steps)] == steps else " " for p in parts).split())
 
-    return (under(path) if path is not None else "") or under(main_path(html) or "")
+    return (under(tuple(path.split(">")) if path else ()) if path is not None else "") or under(_main_path(parts) or ())
 
 
 def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
