@@ -24,12 +24,14 @@ NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "svg"}
 #: Elements that never belong to the main text.
 ASIDE = {"nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu", "head"}
-#: Words in a class, id or role with the same meaning.
-ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|header|menu|modal|nav\w*"
-    r"|newsletter|notices?|popup|promo\w*|related|repl(?:y|ies)|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.I,
+_ASIDE_WORD = (
+    r"(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|header|menu|modal|nav[a-z]*"
+    r"|newsletter|notices?|popup|promo[a-z]*|related|repl(?:y|ies)|share|sharing|sidebar|social|sponsor[a-z]*|subscribe|toolbar|widget)"
 )
+#: Classes, ids and roles with the same meaning. ``cookie-banner`` is one, ``with-sidebar`` speaks of something else.
+ASIDE_NAMES = re.compile(rf"{_ASIDE_WORD}(?:[_-]+(?:{_ASIDE_WORD}|\d+))*", re.I)
+#: Elements that are no asides, whatever their names say.
+NEVER_ASIDE = {"html", "body", "main", "article"}
 CONTAINERS = {"main", "article", "section", "div", "table", "tbody", "tr", "td", "ul", "ol", "dl", "blockquote", "figure", "center"} | ASIDE
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
@@ -46,15 +48,26 @@ class Part(NamedTuple):
 
 
 def _parts(html: str) -> list[Part]:
-    """Text outside of asides, in page order."""
-    found: list[Part] = []
-    open_tags: list[tuple[str, str, bool]] = []  # tag, step of the path, whether it is an aside
+    """Text outside of asides, in page order.
+
+    An aside by name, or a form, that holds most of the page's running text is none,
+    unless it stands apart from the page's article or main element.
+    """
+    found: list[tuple[Part, tuple[int, ...]]] = []
+    open_tags: list[tuple[str, str, bool, int | None]] = []  # tag, step of the path, whether it is surely an aside, its place in held
     path: tuple[str, ...] = ()
-    hidden, at, linked = 0, 0, False
+    around: tuple[int, ...] = ()  # places in held of the doubtful asides that are open
+    held: list[int] = []  # running text in each doubtful aside
+    total, hidden, at, linked = 0, 0, 0, False
 
     def add(text: str) -> None:
+        nonlocal total
         if text and not hidden:
-            found.append(Part(path, text, linked))
+            found.append((Part(path, text, linked), around))
+            size = 0 if linked else len(text.strip())
+            total += size
+            for n in around:
+                held[n] += size
 
     while tag := TAG.search(html, at):
         add(unescape(html[at : tag.start()]))
@@ -78,15 +91,20 @@ def _parts(html: str) -> list[Part]:
             continue
         elif name not in VOID and not tag[3].endswith("/"):
             names = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in NAMES.finditer(tag[3])} if tag[3] else {}
-            aside = name in ASIDE or any(map(ASIDE_NAMES.search, names.values()))
-            if name not in CONTAINERS and not aside:
+            sure = name in ASIDE and name != "form"
+            doubtful = name == "form" or (not sure and name not in NEVER_ASIDE and any(map(ASIDE_NAMES.fullmatch, " ".join(names.values()).split())))
+            if name not in CONTAINERS and not doubtful:
                 continue
+            if doubtful:
+                held.append(0)
             classes = ".".join(sorted(names.get("class", "").split()))
-            open_tags.append((name, re.sub(r"\d+", "0", f"{name}.{classes}" if classes else name), aside))
-            hidden += aside
+            open_tags.append((name, re.sub(r"\d+", "0", f"{name}.{classes}" if classes else name), sure, len(held) - 1 if doubtful else None))
+            hidden += sure
         path = tuple(x[1] for x in open_tags)
+        around = tuple(x[3] for x in open_tags if x[3] is not None)
     add(unescape(html[at:]))
-    return found
+    marked = {part.path for part, _ in found if part.text.strip() and any(step.split(".")[0] in ("article", "main") for step in part.path)}
+    return [part for part, inside in found if not inside or (all(2 * held[n] > total for n in inside) and (not marked or part.path in marked))]
 
 
 def _whole(path: tuple[str, ...], sizes: dict[tuple[str, ...], list[int]]) -> tuple[str, ...]:
