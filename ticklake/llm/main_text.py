@@ -2,7 +2,8 @@
 
 Every page names the container of its whole main text, as a path of tags and classes
 with numbers left out. The pages of a host vote on these paths, and
-all of them are read again by the winning one; a page without it goes by its own.
+all of them are read again by the winning one; a page with little text there, or
+without a host, goes by its own.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: The search for the main text starts at the innermost container with this share of the page's text.
 MOST = 0.6
+#: Share of a page's distinct words that the host's path must hold to be used for it.
+FAIR = 0.5
 
 
 class Part(NamedTuple):
@@ -153,23 +156,29 @@ def main_path(html: str) -> str | None:
 
 
 def text_under(html: str, path: str | None) -> str:
-    """Text under ``path``, or under the page's own main path if nothing stands there.
+    """Text under ``path``, or under the page's own main path if too little stands there.
 
-    White space is one space everywhere, also between blocks.
+    Enough is ``FAIR`` of the page's distinct words, so that a notice that says the same
+    over and over does not count for much. White space is one space everywhere, also
+    between blocks.
     """
     parts = _parts(html)
 
     def under(steps: tuple[str, ...]) -> str:
         return " ".join("".join(p.text if p.path[: len(steps)] == steps else " " for p in parts).split())
 
-    return (under(tuple(path.split(">")) if path else ()) if path is not None else "") or under(_main_path(parts) or ())
+    if path is not None:
+        text = under(tuple(path.split(">")) if path else ())
+        if text and len(set(text.split())) >= FAIR * len(set(under(()).split())):
+            return text
+    return under(_main_path(parts) or ())
 
 
 def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """Every page's key, url, main ``text`` and its length ``n_chars`` in code points.
 
-    Pages without text, empty or null ones give an empty text. Pages with a null or
-    odd url share one host. Other columns are ignored.
+    Pages without text, empty or null ones give an empty text. Pages whose url
+    names no host go by their own path. Other columns are ignored.
     """
     host = F.coalesce(F.lower(F.regexp_extract(url, r"^(?:[A-Za-z][\w+.-]*:)?//(?:[^/@?#]*@)?([^/:?#]*)", 1)), F.lit(""))
     rows = pages.select(F.col(key).alias("id"), F.col(url).alias("url"), host.alias("host"), text_of(html).alias("html"))
@@ -183,7 +192,7 @@ def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url",
             texts = [text_under(h, p) for h, p in zip(b.column("html").to_pylist(), b.column("path").to_pylist())]
             yield pa.RecordBatch.from_arrays([b.column("id"), b.column("url"), pa.array(texts, pa.string())], ["id", "url", "text"])
 
-    ballots = rows.select("host", "html").mapInArrow(vote, "host string, path string").filter("path is not null")
+    ballots = rows.select("host", "html").filter("host <> ''").mapInArrow(vote, "host string, path string").filter("path is not null")
     counts = ballots.groupBy("host", "path").agg(F.count(F.lit(1)).alias("votes"))
     winners = stored(counts.groupBy("host").agg(F.max_by("path", F.struct("votes", "path")).alias("path")), "host-paths")
     texts = rows.join(winners, "host", "left").select("id", "url", "html", "path")
