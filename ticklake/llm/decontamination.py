@@ -47,8 +47,8 @@ def contaminated(
 ) -> DataFrame:
     """Places where a document holds a benchmark passage with at least ``similarity`` of its words.
 
-    Returns the key, the item's id, ``at`` (the word where the passage starts),
-    ``equal_words``, ``passage_words`` and ``row``. Null texts have no words. A
+    Returns the key, the item's id, ``at`` (the word where the passage starts,
+    below 0 if its first words are cut off), ``equal_words``, ``passage_words`` and ``row``. Null texts have no words. A
     passage shorter than the masks is only found at the end of a document. Repeated
     documents are reported each, repeated items once. Other columns are ignored.
     """
@@ -61,7 +61,6 @@ def contaminated(
         seed_places(rows.select("row", "words"), masks)
         .join(known, "seed")
         .select("row", "item", (F.col("at") - F.col("from")).alias("start"))
-        .filter("start >= 0")
         .distinct()
     )
     hits = stored(hits, "seed-hits")  # its size decides how it is joined
