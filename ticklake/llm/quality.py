@@ -24,6 +24,8 @@ CLEAN, POOR, SILENT = 0, 1, 2
 SIZE = 1 << 12
 #: About as many documents train the scorer; all documents count for the heuristics.
 SAMPLE = 4000
+#: Documents are drawn by a hash below this.
+HASHES = 1 << 48
 SYMBOLS_AFTER_WORD = re.compile(r"\w[^\w\s]{2,}(?=\s|$)")
 LONE_SYMBOLS = re.compile(r"(?<!\S)[^\w\s]+(?!\S)")
 
@@ -107,6 +109,17 @@ def posteriors(counts: dict[str, int], rounds: int = 200) -> dict[str, float]:
     return dict(zip(patterns, poor.tolist()))
 
 
+def sample_rates(counts: dict[str, int], poor: dict[str, float], size: int = SAMPLE) -> dict[str, float]:
+    """Share of each vote pattern's documents that train the scorer.
+
+    It is the same for all patterns, but higher for poor ones that would hardly be seen:
+    half of ``size`` is split evenly among these, on top of the even sample.
+    """
+    even = size / max(1, sum(counts.values()))
+    each = size / 2 / max(1, sum(p > 0.5 for p in poor.values()))
+    return {v: min(1.0, max(even, each / n if poor[v] > 0.5 else 0.0)) for v, n in counts.items()}
+
+
 def _train(x: np.ndarray, poor: np.ndarray, rounds: int = 400, rate: float = 20.0, decay: float = 1e-5) -> tuple[np.ndarray, float]:
     """Logistic regression towards soft labels, both classes weighing the same."""
     weight, bias = np.zeros(x.shape[1], np.float32), 0.0
@@ -122,9 +135,9 @@ def quality_scores(docs: DataFrame, reject_from: float = 0.9, key: str = "doc_id
     """Every document with ``poor`` (probability of poor quality), ``votes``, ``rejected`` and ``row``.
 
     All documents' votes shape the label model; about ``SAMPLE`` of them, picked by the
-    hash of their row, train the scorer. Texts of under six words, empty and
-    null ones too, are scored but too short to be rejected. If no heuristic ever votes poor,
-    nothing is rejected. Other columns are ignored.
+    hash of their row, train the scorer, with rare poor vote patterns always among them. Texts of under six words, empty and
+    null ones too, are scored but too short to be rejected. If no vote pattern
+    of the whole table is likely poor, nothing is rejected. Other columns are ignored.
     """
     rows = with_row(addressable(docs), F.col(key).alias("id"), text_of(text).alias("text"))
 
@@ -135,18 +148,19 @@ def quality_scores(docs: DataFrame, reject_from: float = 0.9, key: str = "doc_id
     schema = rows.select("row", F.lit("").alias("votes")).schema
     voted = stored(rows.select("row", "text").mapInArrow(vote, schema), "votes")
     counts = {r["votes"]: r["count"] for r in voted.groupBy("votes").count().collect()}  # at most 3 ** 6 patterns
-    total, poor = sum(counts.values()), posteriors(counts) if counts else {}
+    poor = posteriors(counts) if counts else {}
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             found = [(features(t, p).tobytes(), poor[votes(p)]) for t in b.column("text").to_pylist() for p in [_properties(t)]]
             yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in found], pa.binary()), pa.array([p for _, p in found], pa.float64())], ["x", "poor"])
 
-    picked = F.pmod(F.xxhash64("row"), F.lit(1_000_000)) < F.lit(int(1_000_000 * min(1.0, SAMPLE / max(1, total))))
-    sample = rows.filter(picked).select("text").mapInArrow(describe, "x binary, poor double").collect()
+    below = [F.lit(x) for v, rate in sample_rates(counts, poor, SAMPLE).items() for x in (v, int(rate * HASHES))]
+    drawn = voted.filter(F.pmod(F.xxhash64("row"), F.lit(HASHES)) < F.create_map(*below)[F.col("votes")].cast("long")) if below else voted
+    sample = rows.join(F.broadcast(drawn.select("row")), "row", "left_semi").select("text").mapInArrow(describe, "x binary, poor double").collect()
     if sample:
         weight, bias = _train(np.stack([np.frombuffer(r["x"], np.float32) for r in sample]), np.array([r["poor"] for r in sample]))
-    if not any(r["poor"] > 0.5 for r in sample):
+    if not any(p > 0.5 for p in poor.values()):
         weight, bias = np.zeros(SIZE, np.float32), -50.0
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
