@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from .common import addressable, drop_rows, stored, text_of, with_row
 
-CLEAN, POOR, SILENT = 0, 1, 2
+#: An absent vote says nothing about a text; silence is an answer like the others.
+CLEAN, POOR, SILENT, ABSENT = 0, 1, 2, 3
 #: Hashed features of a text.
 SIZE = 1 << 12
 #: About as many documents train the scorer; all documents count for the heuristics.
@@ -27,13 +28,17 @@ SAMPLE = 4000
 #: Documents are drawn by a hash below this.
 HASHES = 1 << 48
 SYMBOLS_AFTER_WORD = re.compile(r"\w[^\w\s]{2,}(?=\s|$)")
+#: Longer than words of any language; encoded data and minified code look like this.
+UNBROKEN = re.compile(r"[!-~]{50,}")
+#: Texts of fewer words and characters are too short to judge.
+FEW_WORDS, SHORT = 6, 60
 LONE_SYMBOLS = re.compile(r"(?<!\S)[^\w\s]+(?!\S)")
 
 
 def _properties(text: str) -> tuple[float, ...]:
-    """Words; shares of words with symbols at the end, lone symbols, capitals among
+    """Words; characters; shares of words with symbols at the end, lone symbols, capitals among
     letters, other bytes than letters and white space, distinct words, and words that
-    repeat the one before."""
+    repeat the one before; share of the text in long runs of ASCII without white space."""
     words = text.split()
     n = max(1, len(words))
     b = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
@@ -41,12 +46,14 @@ def _properties(text: str) -> tuple[float, ...]:
     capitals, small, space = np.bincount(sorts, minlength=4)[1:]
     return (
         len(words),
+        len(text),
         len(SYMBOLS_AFTER_WORD.findall(text)) / n,
         len(LONE_SYMBOLS.findall(text)) / n,
         capitals / max(1, capitals + small),
         1 - (capitals + small + space) / max(1, len(b)),
         len(set(words)) / n,
         sum(map(str.__eq__, words, words[1:])) / n,
+        sum(map(len, UNBROKEN.findall(text))) / max(1, len(text)),
     )
 
 
@@ -55,12 +62,15 @@ KIND = np.array([1 if 65 <= b <= 90 else 2 if 97 <= b <= 122 or b > 127 else 3 i
 
 
 def votes(properties: tuple[float, ...]) -> str:
-    """One digit per heuristic. Short texts have too few words for shares to mean much."""
-    words, ended, lone, capitals, other, distinct, repeated = properties
-    few = words < 6
+    """One digit per heuristic. With few words, only those that need none vote, and on short texts not even these."""
+    words, size, ended, lone, capitals, other, distinct, repeated, unbroken = properties
+    few = words < FEW_WORDS
+    short = few and size < SHORT
 
-    def vote(share: float, clean: float, poor: float) -> int:
-        return SILENT if few or clean < share < poor else CLEAN if share <= clean else POOR
+    def vote(share: float, clean: float, poor: float, of_words: bool = True) -> int:
+        if few and of_words and not short:
+            return ABSENT
+        return SILENT if short or clean < share < poor else CLEAN if share <= clean else POOR
 
     return "".join(
         map(
@@ -68,10 +78,11 @@ def votes(properties: tuple[float, ...]) -> str:
             (
                 vote(ended, 0.1, 0.3),
                 vote(lone, 0.05, 0.1),
-                vote(capitals, 0.25, 0.6),
-                vote(other, 0.1, 0.25),
+                vote(capitals, 0.25, 0.6, False),
+                vote(other, 0.1, 0.25, False),
                 vote(1 - distinct, 0.45 if words < 2000 else 0.7, 0.6 if words < 2000 else 0.85),
                 vote(repeated, 0.05, 0.15),
+                vote(unbroken, 0.1, 0.5, False),
             ),
         )
     )
@@ -83,7 +94,7 @@ def features(text: str, properties: tuple[float, ...]) -> np.ndarray:
     grams = (b[:-2] * np.uint32(0x9E3779B1) + b[1:-1] * np.uint32(0x85EBCA77) + b[2:] * np.uint32(0xC2B2AE3D)) >> np.uint32(20)
     x = np.sqrt(np.bincount(grams, minlength=SIZE)).astype(np.float32)
     x /= max(1.0, float(np.linalg.norm(x)))
-    for n, share in enumerate(properties[1:]):
+    for n, share in enumerate(properties[2:]):
         x[(n * 11 + int(10 * min(1.0, share))) * 61 % SIZE] += 0.5
     return x / np.linalg.norm(x)
 
@@ -97,7 +108,7 @@ def posteriors(counts: dict[str, int], rounds: int = 200) -> dict[str, float]:
     patterns = sorted(counts)
     n = np.array([counts[p] for p in patterns], dtype=float)
     cast = np.array([[int(v) for v in p] for p in patterns])
-    given = np.eye(3)[cast]  # pattern, heuristic, vote
+    given = np.eye(4)[cast, :3]  # pattern, heuristic, vote
     poor = (1.0 + 4 * (cast == POOR).sum(axis=1)) / (2.0 + 4 * (cast == POOR).sum(axis=1) + (cast == CLEAN).sum(axis=1))
     for _ in range(rounds):
         both = np.stack([1 - poor, poor]) * n
@@ -135,9 +146,10 @@ def quality_scores(docs: DataFrame, reject_from: float = 0.9, key: str = "doc_id
     """Every document with ``poor`` (probability of poor quality), ``votes``, ``rejected`` and ``row``.
 
     All documents' votes shape the label model; about ``SAMPLE`` of them, picked by the
-    hash of their row, train the scorer, with rare poor vote patterns always among them. Texts of under six words, empty and
-    null ones too, are scored but too short to be rejected. If no vote pattern
-    of the whole table is likely poor, nothing is rejected. Other columns are ignored.
+    hash of their row, train the scorer, with rare poor vote patterns always among them.
+    Texts of under six words and 60 characters, empty and null ones too, are scored but
+    too short to be rejected. If no vote pattern of the whole table is likely poor,
+    nothing is rejected. Other columns are ignored.
     """
     rows = with_row(addressable(docs), F.col(key).alias("id"), text_of(text).alias("text"))
 
@@ -147,7 +159,7 @@ def quality_scores(docs: DataFrame, reject_from: float = 0.9, key: str = "doc_id
 
     schema = rows.select("row", F.lit("").alias("votes")).schema
     voted = stored(rows.select("row", "text").mapInArrow(vote, schema), "votes")
-    counts = {r["votes"]: r["count"] for r in voted.groupBy("votes").count().collect()}  # at most 3 ** 6 patterns
+    counts = {r["votes"]: r["count"] for r in voted.groupBy("votes").count().collect()}  # at most 3 ** 7 patterns, and a few of long texts without words
     poor = posteriors(counts) if counts else {}
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,7 +182,7 @@ def quality_scores(docs: DataFrame, reject_from: float = 0.9, key: str = "doc_id
             yield pa.RecordBatch.from_arrays([b.column("id"), b.column("row"), pa.array(chance, pa.float64()), pa.array([v for _, v in found], pa.string())], ["id", "row", "poor", "votes"])
 
     schema = rows.select("id", "row", F.lit(0.0).alias("poor"), F.lit("").alias("votes")).schema
-    return rows.mapInArrow(score, schema).select(F.col("id").alias(key), "poor", "votes", ((F.col("poor") >= reject_from) & F.col("votes").rlike(f"[^{SILENT}]")).alias("rejected"), "row")
+    return rows.mapInArrow(score, schema).select(F.col("id").alias(key), "poor", "votes", ((F.col("poor") >= reject_from) & F.col("votes").rlike(f"[^{SILENT}{ABSENT}]")).alias("rejected"), "row")
 
 
 def drop_poor(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
