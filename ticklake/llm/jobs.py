@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
-from . import class_model, decontamination, exact_dedup, main_text, packing, quality, repeated_text, secrets, sharding, simhash
+from . import class_model, decontamination, exact_dedup, languages, main_text, packing, pivot_clusters, quality, repeated_text, secrets, sharding, simhash
 
 SHARDS = 16
 SEQUENCE = 2048
@@ -70,3 +71,15 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each web page."""
     return main_text.extract_main_text(read(spark, folder, "pages"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's cluster among eight, with how tight the clusters are."""
+    return pivot_clusters.centroid_clusters(read(spark, folder, "embeddings"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language by its letters; a quarter of the labels is held out for testing."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 4 == 2
+    found = languages.identify_languages(read(spark, folder, "documents"), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted", "nats")
