@@ -10,7 +10,7 @@ from ticklake.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[4]", conf={"spark.sql.shuffle.partitions": "8"})
+    s = build_session("local[4]", conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "3g"})
     s.sparkContext.setLogLevel("ERROR")
     s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield s

@@ -1,9 +1,14 @@
 """Page cutoff, record scan and unpaged documents on hand-built pages."""
 
+import datetime as dt
 import json
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from conftest import page, pages_df
 
+from ticklake import schemas as S
 from ticklake.sources import pages as P
 
 
@@ -84,3 +89,19 @@ def test_distinct_pages_keeps_one_copy_per_key(spark):
     assert sorted((r.poll_id or 0, r.page_no) for r in got.collect()) == [(0, 1), (1, 1), (2, 1)]
     recs = P.scan_pages(pages_df(spark, rows))
     assert sorted((r.poll_id, r.pos) for r in recs.collect()) == [(1, 0), (1, 1), (2, 0)]
+
+
+def test_a_body_larger_than_a_variant_keeps_all_records(spark, scratch):
+    # made-up series, about 140 MB in one body
+    body = json.dumps({"series": [{"ticker": str(i), "title": "x" * 100_000} for i in range(1400)]})
+    columns = {"poll_id": [1], "endpoint": ["series"], "page_no": pa.array([1], pa.int32()), "fetched_at": [dt.datetime(2024, 5, 1)], "body": [body]}
+    pq.write_table(pa.table(columns), f"{scratch}/pages.parquet")
+    pages = spark.read.schema(S.LANDED_PAGES).parquet(f"{scratch}/pages.parquet")
+    assert P.document_records(pages).agg(F.count("*"), F.max("pos")).first()[:] == (1400, 1399)
+
+
+def test_text_after_a_body_spoils_it(spark):
+    bodies = ['{"markets": [{"ticker": "A"}]} {"x": 1}', '{"markets": [{"ticker": "A"}]} x}', '{"markets": [{"ticker": "A"}]}  ', '{"markets": {"ticker": "A"}}']
+    pages = pages_df(spark, [page(i, "markets", 1, b) for i, b in enumerate(bodies)])
+    assert [r.poll_id for r in P.scan_pages(pages).collect()] == [2]
+    assert sorted((r.poll_id, r.items) for r in P.page_cutoff(pages).collect()) == [(0, 0), (1, 0), (2, 1), (3, 0)]

@@ -14,7 +14,7 @@ def values(spark, texts, f):
 
 
 def test_only_numbers_become_doubles(spark):
-    assert values(spark, ["1.5", "-2e3", ".5", "1d", "0.5f", "NaN", "Infinity", "", None], casts.as_double) == [1.5, -2000.0, 0.5] + [None] * 6
+    assert values(spark, ["1.5", "-2e3", ".5", "1d", "0.5f", "NaN", "Infinity", "1e400", "-1e400", "", None], casts.as_double) == [1.5, -2000.0, 0.5] + [None] * 8
 
 
 def test_only_iso_times_become_instants(spark):
@@ -24,10 +24,19 @@ def test_only_iso_times_become_instants(spark):
     assert times == [1714557600] * 3 + [None] * 6
 
 
+def test_times_without_an_offset_are_utc(spark):
+    texts = ["2024-05-01T12:00:00", "2024-05-01 12:00", "2024-05-01", "2024-05-01T12:00:00.5-04:00", "2024-05-01T12:00-04:00"]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert values(spark, texts, lambda t: F.unix_seconds(casts.as_time(t))) == [1714564800, 1714564800, 1714521600, 1714579200, 1714579200]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def test_a_repeated_key_is_kept_and_trailing_text_is_not(spark, data_dir):
     tables.landed_pages(spark, f"{data_dir}/sf0.001")  # readers set the session up
-    texts = ['{"a": 1, "a": 2}', '{"a": 1} junk', '{"a": 1', ' [1] \n', "7"]
-    assert values(spark, texts, lambda t: F.to_json(variant.parse(t))) == ['{"a":2}', None, None, "[1]", "7"]
+    texts = ['{"a": 1, "a": 2}', '{"a": 1} junk', '{"a": 1', ' [1] \n', "7", '{"a": 1} {"b": 1}', '{"a": 1} x}', '{"a": 1}, "b": {}', "", None]
+    assert values(spark, texts, lambda t: F.to_json(variant.parse(t))) == ['{"a":2}', None, None, "[1]", "7"] + [None] * 5
 
 
 def test_means_and_days_hold_in_any_session_zone(spark):

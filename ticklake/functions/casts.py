@@ -18,16 +18,26 @@ from . import variant as V
 NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 #: A calendar date, alone or with a time of day and ``Z`` or an offset.
 ISO_TIME = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}([.,]\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$"
+#: A time of day at the end, with no offset after it.
+NO_OFFSET = r"[T ][\d:.,]+$"
 
 
 def as_double(text: Column) -> Column:
-    """A number's text as a double; NULL for any other text, such as ``1d`` or ``NaN``."""
-    return F.when(text.rlike(NUMBER), text.try_cast(T.DoubleType()))
+    """A number's text as a double; NULL for any other text, such as ``1d`` or ``NaN``, and
+    for numbers beyond a double's range, which would be infinite."""
+    number = text.try_cast(T.DoubleType())
+    return F.when(text.rlike(NUMBER) & (F.abs(number) < float("inf")), number)
 
 
 def as_time(text: Column) -> Column:
-    """ISO-8601 text as an instant; NULL for any other text, such as a time of day alone."""
-    return F.when(text.rlike(ISO_TIME), text.try_cast(T.TimestampType()))
+    """ISO-8601 text as an instant; NULL for any other text, such as a time of day alone.
+
+    Without an offset the time is UTC, whatever the session's zone.
+    """
+    day, minute, rest = F.left(text, F.lit(10)), F.left(text, F.lit(16)), F.substr(text, F.lit(17))
+    whole = F.when(rest.startswith(":"), text).when(F.length(text) == 10, F.concat(day, F.lit("T00:00:00"))).otherwise(F.concat(minute, F.lit(":00"), rest))
+    utc = F.when(whole.rlike(NO_OFFSET), F.concat(whole, F.lit("Z"))).otherwise(whole)
+    return F.when(text.rlike(ISO_TIME), utc.try_cast(T.TimestampType()))
 
 
 def number_text(v: Column, name: str) -> Column:

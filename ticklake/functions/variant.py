@@ -19,14 +19,28 @@ def path(name: str) -> str:
     return "$." + name if name.isidentifier() else "$['" + name.replace("'", "\\'") + "']"
 
 
-def parse(text: Column) -> Column:
-    """JSON text to VARIANT; NULL for text that is not valid JSON.
+#: Follows the text to be parsed, inside one object with it, and so shows that it was one whole value.
+END = "end of text"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def parse_as(text: Column, dtype: str) -> Column:
+    """JSON text as ``struct<value: dtype>``; NULL for text that is not one valid JSON value.
 
-    The parser stops after the first value, so text that goes on after an object or
-    array, such as ``{} junk``, is turned away by its last character. Objects may repeat
-    a key (the last value counts) in sessions set up by ``sources.tables``.
+    Text that goes on after the value, such as ``{} junk`` or ``{} {}``, is not valid. Parts of
+    the value that do not fit ``dtype`` are NULL. VARIANTs inside ``dtype`` are parsed one by
+    one, so the size limit of a VARIANT holds for each and not for the whole text. Objects may
+    repeat a key (the last value counts) in sessions set up by ``sources.tables``.
     """
-    return F.when(text.rlike(r"(?s)^\s*[{\[].*[^}\]\s]\s*$"), F.lit(None)).otherwise(F.try_parse_json(text))
+    whole = F.concat(F.lit('{"value":['), text, F.lit(f'],"end":"{END}"}}'))
+    parsed = F.from_json(whole, f"value array<{dtype}>, end string", STRICT)
+    alone = F.filter(F.array(parsed), lambda p: (p["end"] == END) & (F.size(p["value"]) == 1))
+    return F.get(F.transform(alone, lambda p: F.struct(F.get(p["value"], F.lit(0)).alias("value"))), F.lit(0))
+
+
+def parse(text: Column) -> Column:
+    """JSON text to VARIANT; NULL for text that is not one valid JSON value."""
+    return parse_as(text, "variant")["value"]
 
 
 def with_parsed(df, text: str, name: str = "rec"):

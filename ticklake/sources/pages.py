@@ -4,7 +4,8 @@ A landed page is one response of a feed poll: ``(endpoint, poll_id, page_no,
 fetched_at, body)``. Markets and trades are paged; series, tags and sports come
 as one document per poll.
 
-Bodies are parsed once into VARIANT. The page cutoff needs a view of a whole
+A body is split into its records while it is read, and each record becomes a VARIANT of
+its own, so a body may be larger than a VARIANT can be. The page cutoff needs a view of a whole
 poll, so it runs on a small projection of page metadata and is joined back to
 the pages by poll; AQE broadcasts that per-poll extent when it is small and
 falls back to a shuffle join when it is not.
@@ -29,30 +30,46 @@ PAGE_KEY = ["endpoint", "poll_id", "page_no"]
 RECORD_KEY = ["endpoint", "poll_id", "page_no", "pos"]
 
 
-def _collection(v: Column, endpoint: Column, feeds) -> Column:
-    expr = None
-    for feed in feeds:
-        arr = V.array(v, S.COLLECTION[feed])
-        expr = F.when(endpoint == feed, arr) if expr is None else expr.when(endpoint == feed, arr)
+def _kind(feed: str) -> str:
+    return "variant" if feed in ("tags", "sports") else "array<variant>"
+
+
+def _opened(feeds, more: str = "") -> Column:
+    """The collections of ``feeds`` in a page's body; NULL for a body that is not valid JSON."""
+    fields = ", ".join(f"{S.COLLECTION[f]}: {_kind(f)}" for f in feeds)
+    return V.parse_as(F.col("body"), f"struct<{fields}{more}>")
+
+
+def opened(pages: DataFrame, *feeds: str, more: str = "") -> DataFrame:
+    """Pages of ``feeds`` with ``held`` in place of the body: a struct of the feeds' collections.
+
+    A collection is an array of records, or the tags or sports document; NULL if the page has
+    none. ``held`` itself is NULL if the body is not valid JSON, and holds ``value`` otherwise.
+    Each body is parsed once (see :func:`variant.with_parsed`).
+    """
+    rest = [c for c in pages.columns if c != "body"]
+    return pages.filter(F.col("endpoint").isin(*feeds)).select(*rest, F.explode(F.array(_opened(feeds, more))).alias("held"))
+
+
+def records_of(feed: str) -> Column:
+    """The collection of ``feed`` in an opened page."""
+    return F.col("held.value")[S.COLLECTION[feed]]
+
+
+def _by_endpoint(value, feeds) -> Column:
+    """``value(feed)`` for the feed that a page belongs to."""
+    expr = F.when(F.col("endpoint") == feeds[0], value(feeds[0]))
+    for feed in feeds[1:]:
+        expr = expr.when(F.col("endpoint") == feed, value(feed))
     return expr
 
 
 def page_meta(pages: DataFrame, limit: int = PAGE_LIMIT) -> DataFrame:
     """Item count and terminal flag of every markets or trades page."""
-    v = F.col("_v")
-    coll = _collection(v, F.col("endpoint"), S.PAGED_FEEDS)
-    cursor = V.text(v, "cursor")
-    paged = pages.filter(F.col("endpoint").isin(*S.PAGED_FEEDS)).select("endpoint", "poll_id", "page_no", "body")
-    return (
-        V.with_parsed(paged, "body", "_v")
-        .select(
-            "endpoint",
-            "poll_id",
-            "page_no",
-            F.coalesce(F.size(coll), F.lit(0)).alias("items"),
-            (coll.isNull() | cursor.isNull() | (cursor == "") | (F.size(coll) < limit)).alias("terminal"),
-        )
-    )
+    paged = opened(pages.select(*PAGE_KEY, "body"), *S.PAGED_FEEDS, more=", cursor: string")
+    items, cursor = F.size(_by_endpoint(records_of, S.PAGED_FEEDS)), F.col("held.value.cursor")
+    found = F.coalesce(F.greatest(items, F.lit(0)), F.lit(0))
+    return paged.select(*PAGE_KEY, found.alias("items"), (cursor.isNull() | (cursor == "") | (found < limit)).alias("terminal"))
 
 
 def page_cutoff(pages: DataFrame, limit: int = PAGE_LIMIT, cap: int = PAGE_CAP) -> DataFrame:
@@ -136,14 +153,7 @@ def page_records(pages: DataFrame, cutoff: bool = True, limit: int = PAGE_LIMIT,
             & (paged.page_no <= ext.last_page)
         )
         paged = paged.join(ext, cond, "left_semi")
-    v = V.parse(F.col("body"))
-    return paged.select(
-        "endpoint",
-        "poll_id",
-        "page_no",
-        "fetched_at",
-        F.posexplode(_collection(v, F.col("endpoint"), feeds)).alias("pos", "rec"),
-    )
+    return opened(paged, *feeds).select(*PAGE_KEY, "fetched_at", F.posexplode(_by_endpoint(records_of, feeds)).alias("pos", "rec"))
 
 
 def scan_pages(pages: DataFrame, limit: int = PAGE_LIMIT, cap: int = PAGE_CAP) -> DataFrame:
@@ -161,21 +171,9 @@ def document_records(pages: DataFrame, distinct: bool = False) -> DataFrame:
     docs = pages.filter(F.col("endpoint").isin("series", "tags", "sports") & (F.col("page_no") == 1))
     if distinct:
         docs = distinct_pages(docs)
-    v = V.parse(F.col("body"))
-    series = docs.filter(F.col("endpoint") == "series").select(
-        "endpoint", "poll_id", "fetched_at",
-        F.posexplode(V.array(v, S.COLLECTION["series"])).alias("pos", "rec"),
-    )
-    empty = F.parse_json(F.lit("{}"))
-    parsed = V.with_parsed(docs.filter(F.col("endpoint").isin("tags", "sports")), "body", "_v")
-    whole = parsed.filter(F.col("_v").isNotNull()).select(
-        "endpoint", "poll_id", "fetched_at",
-        F.lit(0).alias("pos"),
-        F.when(
-            F.col("endpoint") == "tags",
-            F.coalesce(V.node(F.col("_v"), S.COLLECTION["tags"]), empty),
-        ).otherwise(F.coalesce(V.node(F.col("_v"), S.COLLECTION["sports"]), empty)).alias("rec"),
-    )
+    series = opened(docs, "series").select("endpoint", "poll_id", "fetched_at", F.posexplode(records_of("series")).alias("pos", "rec"))
+    document = F.coalesce(_by_endpoint(records_of, ("tags", "sports")), F.parse_json(F.lit("{}")))
+    whole = opened(docs, "tags", "sports").filter(F.col("held").isNotNull()).select("endpoint", "poll_id", "fetched_at", F.lit(0).alias("pos"), document.alias("rec"))
     return series.unionByName(whole).select("endpoint", "poll_id", "pos", "fetched_at", "rec")
 
 

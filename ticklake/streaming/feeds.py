@@ -79,10 +79,7 @@ def direct_history(pages: DataFrame, ingested_at: Column | None = None) -> dict[
     """
     ts = ingested_at if ingested_at is not None else F.current_timestamp()
     out = {}
-    series_recs = pages.filter(F.col("endpoint") == "series").select(
-        "poll_id", "page_no", "fetched_at",
-        F.posexplode(V.array(V.parse(F.col("body")), S.COLLECTION["series"])).alias("pos", "rec"),
-    )
+    series_recs = P.opened(pages, "series").select("poll_id", "page_no", "fetched_at", F.posexplode(P.records_of("series")).alias("pos", "rec"))
     out["series"] = H.map_records(series_recs.filter(~H.history_rejects("series")), "series", ts,
                                   arrival=("poll_id", "pos"))
     for feed in ("markets", "trades"):
@@ -94,13 +91,9 @@ def direct_history(pages: DataFrame, ingested_at: Column | None = None) -> dict[
                 "poll_id", "page_no", "pos", F.to_json("rec").alias("record"),
                 F.lit("bad created_time").alias("reason"),
             )
-    docs = V.with_parsed(pages.filter(F.col("endpoint").isin("tags", "sports")), "body", "_v").select(
-        "endpoint", "poll_id", "fetched_at", "_v"
-    ).filter(F.col("_v").isNotNull())
-    tag_docs = docs.filter(F.col("endpoint") == "tags").select(
-        "poll_id", "fetched_at", V.node(F.col("_v"), S.COLLECTION["tags"]).alias("rec"))
-    sport_docs = docs.filter(F.col("endpoint") == "sports").select(
-        "poll_id", "fetched_at", V.node(F.col("_v"), S.COLLECTION["sports"]).alias("rec"))
+    tag_docs, sport_docs = (
+        P.opened(pages, feed).select("poll_id", "fetched_at", P.records_of(feed).alias("rec")) for feed in ("tags", "sports")
+    )
     out["tags"] = H.map_tags(N.flatten_tags(tag_docs), ts)
     out["sports"] = H.map_sports(N.flatten_sports(sport_docs), ts)
     return out
@@ -128,29 +121,24 @@ def run_direct(spark: SparkSession, pages_path: str, sink_root: str, checkpoint:
 
 def messages_of(pages: DataFrame, prefix: str = S.TOPIC_PREFIX) -> DataFrame:
     """``(topic, key, value)`` for every landed record, copies included, no cutoff."""
-    v = V.parse(F.col("body"))
     keyed = []
     for feed, key in (("series", "ticker"), ("markets", "ticker"), ("trades", "trade_id")):
-        recs = pages.filter(F.col("endpoint") == feed).select(
-            F.explode(V.array(v, S.COLLECTION[feed])).alias("rec")
-        )
+        recs = P.opened(pages, feed).select(F.explode(P.records_of(feed)).alias("rec"))
         keyed.append(recs.select(
             F.lit(S.topic_of(feed, prefix)).alias("topic"),
             F.coalesce(V.text(F.col("rec"), key), F.lit("")).alias("key"),
             F.to_json("rec").alias("value"),
         ))
-    docs = V.with_parsed(pages.filter(F.col("endpoint").isin("tags", "sports")), "body", "_v").select(
-        "endpoint", "_v").filter(F.col("_v").isNotNull())
     opts = {"ignoreNullFields": "false"}
-    tags = N.flatten_tags(
-        docs.filter(F.col("endpoint") == "tags").select(V.node(F.col("_v"), S.COLLECTION["tags"]).alias("rec"))
-    ).select(F.lit(S.topic_of("tags", prefix)).alias("topic"), F.lit(None).cast("string").alias("key"),
-             F.to_json(F.struct("category", "tag"), opts).alias("value"))
-    sports = N.flatten_sports(
-        docs.filter(F.col("endpoint") == "sports").select(V.node(F.col("_v"), S.COLLECTION["sports"]).alias("rec"))
-    ).select(F.lit(S.topic_of("sports", prefix)).alias("topic"), F.lit(None).cast("string").alias("key"),
-             F.to_json(F.struct("sport", "scope", "competition"), opts).alias("value"))
-    return H.union_all(keyed + [tags, sports])
+    flat = {"tags": (N.flatten_tags, ("category", "tag")), "sports": (N.flatten_sports, ("sport", "scope", "competition"))}
+    for feed, (flatten, columns) in flat.items():
+        docs = P.opened(pages, feed).select(P.records_of(feed).alias("rec"))
+        keyed.append(flatten(docs).select(
+            F.lit(S.topic_of(feed, prefix)).alias("topic"),
+            F.lit(None).cast("string").alias("key"),
+            F.to_json(F.struct(*columns), opts).alias("value"),
+        ))
+    return H.union_all(keyed)
 
 
 def run_publish(spark: SparkSession, pages_path: str, sink: str, checkpoint: str,
