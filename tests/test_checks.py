@@ -4,11 +4,13 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ticklake import schemas as S
 from ticklake.operators import governance as G
 from ticklake.operators import quality as QA
 from ticklake.operators import runlog
+from ticklake.plans.store import RunLog
 
 T0 = dt.datetime(2024, 5, 1, 12, 0, 0)
 AS_OF = "2024-05-01 12:00:00"
@@ -18,7 +20,7 @@ def ev(log_id, phase, minutes, status, fetched=0, up=0, err=None, dur=None, endp
     return (log_id, endpoint, phase, T0 + dt.timedelta(minutes=minutes), status, fetched, up, err, dur)
 
 
-def test_run_log_fold(spark):
+def test_run_log_fold(spark, scratch):
     rows = [
         ev(1, "start", -120, "running"), ev(1, "finish", -119, "success", 10, 5, dur=2000),
         ev(1, "finish", -119, "success", 10, 5, dur=2000),  # shipped twice
@@ -39,13 +41,31 @@ def test_run_log_fold(spark):
     assert health["any_success"] == ("PASS", 1)
     assert health["stale_running"] == ("WARN", 1)
     assert health["recent_errors"] == ("WARN", 2)
-    aborted = {r.log_id: r for r in runlog.abort_running(runlog.fold(spark.createDataFrame(rows, S.RUN_EVENTS)),
-                                                          AS_OF).collect()}
-    assert aborted[2].status == "error" and aborted[2].error_message == runlog.STOP_MESSAGE
-    assert aborted[1].status == "success"
-    kept = {r.log_id for r in runlog.expire(runlog.fold(spark.createDataFrame(rows, S.RUN_EVENTS)),
-                                            "2024-05-01 11:00:00", days=0).collect()}
-    assert kept == {3, 5}  # starts before the cutoff go; a NULL start stays
+    log = RunLog(spark, scratch, spark.createDataFrame(rows, S.RUN_EVENTS))
+    log.expire("2024-05-01 11:00:00", days=0)
+    assert {r.log_id for r in log.runs().collect()} == {3, 5}  # starts before the cutoff go; a NULL start stays
+    log = RunLog(spark, f"{scratch}/other", spark.createDataFrame(rows, S.RUN_EVENTS))
+    log.abort_running(AS_OF)
+    aborted = {r.log_id: r for r in log.runs().collect()}
+    assert (aborted[2].status, aborted[2].error_message, aborted[2].completed_at) == ("error", runlog.STOP_MESSAGE, T0)
+    assert aborted[1].status == "success" and len(aborted) == 5
+
+
+def test_checks_that_fail(spark):
+    series = S.current_schema("series")
+    # made-up rows that break each rule
+    rows = [("A", None), ("A", "again"), (None, "no ticker")]
+    broken = spark.createDataFrame([(t, n, *[None] * (len(series) - 2)) for t, n in rows], series)
+    good = broken.filter("title = 'again'")
+
+    def verdicts(found):
+        return {(r.table_name, getattr(r, "column_name", r["detail"] if "detail" in r else None)): r.status for r in found.collect() if r.status != "PASS"}
+
+    assert verdicts(QA.check_contract({"series": good.drop("title").withColumn("ticker", F.lit(1))}, {"series": series})) == {("series", "ticker"): "FAIL", ("series", "title"): "FAIL"}
+    assert verdicts(QA.check_non_empty({"series": good, "markets": good.limit(0)}, ("series", "markets"))) == {("markets", None): "FAIL"}
+    keys = (("series", "ticker"), ("other", "ticker"))
+    assert verdicts(QA.check_unique_keys({"series": broken, "other": good}, keys)) == {("series", "ticker"): "FAIL"}
+    assert verdicts(QA.check_not_null({"series": broken}, (("series", ("ticker", "title")),))) == {("series", "ticker"): "FAIL", ("series", "title"): "FAIL"}
 
 
 def trades(spark, pairs):

@@ -2,6 +2,7 @@
 
 from decimal import Decimal
 
+import pytest
 from conftest import page, pages_df
 
 from ticklake.plans import ingest as I
@@ -107,18 +108,6 @@ def test_tags_and_sports_flatten(spark):
     assert sorted(ids) == sorted(r.filter_id for r in I.current_sports(df).collect())
 
 
-def test_typed_once_merge_equals_direct_merge(spark, data_dir):
-    from ticklake.sources import tables
-
-    pages = tables.landed_pages(spark, f"{data_dir}/odd")
-    for entity, direct in (("series", I.current_series), ("markets", I.current_markets), ("trades", I.current_trades)):
-        typed = I.typed_checked(pages, entity)
-        assert sorted(I.merge_typed(typed, entity).collect()) == sorted(direct(pages).collect()), entity
-        # every scanned record once: page copies in the odd tables are not counted twice
-        per_record = typed.groupBy("arrival").count().filter("count > 1")
-        assert per_record.count() == 0, entity
-
-
 def test_snapshot_round_trip(spark, data_dir, scratch):
     import os
 
@@ -131,7 +120,7 @@ def test_snapshot_round_trip(spark, data_dir, scratch):
     report = {r.table_name: r for r in jobs.snapshot_tables(spark, folder, root=scratch, as_of=as_of).collect()}
     assert set(report) == set(S.CURRENT_TABLE_NAMES)
     stamp = os.listdir(scratch)
-    assert len(stamp) == 1 and stamp[0].startswith("20240516_235959-")  # the input follows
+    assert stamp == ["20240516_235959"]
     wh = Warehouse(spark, folder)
     for name in S.CURRENT_TABLE_NAMES:
         copy = spark.read.parquet(f"{scratch}/{stamp[0]}/{name}")
@@ -139,3 +128,5 @@ def test_snapshot_round_trip(spark, data_dir, scratch):
         assert report[name].row_count == copy.count() and report[name].bytes > 0, name
     again = {r.table_name: r.row_count for r in jobs.snapshot_tables(spark, folder, root=scratch, as_of=as_of).collect()}
     assert again == {n: r.row_count for n, r in report.items()}
+    with pytest.raises(FileExistsError):  # other data at the same second
+        jobs.snapshot_tables(spark, f"{data_dir}/sf0.001", root=scratch, as_of=as_of)

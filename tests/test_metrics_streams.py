@@ -54,6 +54,38 @@ def test_cross_grain_counts_a_market_once(spark):
     assert [(r.category, r.market_count, r.total_volume) for r in vol] == [("Weather", 1, Decimal("120.00"))]
 
 
+def test_metrics_request(spark):
+    ms, ts, ss = S.current_schema("markets"), S.current_schema("trades"), S.current_schema("series")
+    # made-up markets, trades and series for this test
+    markets = spark.createDataFrame([
+        _row(ms, ticker="M1", event_ticker="S1", status="active", open_interest_fp=Decimal("7.00")),
+        _row(ms, ticker="M2", event_ticker="S1", status="Active", open_interest_fp=Decimal("9.00")),
+        _row(ms, ticker="M3", event_ticker="gone", status="active"),
+        _row(ms, ticker="M4", event_ticker="S2", status="active"),
+    ], ms)
+    trades = spark.createDataFrame([
+        _row(ts, trade_id=str(i), ticker=t, taker_side=side, yes_price_dollars=Decimal(p)) for i, (t, side, p) in enumerate(
+            [("M1", "yes", "0.20"), ("M1", "no", "0.60"), ("M2", "yes", "0.90"), ("M3", "yes", "0.10"), ("orphan", "yes", "0.50")])], ts)
+    series = spark.createDataFrame([_row(ss, ticker="S1", category="Weather", frequency="daily"), _row(ss, ticker="S2", category="News")], ss)
+
+    def ask(*args):
+        return sorted((tuple(r) for r in MX.request(trades, markets, series, *args).collect()), key=str)
+
+    default = ("total OI", "market_count", "number of trades", "avg_yes_price"), ("sector", "frequency"), {"market_status": ["active"]}
+    assert ask(*default) == [("News", None, None, 1, 0, None), ("Weather", "daily", Decimal("7.00"), 1, 2, 0.4), (None, None, None, 1, 1, 0.1)]
+    assert MX.request(trades, markets, series, *default).columns == ["category", "frequency", "total_open_interest", "market_count", "trade_count", "avg_yes_price"]
+    assert ask(["trade_count", "market_count"]) == [(5, 4)]
+    assert ask(["trade_count", "market_count"], (), {"category": ["Weather", None]}) == [(3, 2)]
+    assert ask(["trade_count"], ["market_ticker"], {"side": ["yes"], "frequency": ["daily"]}) == [("M1", 1), ("M2", 1)]
+    assert ask(["trade_count", "market_count"], (), {"category": []}) == [(0, 0)]
+    for bad in ((["nonsense"],), (["trade_count"], ["nonsense"]), (["trade_count"], [], {"nonsense": []})):
+        with pytest.raises(KeyError):
+            ask(*bad)
+    for bad in ((["market_count"], ["taker_side"]), (["trade_count", "market_count"], [], {"taker_side": ["yes"]}), ([],)):
+        with pytest.raises(ValueError):
+            ask(*bad)
+
+
 def test_stream_current_equals_batch_merge(spark, data_dir, scratch):
     folder = f"{data_dir}/sf0.001"
     path = tables.table_path(folder, tables.LANDED_PAGES)

@@ -11,6 +11,8 @@ Governed jobs take the caller's ``roles``; by default an analyst.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +21,12 @@ from . import storage
 from .operators import governance as G
 from .operators import metrics as MX
 from .operators import quality as QA
-from .operators import runlog
 from .plans import ingest as I
 from .plans import reports as R
+from .plans import store as stores
 from .plans import suites
 from .plans import trading
+from .plans.store import RunLog, Store
 from .plans.warehouse import Warehouse, default_as_of
 from .sources import pages as P
 from .sources import tables
@@ -97,9 +100,34 @@ def ingest_sports_current(spark: SparkSession, folder: str) -> DataFrame:
     return _ingest(spark, folder, "sports_filters")
 
 
-def ingest_summary(spark: SparkSession, folder: str, feeds=S.FEEDS) -> DataFrame:
-    """Per-feed fetched, written and rejected counts of one ingest, plus a total row."""
-    return suites.ingest_summary(spark, folder, feeds)
+def _store(spark, root) -> Store:
+    """The store at ``root``, or a new one."""
+    return Store(spark, root or f"{storage.shared_root(spark)}/stores/{uuid.uuid4().hex}")
+
+
+def ingest_summary(spark: SparkSession, folder: str, feeds=S.FEEDS, root: str | None = None) -> DataFrame:
+    """Load the chosen feeds into the store at ``root`` (default: a new one) and count what was fetched, written and rejected."""
+    store = _store(spark, root)
+    store.ingest(tables.landed_pages(spark, folder), feeds)
+    return stores.ingest_summary(store, feeds)
+
+
+def incremental_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Merge the newly landed polls into the tables stored at ``root``; what each poll so far has changed.
+
+    Give the same ``root`` each time to keep the tables. By default they start empty.
+    """
+    store = _store(spark, root)
+    store.ingest(tables.landed_pages(spark, folder))
+    return store.polls()
+
+
+def ingest_run_events(spark: SparkSession, folder: str, feeds=S.FEEDS, root: str | None = None) -> DataFrame:
+    """Run one ingest and show the run log with its runs after the earlier ones."""
+    store = _store(spark, root)
+    log = RunLog(spark, store.root, tables.run_events(spark, folder))
+    store.ingest(tables.landed_pages(spark, folder), feeds, log)
+    return log.runs()
 
 
 # ------------------------------------------------------------------- run log
@@ -109,14 +137,18 @@ def run_log(spark: SparkSession, folder: str) -> DataFrame:
     return _ingest(spark, folder, "ingestion_log")
 
 
-def expire_runs(spark: SparkSession, folder: str, as_of=None, days: int = 30) -> DataFrame:
-    """The run log without runs started more than ``days`` before as_of."""
-    return runlog.expire(run_log(spark, folder), _as_of(spark, folder, as_of), days)
+def expire_runs(spark: SparkSession, folder: str, as_of=None, days: int = 30, root: str | None = None) -> DataFrame:
+    """Expire runs started more than ``days`` before as_of in the log at ``root``, and read it again."""
+    log = RunLog(spark, _store(spark, root).root, tables.run_events(spark, folder))
+    log.expire(_as_of(spark, folder, as_of), days)
+    return log.runs()
 
 
-def abort_running(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
-    """The run log with every still-running run closed as an error at as_of."""
-    return runlog.abort_running(run_log(spark, folder), _as_of(spark, folder, as_of))
+def abort_running(spark: SparkSession, folder: str, as_of=None, root: str | None = None) -> DataFrame:
+    """Close every still-running run as an error at as_of in the log at ``root``, and read it again."""
+    log = RunLog(spark, _store(spark, root).root, tables.run_events(spark, folder))
+    log.abort_running(_as_of(spark, folder, as_of))
+    return log.runs()
 
 
 def recent_runs(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
@@ -373,6 +405,14 @@ def cross_grain_metrics(spark: SparkSession, folder: str, by=("category",)) -> D
     return MX.cross_grain(wh.table("trades"), wh.table("markets"), wh.table("series"), by)
 
 
+def metrics_request(spark: SparkSession, folder: str, metrics=("total_open_interest", "market_count", "trade_count", "avg_yes_price"),
+                    by=("category", "frequency"), where=None) -> DataFrame:
+    """Any market and trade metrics by any dimensions under a filter; by default over active markets."""
+    wh = _wh(spark, folder)
+    where = {"market_status": ["active"]} if where is None else where
+    return MX.request(wh.table("trades"), wh.table("markets"), wh.table("series"), metrics, by, where)
+
+
 # ---------------------------------------------------------------- messages
 
 def scan_messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,18 +1,15 @@
 """The ingest run log, kept as append-only start and finish events.
 
 A run appends a ``start`` event when it begins and a ``finish`` event when it
-ends; the log table is the fold of those events to one row per run. Expiring
-and aborting runs are rewrites of that fold.
+ends; the log table is the fold of those events to one row per run.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .. import schemas as S
+from ..functions import clock
 
 STOP_MESSAGE = "Pipeline stopped by manage.sh"
 
@@ -60,44 +57,11 @@ def fold(events: DataFrame) -> DataFrame:
     )
 
 
-def expire(log: DataFrame, as_of, days: int = 30) -> DataFrame:
-    """Drop runs that started more than ``days`` before ``as_of``; NULL starts stay."""
-    cutoff = F.lit(as_of).cast("timestamp") - F.make_dt_interval(F.lit(days))
-    return log.filter(F.col("started_at").isNull() | (F.col("started_at") >= cutoff))
-
-
-def abort_running(log: DataFrame, as_of) -> DataFrame:
-    """Every run still ``running`` becomes an ``error`` stopped at ``as_of``."""
-    running = F.col("status") == "running"
-    ts = F.lit(as_of).cast("timestamp")
-    return log.select(
-        *[
-            F.when(running, F.lit("error")).otherwise(F.col(c)).alias(c) if c == "status"
-            else F.when(running, F.lit(STOP_MESSAGE)).otherwise(F.col(c)).alias(c) if c == "error_message"
-            else F.when(running, ts).otherwise(F.col(c)).alias(c) if c == "completed_at"
-            else F.col(c)
-            for c in log.columns
-        ]
-    )
-
-
 def closing_events(log: DataFrame, as_of) -> DataFrame:
-    """Finish events that record :func:`abort_running` in the event log."""
-    ts = F.lit(as_of).cast("timestamp")
+    """Finish events that close every run still ``running`` as an error at ``as_of``."""
+    ts = clock.instant(as_of)
     return log.filter(F.col("status") == "running").select(
         "log_id", "endpoint", F.lit("finish").alias("phase"), ts.alias("event_time"),
-        F.lit("error").alias("status"), F.lit(0).alias("records_fetched"),
-        F.lit(0).alias("records_upserted"), F.lit(STOP_MESSAGE).alias("error_message"),
-        F.lit(None).cast("int").alias("duration_ms"),
+        F.lit("error").alias("status"), "records_fetched", "records_upserted",
+        F.lit(STOP_MESSAGE).alias("error_message"), "duration_ms",
     )
-
-
-def run_events(spark: SparkSession, rows: list[tuple]) -> DataFrame:
-    """Events of runs this process performed, as a DataFrame in the event schema."""
-    return spark.createDataFrame(rows, S.RUN_EVENTS)
-
-
-def new_log_id(endpoint: str, started: dt.datetime) -> int:
-    """A run id from its feed and start instant (microseconds), unique per feed start."""
-    micros = int(started.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
-    return micros * 8 + S.FEEDS.index(endpoint) if endpoint in S.FEEDS else micros * 8 + 7

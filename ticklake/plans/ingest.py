@@ -59,22 +59,6 @@ def typed_batch(pages: DataFrame, entity: str, cutoff: bool = True) -> DataFrame
     return N.current_rows(Q.accepted(checked_records(pages, entity, cutoff)), entity, _arrival(entity))
 
 
-def typed_checked(pages: DataFrame, entity: str) -> DataFrame:
-    """Every scanned record once, typed to current-table columns, with ``accepted``.
-
-    One parse serves both the run's counts and its merge (see :func:`merge_typed`).
-    """
-    return N.current_rows(checked_records(pages, entity, distinct=True), entity, _arrival(entity), keep=("accepted",))
-
-
-def merge_typed(typed: DataFrame, entity: str, target: DataFrame | None = None) -> DataFrame:
-    """The current table of one entity from :func:`typed_checked` rows."""
-    batch = typed.filter(F.col("accepted")).drop("accepted")
-    key = S.ENTITY_KEY[entity]
-    merged = M.insert_first(target, batch, key) if entity == "trades" else M.upsert_last(target, batch, key)
-    return merged.select(*CURRENT_COLUMNS[entity])
-
-
 def current_series(pages: DataFrame, target: DataFrame | None = None) -> DataFrame:
     """Current series: the last arriving accepted record per ticker replaces the row."""
     merged = M.upsert_last(target, typed_batch(pages, "series"), "ticker")

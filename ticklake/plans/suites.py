@@ -1,33 +1,16 @@
-"""Composite jobs: the ingest summary, test suites, snapshots and history reduction."""
+"""Composite jobs: test suites, snapshots and history reduction."""
 
 from __future__ import annotations
 
-import datetime as dt
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schemas as S
 from .. import storage
 from ..functions import clock
-from ..functions import variant as V
 from ..operators import quality as QA
-from ..operators import runlog
-from ..sources import pages as P
-from ..sources import tables
-from . import ingest as I
 from . import reports as R
-from .warehouse import Warehouse, library_version
-
-FEED_TABLE = {
-    "series": "series",
-    "markets": "markets",
-    "trades": "trades",
-    "tags": "categories_tags",
-    "sports": "sports_filters",
-}
-
+from .warehouse import Warehouse
 
 def current_from_history(history: DataFrame, entity: str) -> DataFrame:
     """One row per key of a history table: the last row (series, markets) or the first
@@ -42,87 +25,6 @@ def current_from_history(history: DataFrame, entity: str) -> DataFrame:
     return history.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).select(*cols)
 
 
-def _record_feed(wh: Warehouse, pages: DataFrame, feed: str):
-    """Ingest one series, markets or trades feed; returns its ``(fetched, written, rejected)``.
-
-    Records are checked and typed once and stored; the counts and the merged
-    current table are both read from the stored rows, so the bodies are parsed
-    once per run instead of once for the counts and again for the merge.
-    """
-    typed = I.typed_checked(pages, feed)
-    if wh.materialize:
-        typed = storage.write_once(typed, wh.scratch(f"typed_{feed}")).select(*typed.columns)
-    key = S.ENTITY_KEY[feed]
-    if feed == "trades":  # first write wins per trade_id: one row per distinct accepted id
-        written = F.count_distinct(F.when(F.col("accepted"), F.col(key)))
-    else:
-        written = F.count_if(F.col("accepted"))
-    got = typed.agg(
-        F.count(F.lit(1)).alias("fetched"), written.alias("written"), F.count_if(~F.col("accepted")).alias("rejected"),
-    ).first()
-    wh.put(FEED_TABLE[feed], I.merge_typed(typed, feed))
-    return got
-
-
-def _feed_counts(pages: DataFrame, feed: str) -> DataFrame:
-    """One row ``(fetched, written, rejected)`` for the tags or sports feed of a set of landed pages."""
-    docs = P.document_records(pages.filter(F.col("endpoint") == feed), distinct=True)
-    if feed == "tags":
-        flat, key = I.N.flatten_tags(docs), ["category", "tag"]
-    else:
-        flat, key = I.N.flatten_sports(docs), ["sport", "scope", "competition"]
-    per_key = flat.groupBy(*key).agg(F.count(F.lit(1)).alias("c"))
-    return per_key.agg(
-        F.coalesce(F.sum("c"), F.lit(0)).cast("bigint").alias("fetched"),
-        F.count(F.lit(1)).alias("written"),
-        F.lit(0).cast("bigint").alias("rejected"),
-    )
-
-
-def ingest_summary(spark: SparkSession, folder: str, feeds=S.FEEDS, warehouse: Warehouse | None = None) -> DataFrame:
-    """Load each chosen feed into its current table, isolating failures, and report
-    fetched, written and rejected records per feed plus a total row.
-
-    Each feed appends a start and a finish event to the run log kept in the shared
-    folder. The report holds only the per-feed counts, never the rows.
-    """
-    wh = warehouse or Warehouse(spark, folder)
-    pages = tables.landed_pages(spark, folder)
-    rows, events = [], []
-    for feed in feeds:
-        started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        log_id = runlog.new_log_id(feed, started)
-        events.append((log_id, feed, "start", started, "running", 0, 0, None, None))
-        try:
-            if feed in ("series", "markets", "trades"):
-                got = _record_feed(wh, pages, feed)
-            else:
-                got = _feed_counts(pages, feed).first()
-                wh.table(FEED_TABLE[feed])
-            fetched, written, rejected = int(got["fetched"]), int(got["written"]), int(got["rejected"])
-            status, error = "success", None
-        except Exception as exc:  # one feed's failure must not stop the others
-            fetched = written = rejected = 0
-            status, error = "error", str(exc)
-        done = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        ms = int((done - started).total_seconds() * 1000)
-        events.append((log_id, feed, "finish", done, status, fetched if status == "success" else 0,
-                       written if status == "success" else 0, error, ms))
-        rows.append((feed, fetched, written, rejected))
-    ev = runlog.run_events(spark, events)
-    tag = storage.input_digest(pages, extra=library_version() + ",".join(feeds))
-    storage.write_once(ev, f"{storage.shared_root(spark)}/run_events/{tag}-{events[0][0] if events else 0}")
-    schema = "endpoint string, records_fetched bigint, records_written bigint, records_rejected bigint"
-    per_feed = spark.createDataFrame(rows, schema)
-    total = per_feed.agg(
-        F.lit(None).cast("string").alias("endpoint"),
-        F.coalesce(F.sum("records_fetched"), F.lit(0)).cast("bigint").alias("records_fetched"),
-        F.coalesce(F.sum("records_written"), F.lit(0)).cast("bigint").alias("records_written"),
-        F.coalesce(F.sum("records_rejected"), F.lit(0)).cast("bigint").alias("records_rejected"),
-    )
-    return per_feed.unionByName(total)
-
-
 def validate_current(wh: Warehouse, as_of) -> DataFrame:
     """Run every current-table check (none stops the others) and tally the verdicts."""
     t = wh.tables(("series", "markets", "trades"))
@@ -144,15 +46,16 @@ def suite_rows(wh: Warehouse, as_of) -> DataFrame:
 
 
 def snapshot(wh: Warehouse, root: str, as_of) -> DataFrame:
-    """Write the six current tables under ``root/<stamp>-<input>/`` and report rows and bytes.
-
-    The folder is named for its input too, so snapshots of other data never meet.
+    """Write the six current tables under ``root/yyyyMMdd_HHmmss/`` and report rows and bytes.
 
-    A snapshot that already exists is never overwritten; a complete table there is
-    read back as it is.
+    An existing snapshot is never overwritten. One of the same input is read back as it
+    is; one of other input is an error.
     """
-    spark = wh.spark
-    base = f"{root.rstrip('/')}/{clock.stamp(as_of)}-{wh.root().rsplit('/', 1)[-1]}"
+    spark, source = wh.spark, wh.root().rsplit("/", 1)[-1]
+    base = f"{root.rstrip('/')}/{clock.stamp(as_of)}"
+    made_from = storage.write_once(spark.createDataFrame([(source,)], "source string"), f"{base}/_made_from").first()
+    if made_from["source"] != source:
+        raise FileExistsError(f"{base} holds a snapshot of other data")
     rows = []
     for name in S.CURRENT_TABLE_NAMES:
         stored = storage.write_once(wh.table(name), f"{base}/{name}")

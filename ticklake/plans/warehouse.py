@@ -89,20 +89,5 @@ class Warehouse:
             self._cache[name] = df
         return self._cache[name]
 
-    def put(self, name: str, df: DataFrame) -> DataFrame:
-        """Store ``df`` as table ``name`` unless it is stored already, and read it back.
-
-        ``df`` must be what ``table(name)`` would compute for the same input.
-        """
-        if name not in self._cache:
-            if self.materialize:
-                df = storage.write_once(df, f"{self.root()}/{name}").select(*df.columns)
-            self._cache[name] = df
-        return self._cache[name]
-
-    def scratch(self, name: str) -> str:
-        """A folder under this input's stored tables for intermediate results."""
-        return f"{self.root()}/work/{name}"
-
     def tables(self, names) -> dict[str, DataFrame]:
         return {n: self.table(n) for n in names}

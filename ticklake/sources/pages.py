@@ -80,17 +80,22 @@ def page_cutoff(pages: DataFrame, limit: int = PAGE_LIMIT, cap: int = PAGE_CAP)
     """
     meta = (
         page_meta(pages, limit)
-        .filter(F.col("page_no") >= 1)
         .groupBy(*PAGE_KEY)  # copies count once; pre-aggregated map-side
         .agg(F.max("items").alias("items"), F.max("terminal").alias("terminal"))
     )
+    return kept_pages(meta, cap)
+
+
+def kept_pages(meta: DataFrame, cap: int = PAGE_CAP) -> DataFrame:
+    """The rows of ``meta`` whose pages a paged fetch keeps; one row per page, with ``terminal``."""
     w = Window.partitionBy("endpoint", "poll_id").orderBy("page_no")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        meta.withColumn("_rank", F.row_number().over(w))
+        meta.filter(F.col("page_no") >= 1)
+        .withColumn("_rank", F.row_number().over(w))
         .withColumn("_ended", F.coalesce(F.max("terminal").over(before), F.lit(False)))
         .filter((F.col("page_no") == F.col("_rank")) & (F.col("page_no") <= cap) & ~F.col("_ended"))
-        .select(*PAGE_KEY, "items", "terminal")
+        .drop("_rank", "_ended")
     )
 
 

@@ -80,14 +80,14 @@ def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None)
     for attempt in itertools.count():
         target = path if attempt == 0 else f"{path}.retry{attempt}"
         if exists(spark, f"{target}/{SUCCESS}"):
-            return spark.read.parquet(target)
+            return spark.read.schema(df.schema).parquet(target)
         if exists(spark, target):
             continue  # left by an interrupted write; never removed here
         w = df.write.mode("errorifexists")
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(target)
-        return spark.read.parquet(target)
+        return spark.read.schema(df.schema).parquet(target)
 
 
 def _complete(spark: SparkSession, root: str, prefix: str) -> dict[int, str]:
