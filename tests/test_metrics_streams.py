@@ -14,6 +14,7 @@ from ticklake import storage
 from ticklake.operators import metrics as MX
 from ticklake.plans import ingest as I
 from ticklake.plans import reports as R
+from ticklake.plans.store import Store
 from ticklake.sources import pages as P
 from ticklake.sources import tables
 from ticklake.streaming import feeds as ST
@@ -88,10 +89,9 @@ def test_metrics_request(spark):
 
 def test_stream_current_equals_batch_merge(spark, data_dir, scratch):
     folder = f"{data_dir}/sf0.001"
-    path = tables.table_path(folder, tables.LANDED_PAGES)
-    ST.run_current(spark, path, f"{scratch}/tables", f"{scratch}/ck")
-    ST.run_current(spark, path, f"{scratch}/tables", f"{scratch}/ck")  # nothing new: no change
-    streamed = ST.read_current(spark, f"{scratch}/tables", "markets")
+    path, store = tables.table_path(folder, tables.LANDED_PAGES), Store(spark, f"{scratch}/tables")
+    ST.run_current(spark, path, store, f"{scratch}/ck")
+    streamed = store.table("markets")
     batch = I.current_markets(tables.landed_pages(spark, folder), cutoff=False)
     assert sorted(streamed.collect()) == sorted(batch.select(*streamed.columns).collect())
 
@@ -99,11 +99,47 @@ def test_stream_current_equals_batch_merge(spark, data_dir, scratch):
 def test_stream_current_batches_out_of_order(spark, scratch):
     old = page(1, "markets", 1, {"markets": [{"ticker": "A", "status": "old"}], "cursor": ""})
     new = page(2, "markets", 1, {"markets": [{"ticker": "A", "status": "new"}], "cursor": ""})
-    root = f"{scratch}/t"
-    ST.merge_stream_batch(pages_df(spark, [new]), root, 0)
-    ST.merge_stream_batch(pages_df(spark, [old]), root, 1)
-    ST.merge_stream_batch(pages_df(spark, [old]), root, 1)  # a replayed batch changes nothing
-    assert [r.status for r in ST.read_current(spark, root, "markets").collect()] == ["new"]
+    store = Store(spark, scratch)
+    for batch in (new, old, old):  # a replayed batch changes nothing
+        ST.merge_batch(pages_df(spark, [batch]), store)
+    assert [r.status for r in store.table("markets").collect()] == ["new"]
+
+
+def test_streams_in_several_batches(spark, data_dir, scratch):
+    pages = tables.landed_pages(spark, f"{data_dir}/sf0.001")
+    pages.repartition(3).write.parquet(f"{scratch}/landing")
+    ST.run_publish(spark, f"{scratch}/landing", f"{scratch}/log", f"{scratch}/ck1", max_files=1)
+    published = storage.read_batches(spark, f"{scratch}/log")
+    assert len(storage.batch_numbers(spark, f"{scratch}/log")) == 3
+    assert sorted(published.collect(), key=str) == sorted(ST.messages_of(pages).collect(), key=str)
+
+    messages = tables.feed_messages(spark, f"{data_dir}/sf0.001")
+    messages.repartition(2).write.parquet(f"{scratch}/messages")
+    ST.run_topics(spark, f"{scratch}/messages", f"{scratch}/out", f"{scratch}/ck2", max_files=1)
+    for name, rows in ST.decode_topics(messages).items():
+        got = storage.read_batches(spark, f"{scratch}/out/{name}").drop("ingested_at")
+        assert sorted(got.collect(), key=str) == sorted(rows.select(*got.columns).collect(), key=str), name
+
+
+def test_checks_of_the_direct_stream(spark, scratch):
+    # made-up pages for this test: a price below 0, a market without price or ticker, no sports
+    markets = [{"ticker": "A", "last_price_dollars": "-0.1"}, {"ticker": None}]
+    trade = {"trade_id": "t", "ticker": "A", "yes_price_dollars": "0.4", "created_time": "2024-05-01T00:00:00Z"}
+    rows = [page(1, "markets", 1, {"markets": markets}), page(2, "trades", 1, {"trades": [trade]}), page(3, "trades", 1, {"trades": [trade]})]
+    pages_df(spark, rows).repartition(3, "poll_id").write.parquet(f"{scratch}/landing")
+    ST.run_direct(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck", max_files=1)
+    got = {(r.check, r.table_name): (r.status, r.row_count, r.violations) for r in ST.check_direct(spark, f"{scratch}/out").collect()}
+    assert got == {
+        ("exists", "series"): ("PASS", 0, None), ("exists", "markets"): ("PASS", 2, None), ("exists", "trades"): ("PASS", 2, None),
+        ("exists", "tags"): ("PASS", 0, None), ("exists", "sports"): ("PASS", 0, None),
+        ("fresh", "markets"): ("PASS", 2, None), ("fresh", "trades"): ("PASS", 2, None),
+        ("not_null_ticker", "series"): ("SKIP", 0, None), ("not_null_ticker", "markets"): ("FAIL", 2, 1), ("not_null_ticker", "trades"): ("PASS", 2, 0),
+        ("non_negative", "markets"): ("FAIL", 2, 1), ("non_negative", "trades"): ("PASS", 2, 0),
+    }
+    later = {r.status for r in ST.check_direct(spark, f"{scratch}/out", as_of="2100-01-01 00:00:00").filter("check = 'fresh'").collect()}
+    assert later == {"WARN"}
+    missing = ST.check_direct(spark, f"{scratch}/nowhere")
+    assert missing.count() == 12 and missing.filter("check = 'exists' and status = 'FAIL'").count() == 5
 
 
 def test_direct_stream_equals_batch_history(spark, data_dir, scratch):

@@ -27,7 +27,7 @@ from .plans import store as stores
 from .plans import suites
 from .plans import trading
 from .plans.store import RunLog, Store
-from .plans.warehouse import Warehouse, default_as_of
+from .plans.warehouse import Warehouse, default_as_of, library_version
 from .sources import pages as P
 from .sources import tables
 from .streaming import feeds as ST
@@ -480,7 +480,7 @@ def reconcile_paths(spark: SparkSession, folder: str) -> DataFrame:
 
 def _stream_root(spark, folder, job):
     tag = storage.input_digest(tables.landed_pages(spark, folder), tables.feed_messages(spark, folder),
-                               extra=job)
+                               extra=job + library_version())
     return f"{storage.shared_root(spark)}/streams/{job}/{tag}"
 
 
@@ -504,6 +504,15 @@ def stream_topics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_current(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the current tables up to date from the landed pages as a stream; the markets."""
     root = _stream_root(spark, folder, "current")
-    ST.run_current(spark, tables.table_path(folder, tables.LANDED_PAGES), f"{root}/tables", f"{root}/checkpoint")
-    return ST.read_current(spark, f"{root}/tables", "markets")
+    store = Store(spark, f"{root}/tables")
+    ST.run_current(spark, tables.table_path(folder, tables.LANDED_PAGES), store, f"{root}/checkpoint")
+    return store.table("markets")
+
+
+def validate_direct_stream(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Run the direct stream into new history tables and check what it has written."""
+    root = f"{storage.shared_root(spark)}/streams/validated/{uuid.uuid4().hex}"
+    ST.run_direct(spark, tables.table_path(folder, tables.LANDED_PAGES), f"{root}/out", f"{root}/checkpoint")
+    return ST.check_direct(spark, f"{root}/out", as_of)

@@ -50,23 +50,6 @@ def insert_first(target: DataFrame | None, batch: DataFrame, key, order_cols=(AR
     return _ranked(target, batch, key, order_cols, ascending=True)
 
 
-def merge_by_arrival(target: DataFrame | None, batch: DataFrame, key, last: bool, order_cols=(ARRIVAL,)) -> DataFrame:
-    """Per key, the row with the last (or first) arrival wins, whether it is stored or
-    new. Used when batches may arrive out of order, as in a stream; both sides must
-    carry the arrival columns."""
-    key = [key] if isinstance(key, str) else list(key)
-    parts = batch if target is None else target.select(*batch.columns).unionByName(batch)
-    order = [F.col(c).desc_nulls_last() if last else F.col(c).asc_nulls_last() for c in order_cols]
-    return latest_per_key(parts, key, order)
-
-
-def latest_per_key(df: DataFrame, key, order: list[Column]) -> DataFrame:
-    """One row per key: the first row by ``order`` (a list of sort expressions)."""
-    key = [key] if isinstance(key, str) else list(key)
-    w = Window.partitionBy(*key).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
-
-
 def hashed_id(*cols: str) -> Column:
     """Stable 64-bit surrogate id of a natural key."""
     return F.xxhash64(*[F.col(c) for c in cols])

@@ -1,10 +1,11 @@
 """Stream jobs over landed pages and the message log.
 
 Every job is the batch transformation applied to a streaming source, written
-through ``foreachBatch``. Each micro-batch writes into folders named for its
-batch id, and a folder that is already complete is not written again, so a
+through ``foreachBatch``. Each micro-batch of the appending jobs writes into folders
+named for its batch id, and a folder that is already complete is not written again, so a
 batch replayed after a failure changes nothing and the checkpoint gives each
-landed row or message exactly one effect.
+landed row or message exactly one effect. Batches are bounded by the size of their
+input, and nothing is cached: each output reads the batch's files again.
 
 * ``run_direct``   pages -> series, markets, trades, tags and sports history.
 * ``run_publish``  pages -> keyed JSON messages, one topic per feed.
@@ -14,20 +15,26 @@ landed row or message exactly one effect.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import schemas as S
 from .. import storage
 from ..functions import casts as C
+from ..functions import clock
 from ..functions import variant as V
 from ..operators import constraints as Q
 from ..operators import history as H
-from ..operators import merge as M
 from ..operators import normalize as N
+from ..plans.store import Store, flat_rows
 from ..sources import pages as P
 
 HISTORY_FEEDS = ("series", "markets", "trades", "tags", "sports")
+#: Where the direct stream keeps what it observed of each batch.
+MEASURED, MEASURES = "measured", "rows long, no_ticker long, negative long, newest long"
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -39,11 +46,15 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
+#: Input of one batch, so that a large landing is read in steps. A file is never split.
+BATCH_BYTES = 10 * 2**30
+
+
 def read_stream(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
-    r = spark.readStream.schema(schema)
-    if max_files:
-        r = r.option("maxFilesPerTrigger", max_files)
-    return r.parquet(stream_path(spark, path))
+    """Files under ``path`` as they land, at most ``max_files`` or ``BATCH_BYTES`` in a batch."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # records may repeat a key
+    bound = ("maxFilesPerTrigger", max_files) if max_files else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(schema).option(*bound).parquet(stream_path(spark, path))
 
 
 def _start(stream: DataFrame, fn, checkpoint: str, trigger: dict):
@@ -99,22 +110,73 @@ def direct_history(pages: DataFrame, ingested_at: Column | None = None) -> dict[
     return out
 
 
+def _measures(df: DataFrame) -> list[Column]:
+    """What the checks of a history table need to know of its rows."""
+    prices = [F.col(c) < 0 for c in ("last_price_dollars", "yes_price_dollars", "no_price_dollars") if c in df.columns]
+    negative = reduce(Column.__or__, prices[:1] if "last_price_dollars" in df.columns else prices, F.lit(False))
+    no_ticker = F.col("ticker").isNull() if "ticker" in df.columns else F.lit(False)
+    newest = F.unix_micros("ingested_at") if "ingested_at" in df.columns else F.lit(None).cast("long")
+    return [F.count(F.lit(1)).alias("rows"), F.count_if(no_ticker).alias("no_ticker"), F.count_if(negative).alias("negative"), F.max(newest).alias("newest")]
+
+
+def _write_measured(df: DataFrame, sink_root: str, name: str, batch_id: int) -> None:
+    """Write one batch of a table, and what was observed of its rows while they were written."""
+    spark, measured = df.sparkSession, f"{sink_root}/{MEASURED}/{name}"
+    if batch_id in storage.batch_numbers(spark, f"{sink_root}/{name}"):  # written before a failure
+        seen = storage.read_batches(spark, f"{sink_root}/{name}", numbers=[batch_id])
+        _write_batch(seen.agg(*_measures(seen)), measured, batch_id)
+        return
+    seen = Observation()
+    _write_batch(df.observe(seen, *_measures(df)), f"{sink_root}/{name}", batch_id)
+    _write_batch(spark.createDataFrame([tuple(seen.get.get(c) for c in ("rows", "no_ticker", "negative", "newest"))], MEASURES), measured, batch_id)
+
+
 def run_direct(spark: SparkSession, pages_path: str, sink_root: str, checkpoint: str,
                interval: str | None = None, max_files: int | None = None):
     """Append every landed page to the five history tables under ``sink_root``."""
     stream = read_stream(spark, pages_path, S.LANDED_PAGES, max_files)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            for name, df in direct_history(batch).items():
-                _write_batch(df, f"{sink_root}/{name}", batch_id)
-        finally:
-            batch.unpersist()
+        for name, df in direct_history(batch).items():
+            _write_measured(df, sink_root, name, batch_id)
 
     return run(stream, write, checkpoint, interval)
 
 
+def check_direct(spark: SparkSession, sink_root: str, as_of=None, max_age_hours: float = 1) -> DataFrame:
+    """Verdicts on the history tables that :func:`run_direct` has written.
+
+    Rows of ``(check, table_name, status, row_count, violations)``: every table exists;
+    trades and markets have rows newer than ``max_age_hours`` before ``as_of`` (default:
+    now), else WARN; no ticker is NULL and no price below 0. All but the first are
+    skipped for empty tables. Everything was measured while the rows were written, so no
+    table is read again.
+    """
+    counts = []
+    for feed in HISTORY_FEEDS:
+        path = f"{sink_root}/{MEASURED}/{feed}"
+        batches = storage.read_batches(spark, path, T._parse_datatype_string(MEASURES))
+        counts.append(batches.agg(
+            F.lit(feed).alias("table_name"), F.count(F.lit(1)).alias("batches"), F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"),
+            F.coalesce(F.sum("no_ticker"), F.lit(0)).alias("no_ticker"), F.coalesce(F.sum("negative"), F.lit(0)).alias("negative"), F.max("newest").alias("newest")))
+    oldest = F.unix_micros(clock.instant(as_of) if as_of else F.current_timestamp()) - int(max_age_hours * 3_600_000_000)
+    empty, none = F.col("row_count") == 0, F.lit(None).cast("long")
+
+    def verdict(check: str, feeds, bad: Column, otherwise: str, violations: Column) -> Column:
+        status = F.when(bad, otherwise).otherwise("PASS")
+        status = status if check == "exists" else F.when(empty, "SKIP").otherwise(status)
+        row = F.struct(F.lit(check).alias("check"), "table_name", status.alias("status"), "row_count", F.when(~empty, violations).alias("violations"))
+        return F.when(F.col("table_name").isin(*feeds), row)
+
+    checks = F.array(
+        verdict("exists", HISTORY_FEEDS, F.col("batches") == 0, "FAIL", none),
+        verdict("fresh", ("trades", "markets"), ~(F.col("newest") > oldest), "WARN", none),
+        verdict("not_null_ticker", ("series", "markets", "trades"), F.col("no_ticker") > 0, "FAIL", F.col("no_ticker")),
+        verdict("non_negative", ("markets", "trades"), F.col("negative") > 0, "FAIL", F.col("negative")),
+    )
+    return H.union_all(counts).select(F.inline(F.array_compact(checks)))
+
+
 # ---------------------------------------------------------------------------
 # Publish: landed pages -> keyed JSON messages
 # ---------------------------------------------------------------------------
@@ -142,10 +204,10 @@ def messages_of(pages: DataFrame, prefix: str = S.TOPIC_PREFIX) -> DataFrame:
 
 
 def run_publish(spark: SparkSession, pages_path: str, sink: str, checkpoint: str,
-                interval: str | None = None, prefix: str = S.TOPIC_PREFIX, kafka: dict | None = None):
+                interval: str | None = None, prefix: str = S.TOPIC_PREFIX, kafka: dict | None = None, max_files: int | None = None):
     """Publish every landed record as a message. With ``kafka`` options the messages go
     to the brokers (key and value as UTF-8); otherwise to a Parquet message log."""
-    stream = read_stream(spark, pages_path, S.LANDED_PAGES)
+    stream = read_stream(spark, pages_path, S.LANDED_PAGES, max_files)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         msgs = messages_of(batch, prefix)
@@ -198,20 +260,8 @@ def run_topics(spark: SparkSession, messages_path: str, sink_root: str, checkpoi
         stream = read_stream(spark, messages_path, S.FEED_MESSAGES, max_files)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        text = message_text(batch)
-        ts = F.current_timestamp()
-        topics = [S.topic_of(f) for f in HISTORY_FEEDS]
-        dead = []
-        for feed in HISTORY_FEEDS:
-            checked = H.decode_checked(text.filter(F.col("topic") == S.topic_of(feed)), feed, ts).persist()
-            try:
-                _write_batch(H.decoded_rows(checked, feed), f"{sink_root}/{feed}", batch_id)
-                _write_batch(H.dead_rows(checked), f"{sink_root}/dead_letters/{feed}", batch_id)
-            finally:
-                checked.unpersist()
-        unknown = text.filter(~F.col("topic").isin(*topics) | F.col("topic").isNull()).select(
-            "topic", "partition", "offset", "value", F.lit("unknown topic").alias("reason"))
-        _write_batch(unknown, f"{sink_root}/dead_letters/other", batch_id)
+        for name, df in decode_topics(batch).items():
+            _write_batch(df, f"{sink_root}/{name}", batch_id)
 
     return run(stream, write, checkpoint, interval)
 
@@ -220,66 +270,25 @@ def run_topics(spark: SparkSession, messages_path: str, sink_root: str, checkpoi
 # Current tables kept up to date from a stream
 # ---------------------------------------------------------------------------
 
-def latest_version(spark: SparkSession, table_root: str, before: int | None = None) -> DataFrame | None:
-    """Newest complete version of a stream-maintained table, optionally older than ``before``."""
-    vs = [v for v in storage.batch_numbers(spark, table_root, "v=") if before is None or v < before]
-    return storage.read_batches(spark, table_root, prefix="v=", numbers=[vs[-1]]) if vs else None
+def merge_batch(pages: DataFrame, store: Store) -> None:
+    """Merge landed pages into every current table of ``store``, without a page cutoff.
 
-
-def _stream_batches(pages: DataFrame) -> dict[str, tuple[DataFrame, list[str], bool]]:
-    """Typed rows with their arrival, per current table: (rows, key, last_wins)."""
-    out = {}
-    for entity, last in (("series", True), ("markets", True), ("trades", False)):
-        if entity == "series":
-            recs = P.document_records(pages).filter(F.col("endpoint") == "series")
-            arrival = ("poll_id", "pos")
-        else:
-            recs = P.page_records(pages, cutoff=False, feeds=(entity,))
-            arrival = ("poll_id", "page_no", "pos")
-        rows = N.current_rows(Q.accepted(Q.check_records(recs, entity)), entity, arrival)
-        out[entity] = (rows, [S.ENTITY_KEY[entity]], last)
-    tags = N.flatten_tags(P.document_records(pages).filter(F.col("endpoint") == "tags")).select(
-        "category", "tag", F.col("fetched_at").alias("ingested_at"), N.arrival("poll_id"))
-    out["categories_tags"] = (tags, ["category", "tag"], False)
-    sports = N.flatten_sports(P.document_records(pages).filter(F.col("endpoint") == "sports")).select(
-        M.hashed_id("sport", "scope", "competition").alias("filter_id"), "sport", "scope", "competition",
-        F.col("fetched_at").alias("ingested_at"), N.arrival("poll_id"))
-    out["sports_filters"] = (sports, ["sport", "scope", "competition"], False)
-    return out
-
-
-def merge_stream_batch(pages: DataFrame, table_root: str, batch_id: int) -> None:
-    """Merge one batch of landed pages into every current table, as version ``batch_id``.
-
-    The stored tables keep the arrival of each row, so the last (or first) arrival
-    wins whatever the batch boundaries; a version that is already complete is kept.
+    A poll may be spread over several batches. Stored rows keep their place of arrival, so
+    for series and markets the last record wins whatever the batches, and a batch that is
+    merged again changes nothing. Only keys of the batch and the buckets they lie in are touched.
     """
-    spark = pages.sparkSession
-    for name, (rows, key, last) in _stream_batches(pages).items():
-        root = f"{table_root}/{name}"
-        if batch_id in storage.batch_numbers(spark, root, "v="):
-            continue
-        target = latest_version(spark, root, before=batch_id)
-        merged = M.merge_by_arrival(target, rows, key, last)
-        storage.write_batch(merged, root, batch_id, prefix="v=")
+    for feed in ("series", "markets", "trades"):
+        if feed == "series":
+            recs = P.document_records(pages.filter(F.col("endpoint") == feed)).withColumn("page_no", F.lit(1))
+        else:
+            recs = P.page_records(pages, cutoff=False, feeds=(feed,))
+        store.put(N.current_rows(Q.accepted(Q.check_records(recs, feed)), feed), feed)
+    for feed in ("tags", "sports"):
+        store.put(flat_rows(pages.filter(F.col("endpoint") == feed), feed), feed)
 
 
-def run_current(spark: SparkSession, pages_path: str, table_root: str, checkpoint: str,
+def run_current(spark: SparkSession, pages_path: str, store: Store, checkpoint: str,
                 interval: str | None = None, max_files: int | None = None):
+    """Keep the current tables of ``store`` up to date with the pages that land."""
     stream = read_stream(spark, pages_path, S.LANDED_PAGES, max_files)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            merge_stream_batch(batch, table_root, batch_id)
-        finally:
-            batch.unpersist()
-
-    return run(stream, write, checkpoint, interval)
-
-
-def read_current(spark: SparkSession, table_root: str, name: str) -> DataFrame | None:
-    """The newest complete version of a stream-maintained current table, without its
-    arrival column."""
-    df = latest_version(spark, f"{table_root}/{name}")
-    return None if df is None else df.drop(N.ARRIVAL)
+    return run(stream, lambda batch, _: merge_batch(batch, store), checkpoint, interval)
