@@ -15,12 +15,14 @@ from .common import addressable, drop_rows, stored, text_of, with_row, words_of
 
 #: Two pairs of words each. Ones are compared, zeros may differ.
 MASKS = ("11011", "1100011")
+#: Passages of fewer words than this also get seeds of a single pair, as changed words leave them nothing longer.
+SHORT, PAIR = 13, "11"
 #: Benchmark seeds up to this number go to every executor (24 bytes each); more are joined by a shuffle.
 BROADCAST_SEEDS = 2_000_000
 
 
 def seed_places(rows: DataFrame, masks: tuple[str, ...]) -> DataFrame:
-    """``rows`` with ``words`` replaced by ``at`` and ``seed``, one row per place and mask.
+    """``rows`` with ``words`` replaced by ``at``, ``mask`` (its number) and ``seed``, one row per place and mask.
 
     A mask is a pair of words and, after the ignored ones, another pair. Past the end
     of the text a seed holds fewer words.
@@ -33,7 +35,7 @@ def seed_places(rows: DataFrame, masks: tuple[str, ...]) -> DataFrame:
 
     all_masks = F.concat(*[under(n, mask) for n, mask in enumerate(masks)])
     found = pairs.select(*keep, F.size("pairs").alias("size"), F.posexplode(all_masks).alias("at", "seed"))
-    return found.select(*keep, (F.col("at") % F.col("size")).alias("at"), "seed")
+    return found.select(*keep, (F.col("at") % F.col("size")).alias("at"), F.floor(F.col("at") / F.col("size")).alias("mask"), "seed")
 
 
 def contaminated(
@@ -49,30 +51,38 @@ def contaminated(
 
     Returns the key, the item's id, ``at`` (the word where the passage starts,
     below 0 if its first words are cut off), ``equal_words``, ``passage_words`` and ``row``. Null texts have no words. A
-    passage shorter than the masks is only found at the end of a document. Repeated
+    passage of one word is only found at the end of a document, an empty one or an empty benchmark never. Repeated
     documents are reported each, repeated items once. Other columns are ignored.
     """
     docs = addressable(docs)
+    size = F.size("words")
     passages = stored(benchmark.select(F.col(item).alias("item"), words_of(text_of(text)).alias("words")).distinct(), "passages")
-    known = seed_places(passages, masks).withColumnRenamed("at", "from")
+    short = not passages.filter(size.between(1, SHORT - 1)).isEmpty()
+    used = (*masks, PAIR) if short else masks
+
+    # a changed word spoils no more seeds of a mask than the mask has ones; the others must be found
+    changed = F.floor((1 - similarity) * size + 1e-9)
+    spared = lambda mask: F.greatest(size - len(mask) + 1 - mask.count("1") * changed, F.lit(0))
+    least = F.greatest(sum((spared(m) for m in masks), F.lit(0)) + (F.when(size < SHORT, spared(PAIR)).otherwise(0) if short else 0), F.lit(1))
+    known = seed_places(passages.select("item", least.alias("least"), (size < SHORT).alias("short"), "words"), used)
+    known = known.filter(F.col("short") | (F.col("mask") < len(masks))).select("item", "least", F.col("at").alias("from"), "seed")
     known = F.broadcast(known) if known.count() <= BROADCAST_SEEDS else known
     rows = with_row(docs, F.col(key).alias("id"), words_of(text_of(text)).alias("words"))
     hits = (
-        seed_places(rows.select("row", "words"), masks)
+        seed_places(rows.select("row", "words"), used)
         .join(known, "seed")
-        .select("row", "item", (F.col("at") - F.col("from")).alias("start"))
-        .distinct()
+        .groupBy("row", "item", "least", (F.col("at") - F.col("from")).alias("start"))
+        .agg(F.count(F.lit(1)).alias("seeds"))
+        .filter(F.col("seeds") >= F.col("least"))
+        .select("row", "item", "start")
     )
     hits = stored(hits, "seed-hits")  # its size decides how it is joined
-    held = rows.join(hits.select("row").distinct(), "row", "left_semi").select("id", "row", F.posexplode("words").alias("at", "word"))
-    laid = hits.join(passages.select("item", F.size("words").alias("passage_words"), F.posexplode("words").alias("from", "word")), "item")
-    laid = laid.withColumn("at", F.col("start") + F.col("from"))
+    under = hits.join(passages.withColumnRenamed("words", "passage"), "item")
+    equal = F.size(F.filter(F.transform("passage", lambda word, at: word == F.get("words", F.col("start") + at)), lambda same: same))
     return (
-        laid.join(held, ["row", "at", "word"])
-        .groupBy("id", "row", "item", "start", "passage_words")
-        .agg(F.count(F.lit(1)).alias("equal_words"))
+        rows.join(under, "row")
+        .select(F.col("id").alias(key), F.col("item").alias(item), F.col("start").alias("at"), equal.cast("long").alias("equal_words"), F.size("passage").alias("passage_words"), "row")
         .filter(F.col("equal_words") >= F.lit(similarity) * F.col("passage_words"))
-        .select(F.col("id").alias(key), F.col("item").alias(item), F.col("start").alias("at"), "equal_words", "passage_words", "row")
     )
 
 

@@ -8,6 +8,9 @@ and Spark deals the pieces out to it by their number within their length.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import islice
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +20,10 @@ from pyspark.sql import types as T
 
 from .common import numbered, stored, text_of, with_row
 
-#: Words whose ids a task remembers before it starts anew.
-REMEMBERED = 600_000
-#: Texts whose words are split and looked up together.
-TOGETHER = 256
+#: Words whose ids a worker remembers, and how many of them it keeps when it makes room.
+REMEMBERED, KEPT = 400_000, 100_000
+#: Texts whose words are split, looked up and handed on together, and letters at most before the last.
+TOGETHER, LETTERS = 256, 2_000_000
 
 
 class _Ids(dict):
@@ -32,9 +35,11 @@ class _Ids(dict):
 
     def learn(self, words: set[bytes]) -> None:
         new = [w for w in words if w not in self]
-        if len(self) + len(new) > REMEMBERED:
+        if len(self) + len(new) > REMEMBERED:  # words met first are the frequent ones
+            first = dict(islice(self.items(), KEPT))
             self.clear()
-            new = list(words)
+            self.update(first)
+            new = [w for w in words if w not in self]
         for at in range(0, len(new), 10_000):
             part = new[at : at + 10_000]
             found = self.tokenizer.encode([w.decode("utf-8", "replace") for w in part], is_pretokenized=True, add_special_tokens=False)
@@ -43,54 +48,74 @@ class _Ids(dict):
             self.update(zip(part, (ids[i:j] for i, j in zip(ends, ends[1:]))))
 
 
-def tokenized_pieces(docs: DataFrame, tokenizer: str, limit: int, end_id: int = 0, key: str = "doc_id", text: str = "text") -> DataFrame:
+@lru_cache(maxsize=1)
+def _ids_of(definition: str) -> _Ids:
+    """The remembered words of a tokenizer; the tasks of one worker share them."""
+    from tokenizers import Tokenizer
+
+    return _Ids(Tokenizer.from_str(definition))
+
+
+def tokenized_pieces(docs: DataFrame, tokenizer: str, limit: int, end_id: int = 0, key: str = "doc_id", text: str = "text", checksums: bool = False) -> DataFrame:
     """Every document's token ids with ``end_id`` after them, cut into pieces of at most ``limit``.
 
     ``tokenizer`` is the path of a tokenizer file whose tokens never span white space,
     so words are encoded once each. Returns ``id``, ``piece`` (from 0), ``start``,
-    ``length`` and ``ids`` (little-endian unsigned 32-bit), stored. A null text is
-    empty and gives one piece with the end id.
+    ``length`` and ``ids`` (little-endian unsigned 32-bit) or, with ``checksums``,
+    ``ids_crc32`` in their place; stored. A null text is empty and gives one piece with the end id.
     """
     with open(tokenizer, encoding="utf-8") as f:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())  # executors need not see the file
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        ids = _Ids(Tokenizer.from_str(definition.value))
+        ids = _ids_of(definition.value)
         for b in batches:
-            at, rows = [], []
-            for n, encoded in enumerate(_encoded(ids, b.column("text"))):
-                whole = encoded + end
-                for piece, start in enumerate(range(0, len(whole), 4 * limit)):
-                    part = whole[start : start + 4 * limit]
-                    at.append(n)
-                    rows.append((piece, start // 4, len(part) // 4, part))
-            piece, start, length, held = zip(*rows) if rows else ((), (), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [b.column("id").take(pa.array(at, pa.int64())), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(held, pa.binary())],
-                ["id", "piece", "start", "length", "ids"],
-            )
+            for first, texts in _together(b.column("text")):
+                at, rows = [], []
+                for n, encoded in enumerate(_encoded(ids, texts), first):
+                    whole = encoded + end
+                    for piece, start in enumerate(range(0, len(whole), 4 * limit)):
+                        part = whole[start : start + 4 * limit]
+                        at.append(n)
+                        rows.append((piece, start // 4, len(part) // 4, crc32(part) if checksums else part))
+                piece, start, length, held = zip(*rows)
+                yield pa.RecordBatch.from_arrays(
+                    [b.column("id").take(pa.array(at, pa.int64())), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(held, pa.int64() if checksums else pa.binary())],
+                    ["id", "piece", "start", "length", last],
+                )
 
     rows = docs.select(F.col(key).alias("id"), text_of(text).alias("text"))
+    last = "ids_crc32" if checksums else "ids"
     schema = (
         T.StructType([rows.schema["id"]])
         .add("piece", "integer")
         .add("start", "long")
         .add("length", "long")
-        .add("ids", "binary")
+        .add(last, "long" if checksums else "binary")
     )
     return stored(rows.mapInArrow(run, schema), "pieces")
 
 
-def _encoded(ids: _Ids, texts: pa.Array) -> Iterator[bytes]:
-    """The ids of each text; new words are learned for many texts at a time."""
-    for at in range(0, len(texts), TOGETHER):
-        words = [t.encode("utf-8", "surrogatepass").split() for t in texts[at : at + TOGETHER].to_pylist()]
-        ids.learn(set().union(*words))
-        for w in words:
-            yield b"".join(map(ids.__getitem__, w))
+def _together(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
+    """Texts in lists of bounded size, each with the place of its first."""
+    first, size, found = 0, 0, []
+    for at, text in enumerate(texts):
+        found.append(text.as_py())
+        size += len(found[-1])
+        if len(found) == TOGETHER or size > LETTERS:
+            yield first, found
+            first, size, found = at + 1, 0, []
+    if found:
+        yield first, found
+
+
+def _encoded(ids: _Ids, texts: list[str]) -> Iterator[bytes]:
+    """The ids of each text; new words are learned for all texts at once."""
+    words = [t.encode("utf-8", "surrogatepass").split() for t in texts]
+    ids.learn(set().union(*words))
+    for w in words:
+        yield b"".join(map(ids.__getitem__, w))
 
 
 def _exact(gap: int, left: np.ndarray) -> list[int]:
@@ -171,9 +196,5 @@ def pack_documents(docs: DataFrame, tokenizer: str, limit: int = 2048, key: str
     Returns the key, ``piece``, ``start``, ``length``, ``ids_crc32``, ``sequence_id`` and
     ``offset``. ``tokenized_pieces`` has the ids themselves. Other columns are ignored.
     """
-    pieces = tokenized_pieces(docs, tokenizer, limit, key=key, text=text)
-    return packed(with_crc(pieces), limit).withColumnRenamed("id", key)
-
-
-def with_crc(pieces: DataFrame) -> DataFrame:
-    return pieces.select("id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    pieces = tokenized_pieces(docs, tokenizer, limit, key=key, text=text, checksums=True)
+    return packed(pieces, limit).withColumnRenamed("id", key)
