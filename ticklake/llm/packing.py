@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from .common import numbered, stored, text_of, with_row
 
 #: Words whose ids a worker remembers, and how many of them it keeps when it makes room.
-REMEMBERED, KEPT = 400_000, 100_000
+REMEMBERED, KEPT = 900_000, 300_000
 #: Texts whose words are split, looked up and handed on together, and letters at most before the last.
 TOGETHER, LETTERS = 256, 2_000_000
 
