@@ -20,8 +20,8 @@ from pyspark.sql import types as T
 
 from .common import numbered, stored, text_of, with_row
 
-#: Words whose ids a worker remembers, and how many of them it keeps when it makes room.
-REMEMBERED, KEPT = 900_000, 300_000
+#: Words whose ids a task remembers, and how many of them it keeps when it makes room or ends.
+REMEMBERED, KEPT = 700_000, 200_000
 #: Texts whose words are split, looked up and handed on together, and letters at most before the last.
 TOGETHER, LETTERS = 256, 2_000_000
 
@@ -33,12 +33,16 @@ class _Ids(dict):
         super().__init__()
         self.tokenizer = tokenizer
 
+    def shrink(self) -> None:
+        """Keep the words met first, which are the frequent ones."""
+        first = dict(islice(self.items(), KEPT))
+        self.clear()
+        self.update(first)
+
     def learn(self, words: set[bytes]) -> None:
         new = [w for w in words if w not in self]
-        if len(self) + len(new) > REMEMBERED:  # words met first are the frequent ones
-            first = dict(islice(self.items(), KEPT))
-            self.clear()
-            self.update(first)
+        if len(self) + len(new) > REMEMBERED:
+            self.shrink()
             new = [w for w in words if w not in self]
         for at in range(0, len(new), 10_000):
             part = new[at : at + 10_000]
@@ -84,6 +88,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, limit: int, end_id: int =
                     [b.column("id").take(pa.array(at, pa.int64())), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(held, pa.int64() if checksums else pa.binary())],
                     ["id", "piece", "start", "length", last],
                 )
+        ids.shrink()  # the worker goes on to other work
 
     rows = docs.select(F.col(key).alias("id"), text_of(text).alias("text"))
     last = "ids_crc32" if checksums else "ids"
