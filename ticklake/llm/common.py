@@ -38,7 +38,7 @@ def fresh(df: DataFrame, name: str) -> str:
 def addressable(df: DataFrame) -> DataFrame:
     """``df`` itself if its rows have places in Parquet files, else a stored copy."""
     try:
-        df.select("_metadata.row_index")
+        df.select(df.metadataColumn("_metadata")["row_index"])
         return df
     except AnalysisException:
         return stored(df, "rows")
@@ -51,8 +51,9 @@ def with_row(df: DataFrame, *columns: Column, name: str = "row") -> DataFrame:
     Ids in the data may be null or repeated; this never is. Two jobs over the same
     rows see the same identities if ``df`` went through ``addressable`` first.
     """
-    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at"))
-    return addressable(df).select(*(columns or ["*"]), place.alias(name))
+    df = addressable(df)
+    file = df.metadataColumn("_metadata")  # also where the data have a column of that name
+    return df.select(*(columns or ["*"]), F.struct(F.xxhash64(file["file_path"]).alias("file"), file["row_index"].alias("at")).alias(name))
 
 
 def text_of(column: str) -> Column:
