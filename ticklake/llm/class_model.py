@@ -1,20 +1,21 @@
 """Language-model scores from word classes (a Brown class bigram model).
 
 A word's probability is that of its class after the class before, times that of the
-word within its class. Frequent words are sorted into classes by exchange: each moves
-to the class under which its neighbours are most likely. All others belong to a class
-by their form. Word and pair counts cover the whole training corpus.
+word within its class. Every word of the training texts gets its class by exchange: it
+moves to the class under which its neighbours are most likely. The most frequent words
+start this with a table of their pairs; all others follow on Spark, from counts of the
+classes beside them, and again once their neighbours have moved. Only words never seen
+in training go by their form.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass
-from types import SimpleNamespace
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,13 +23,15 @@ from pyspark.sql import functions as F
 from .common import stored, text_of
 from .simhash import LOWER_AZ
 
-#: Words that take part in the exchange, and their classes.
+#: Words that start the exchange, and their classes.
 CLUSTERED, CLASSES = 3000, 40
-#: Words whose counts every task holds; counts of rarer ones are joined.
+#: Words that every task holds; classes and counts of rarer ones are joined.
 HELD = 200_000
 ROUNDS = 12
-#: Pseudo-count of the plain word model, and of words within the classes by form.
-PLAIN, BY_FORM = 0.1, 0.3
+#: Rounds in which all other words choose their classes.
+SPREAD_ROUNDS = 2
+#: Pseudo-count of the plain word model, and of words within a class.
+PLAIN, WITHIN = 0.1, 0.3
 #: Weight of a class's overall share in its share after another class.
 BACK_OFF = 2.0
 #: The end of a text is a token too; no word is empty.
@@ -44,13 +47,23 @@ def tokens(text: str) -> list[bytes]:
 
 
 def form(word: bytes) -> int:
-    """Class of a word that is not clustered: its last sign, and whether it is plain ASCII."""
+    """Class in which a word begins: by its last sign, and whether it is plain ASCII."""
     last = word[-1] if word else 0
     sign = FORMS.find(last) + 3 if last in FORMS else 2 if 48 <= last < 58 else 1
     return 2 * sign + word.isascii()
 
 
 FORM_CLASSES = 2 * (len(FORMS) + 3)
+ALL_CLASSES = CLASSES + FORM_CLASSES
+
+
+def rare_code(word: bytes) -> int:
+    """A negative number for a word that tasks do not hold: 57 bits of a hash, then its form."""
+    return ~(xxhash.xxh64_intdigest(word) >> 7 << 6 | form(word))
+
+
+def form_of_code(codes: np.ndarray) -> np.ndarray:
+    return ~codes & 63
 
 
 def held_out(key: str) -> Column:
@@ -82,32 +95,59 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return stored(texts.mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
 
 
-def pair_counts(texts: DataFrame, ids) -> DataFrame:
-    """``(a, b, n)``: how often symbol ``b`` follows ``a``, stored. A symbol is a clustered
-    word or, after these, a form; the end of a text comes before its first word."""
+def encoded(rows: DataFrame, ids) -> DataFrame:
+    """``rows`` with ``text`` replaced by its ``words`` as numbers, and a number ``at`` of their own, stored.
+
+    A held word is its rank by frequency, any other its ``rare_code``.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, at = ids.value, TaskContext.get().partitionId() << 40
+        for whole in batches:
+            for b in _slices(whole):
+                words = [np.array([known[w] if w in known else rare_code(w) for w in tokens(t)], np.int64) for t in b.column("text").to_pylist()]
+                yield _table({"id": b.column("id"), "held_out": b.column("held_out"), "at": pa.array(np.arange(at, at + len(words))), "words": pa.array(words, pa.list_(pa.int64()))})
+                at += len(words)
+
+    schema = rows.select("id", "held_out", F.lit(0).cast("long").alias("at"), F.array().cast("array<long>").alias("words")).schema
+    return stored(rows.mapInArrow(run, schema), "encoded")
+
+
+def _slices(batch: pa.RecordBatch, rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """A batch in parts, so that what is derived from it stays small."""
+    return (batch.slice(i, rows) for i in range(0, batch.num_rows, rows))
+
+
+def _before(values: np.ndarray) -> np.ndarray:
+    """What stands before each token of whole texts; before the first one that is the end of a text."""
+    return np.append(values[-1:], values[:-1])
+
+
+def _counted(texts: DataFrame, symbols: Callable[[pa.RecordBatch], np.ndarray], size: int) -> DataFrame:
+    """``(a, b, n)``: how often symbol ``b`` follows ``a`` in encoded texts; symbols are below ``size``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, size, waiting, held = ids.value, CLUSTERED + FORM_CLASSES, [], 0
+        waiting, held = [np.empty(0, np.int64)], 0
 
         def out() -> pa.RecordBatch:
-            pair, n = np.unique(np.concatenate(waiting) if waiting else np.empty(0, np.int64), return_counts=True)
+            pair, n = np.unique(np.concatenate(waiting), return_counts=True)
             return _table({"a": pa.array(pair // size), "b": pa.array(pair % size), "n": pa.array(n)})
 
-        for b in batches:
-            for text in b.column("text").to_pylist():
-                found = np.array([known[w] if w in known else CLUSTERED + form(w) for w in tokens(text)], dtype=np.int64)
-                waiting.append(np.append(found[-1:], found[:-1]) * size + found)
+        for whole in batches:
+            for b in _slices(whole):
+                found = symbols(b).astype(np.int64)
+                waiting.append(_before(found) * size + found)
                 held += len(found)
-                if held > 10 * FLUSH:
+                if held > 5 * FLUSH:
                     yield out()
-                    waiting, held = [], 0
+                    waiting, held = waiting[:1], 0
         yield out()
 
-    return stored(texts.mapInArrow(run, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n")), "pair-counts")
+    return texts.mapInArrow(run, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
 
 
 def pair_table(pairs: DataFrame) -> np.ndarray:
-    """``pair_counts`` as a square table.
+    """Counts of pairs of symbols as a square table.
 
     Its size is that of the symbols, about 3,000 squared, however large the corpus is.
     """
@@ -133,58 +173,159 @@ def exchange(pairs: np.ndarray, rounds: int = ROUNDS) -> tuple[np.ndarray, np.nd
     return classes, member.T @ (pairs @ member)
 
 
-@dataclass
-class Model:
-    """What a task needs to score texts.
+def _class_pairs(texts: DataFrame, classes: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+    """How often each class follows each."""
+    table = np.zeros((ALL_CLASSES, ALL_CLASSES))
+    for a, b, n in _counted(texts, classes, ALL_CLASSES).collect():
+        table[a, b] = n
+    return table
 
-    ``ids``: held words to a place in ``plain`` (their log10 probability in the plain
-    model), ``within`` (in their class) and ``class_of``. ``step``: log10 probability of a
-    class after a class. ``unseen``: of a word never seen, within each form's class.
-    """
 
-    ids: dict[bytes, int]
-    class_of: np.ndarray
-    plain: np.ndarray
-    within: np.ndarray
-    step: np.ndarray
-    unseen: np.ndarray
-    unseen_plain: float
+def _neighbours(texts: DataFrame, shared) -> DataFrame:
+    """``(word, beside, n)``: the classes before and after each word that is not clustered, as one number."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        class_of, waiting, held = shared.value, [np.empty(0, np.int64)], 0
+        kinds = ALL_CLASSES**2
 
-def fit(texts: DataFrame) -> tuple[Model, DataFrame, int]:
-    """The model, the stored counts of words that it does not hold, and the training tokens."""
-    counts = word_counts(texts)
-    spark = texts.sparkSession
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = [(bytes(r["word"]), r["n"]) for r in counts.orderBy(F.desc("n"), "word").limit(HELD).collect()]
-    ids = {w: i for i, (w, _) in enumerate(top)}
-    pairs = pair_counts(texts, spark.sparkContext.broadcast({w: i for w, i in ids.items() if i < CLUSTERED}))
-    classes, follows = exchange(pair_table(pairs))
+        def out() -> pa.RecordBatch:
+            key, n = np.unique(np.concatenate(waiting), return_counts=True)
+            return _table({"word": pa.array(key // kinds), "beside": pa.array((key % kinds).astype(np.int16)), "n": pa.array(n)})
+
+        for whole in batches:
+            for b in _slices(whole):
+                words = b.column("words").flatten().to_numpy()
+                classes = _first_classes(words, class_of).astype(np.int64)
+                beside = _before(classes) * ALL_CLASSES + np.append(classes[1:], classes[:1])
+                common = words >= CLUSTERED
+                waiting.append(words[common] * kinds + beside[common])
+                held += len(waiting[-1])
+                rare = words < 0
+                yield _table({"word": pa.array(words[rare]), "beside": pa.array(beside[rare].astype(np.int16)), "n": pa.array(np.ones(rare.sum(), np.int64))})
+                if held > 5 * FLUSH:
+                    yield out()
+                    waiting, held = waiting[:1], 0
+        yield out()
+
+    return texts.mapInArrow(run, "word long, beside short, n long")
+
+
+def _first_classes(words: np.ndarray, class_of: np.ndarray) -> np.ndarray:
+    """Classes of held words, and by form of all others."""
+    return np.where(words >= 0, class_of[np.maximum(words, 0)], CLASSES + form_of_code(words))
+
+
+def _chosen(neighbours: DataFrame, follows: np.ndarray, prior: np.ndarray, forms) -> DataFrame:
+    """``(word, class, n, form)``: for each word the class under which its neighbours are most likely, stored.
+
+    ``prior``: log share of each class among words of each form, which tells more than
+    chance about words with few neighbours.
+    """
+    after, before = (np.log((m + 0.5) / (m + 0.5).sum(axis=1, keepdims=True)) for m in (follows, follows.T))
+    odds = (before.T[:, None, :] + after.T[None, :, :]).reshape(-1, ALL_CLASSES).astype(np.float32)
+    shared = neighbours.sparkSession.sparkContext.broadcast((odds, prior))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (table, usual), form_of = shared.value, forms.value
+        word, score, n = np.empty(0, np.int64), np.empty((0, ALL_CLASSES), np.float32), np.empty(0, np.int64)
+
+        def out(part: slice) -> pa.RecordBatch:
+            w = word[part]
+            its_form = np.where(w >= 0, form_of[np.maximum(w, 0)], form_of_code(w)).astype(np.int16)
+            return _table({"word": pa.array(w), "class": pa.array((score[part] + usual[its_form]).argmax(axis=1).astype(np.int16)), "n": pa.array(n[part]), "form": pa.array(its_form)})
 
-    def count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            yield _table({"form": pa.array([form(w) for w in b.column("word").to_pylist()], pa.int64()), "n": b.column("n")})
-
-    n = np.array([c for _, c in top], dtype=float)
-    size = len(follows)
-    inside = np.bincount(classes[: min(CLUSTERED, len(n))], n[:CLUSTERED], minlength=size)  # tokens in each class
-    kinds = np.zeros(size)  # words seen, and as many unseen ones as were seen once
-    by_form = counts.mapInArrow(count_forms, "form long, n long").groupBy("form").agg(F.sum("n"), F.count(F.lit(1)) + F.count_if(F.col("n") == 1))
-    for f, tokens_in, words_in in by_form.collect():
-        inside[CLASSES + f] += tokens_in
-        kinds[CLASSES + f] += words_in + 1
-    for i, (w, c) in enumerate(top[:CLUSTERED]):
-        inside[CLASSES + form(w)] -= c
-        kinds[CLASSES + form(w)] -= 1 + (c == 1)
-    class_of = np.array([classes[i] if i < CLUSTERED else CLASSES + form(w) for i, (w, _) in enumerate(top)], dtype=np.int64)
-    weight = np.where(np.arange(size) < CLASSES, 0.0, BY_FORM)
-    room = np.log10(np.maximum(inside, 0) + weight * np.maximum(kinds, 1) + 1e-9)
-    share = (follows.sum(axis=0) + 0.1) / (follows.sum() + 0.1 * size)
-    step = np.log10((follows + BACK_OFF * share) / (follows.sum(axis=1, keepdims=True) + BACK_OFF))
-    scale = np.log10(total + PLAIN * (distinct + 1))
-    model = Model(ids, class_of, np.log10(n + PLAIN) - scale, np.log10(n + weight[class_of]) - room[class_of] if len(n) else n, step, np.log10(BY_FORM) - room[CLASSES:], np.log10(PLAIN) - scale)
-    rare = counts.join(spark.createDataFrame([(w,) for w, _ in top], "word binary"), "word", "left_anti") if len(top) == HELD else counts.limit(0)
-    return model, rare, total
+            if not b.num_rows:
+                continue
+            more, times = b.column("word").to_numpy(), b.column("n").to_numpy()
+            # the last word so far may go on in this batch
+            words, counts = np.concatenate((word[-1:], more)), np.concatenate((n[-1:], times))
+            scores = np.concatenate((score[-1:], table[b.column("beside").to_numpy()] * times[:, None].astype(np.float32)))
+            heads = np.flatnonzero(np.concatenate(([True], words[1:] != words[:-1])))
+            word, score, n = words[heads], np.add.reduceat(scores, heads, axis=0), np.add.reduceat(counts, heads)
+            yield out(slice(None, -1))
+        yield out(slice(-1, None))
+
+    together = neighbours.repartition("word").sortWithinPartitions("word")
+    return stored(together.mapInArrow(run, "word long, class short, n long, form short"), "word-classes")
+
+
+def _looked_up(b: pa.RecordBatch, model: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words, classes and training counts of all tokens of encoded texts, which carry those of their ``rare`` words."""
+    words = b.column("words").flatten().to_numpy()
+    classes = np.where(words >= 0, model["class_of"][np.maximum(words, 0)], model["unseen"][form_of_code(words) % FORM_CLASSES])
+    counts = np.where(words >= 0, model["n"][np.maximum(words, 0)], 0)
+    rare = b.column("rare").flatten()
+    if len(rare):
+        known, first = np.unique(rare.field("word").to_numpy(), return_index=True)
+        place = np.minimum(np.searchsorted(known, words), len(known) - 1)
+        hit = known[place] == words
+        classes[hit] = rare.field("class").to_numpy()[first][place[hit]]
+        counts[hit] = rare.field("n").to_numpy()[first][place[hit]]
+    return words, classes, counts
+
+
+def fit(rows: DataFrame) -> tuple[dict, DataFrame]:
+    """The model, and all texts encoded, each with the classes and counts of its ``rare`` words.
+
+    The model is a dictionary of plain values: ``class_of`` and ``n`` (training count) of held
+    words, the class of ``unseen`` words of each form, ``step`` (log10 probability of a class
+    after a class), ``room`` (log10 of what a class's counts are divided by), ``total`` and
+    ``distinct`` words.
+    """
+    context = rows.sparkSession.sparkContext
+    counts = word_counts(rows.filter(~F.col("held_out")).select("text"))
+    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    top = counts.orderBy(F.desc("n"), "word").limit(HELD).toArrow()
+    held = top["word"].to_pylist()
+    n = np.append(top["n"].to_numpy(), 0)  # never empty
+    forms = np.array([*map(form, held), 0], np.int16)
+    texts = encoded(rows, context.broadcast({w: i for i, w in enumerate(held)}))
+    training = texts.filter(~F.col("held_out")).select("words")
+    shared_forms = context.broadcast(forms)
+
+    def symbols(b: pa.RecordBatch) -> np.ndarray:
+        words = b.column("words").flatten().to_numpy()
+        return np.where((words >= 0) & (words < CLUSTERED), words, CLUSTERED + np.where(words >= 0, shared_forms.value[np.maximum(words, 0)], form_of_code(words)))
+
+    classes, follows = exchange(pair_table(stored(_counted(training, symbols, CLUSTERED + FORM_CLASSES), "pair-counts")))
+    class_of = np.concatenate((classes[: min(CLUSTERED, len(n))], CLASSES + forms[CLUSTERED:])).astype(np.int16)
+    for turn in range(SPREAD_ROUNDS):
+        last = turn == SPREAD_ROUNDS - 1  # rarer words are neighbours by form until then
+        now = context.broadcast(class_of)
+        if turn:
+            follows = _class_pairs(training, lambda b, now=now: _first_classes(b.column("words").flatten().to_numpy(), now.value))
+        beside = _neighbours(training, now)
+        usual = np.ones((FORM_CLASSES, ALL_CLASSES))
+        if turn:
+            np.add.at(usual, (forms, class_of), n)
+        chosen = _chosen(beside if last else beside.filter("word >= 0"), follows, np.log(usual / usual.sum(axis=1, keepdims=True)), shared_forms)
+        moved = chosen.filter("word >= 0").select("word", "class").toArrow()
+        class_of = class_of.copy()
+        class_of[moved["word"].to_numpy()] = moved["class"].to_numpy()
+
+    # What each class holds: tokens, words, and words seen once, of which as many again may be unseen.
+    started = min(CLUSTERED, len(held))
+    inside, kinds, once = np.zeros(ALL_CLASSES), np.ones(ALL_CLASSES), np.zeros((FORM_CLASSES, ALL_CLASSES))
+    np.add.at(inside, class_of[:started], n[:started])
+    np.add.at(kinds, class_of[:started], 1 + (n[:started] == 1))
+    np.add.at(once, (forms[:started], class_of[:started]), n[:started] == 1)
+    for f, c, tokens_in, words_in, single in chosen.groupBy("form", "class").agg(F.sum("n"), F.count(F.lit(1)), F.count_if(F.col("n") == 1)).collect():
+        inside[c] += tokens_in
+        kinds[c] += words_in + single
+        once[f, c] += single
+    unseen = np.where(once.any(axis=1), once.argmax(axis=1), once.sum(axis=0).argmax()).astype(np.int16)
+    model = {"class_of": class_of, "n": n, "unseen": unseen, "room": np.log10(inside + WITHIN * kinds), "total": total, "distinct": distinct}
+
+    rare = chosen.filter("word < 0").select("word", "class", "n")
+    of_text = texts.select("at", F.explode(F.array_distinct(F.filter("words", lambda w: w < 0))).alias("word")).join(rare, "word")
+    of_text = of_text.groupBy("at").agg(F.collect_list(F.struct("word", "class", "n")).alias("rare"))
+    texts = stored(texts.join(of_text, "at", "left").drop("at"), "classed")
+
+    shared = context.broadcast(model)
+    follows = _class_pairs(texts.filter(~F.col("held_out")).select("words", "rare"), lambda b: _looked_up(b, shared.value)[1])
+    share = (follows.sum(axis=0) + 0.1) / (follows.sum() + 0.1 * ALL_CLASSES)
+    return model | {"step": np.log10((follows + BACK_OFF * share) / (follows.sum(axis=1, keepdims=True) + BACK_OFF))}, texts
 
 
 def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -197,61 +338,34 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     columns are ignored.
     """
     rows = docs.select(F.col(key).alias("id"), held_out(key).alias("held_out"), text_of(text).alias("text"))
-    model, rare, total = fit(rows.filter(~F.col("held_out")).select("text"))
-    shared = docs.sparkSession.sparkContext.broadcast(vars(model))  # plain values, which load without this library
+    model, texts = fit(rows)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m, at = SimpleNamespace(**shared.value), TaskContext.get().partitionId() << 40
-        for b in batches:
-            found = []
-            for text in b.column("text").to_pylist():
-                words = tokens(text)
-                ids = np.array([m.ids.get(w, -1) for w in words], dtype=np.int64)
-                known = ids >= 0
-                held, others = ids[known], [words[i] for i in np.flatnonzero(~known)]
-                forms = np.array([form(w) for w in others], dtype=np.int64)
-                classes = np.empty(len(words), np.int64)
-                classes[known], classes[~known] = m.class_of[held], CLASSES + forms
-                before = np.append(classes[-1:], classes[:-1])
-                score = m.step[before, classes].sum() + m.within[held].sum() + m.unseen[forms].sum()
-                found.append((at, len(words), len(held), float(m.plain[held].sum() + m.unseen_plain * len(others)), float(score), others))
-                at += 1
-            at_, size, seen, base, score, others = zip(*found) if found else ((),) * 6
-            yield _table(
-                {
-                    "id": b.column("id"),
-                    "held_out": b.column("held_out"),
-                    "at": pa.array(at_, pa.int64()),
-                    "n_tokens": pa.array(size, pa.int64()),
-                    "n_known": pa.array(seen, pa.int64()),
-                    "base_score": pa.array(base, pa.float64()),
-                    "score": pa.array(score, pa.float64()),
-                    "others": pa.array(others, pa.list_(pa.binary())),
+        m = shared.value
+        scale = np.log10(m["total"] + PLAIN * (m["distinct"] + 1))
+        for whole in batches:
+            for b in _slices(whole):
+                _, classes, counts = _looked_up(b, m)
+                size = b.column("words").value_lengths().to_numpy().astype(np.int64)
+                first = np.cumsum(size) - size
+                found = {
+                    "n_tokens": size,
+                    "n_known": np.add.reduceat((counts > 0).astype(np.int64), first),
+                    "base_score": np.add.reduceat(np.log10(counts + PLAIN) - scale, first),
+                    "score": np.add.reduceat(m["step"][_before(classes), classes] + np.log10(counts + WITHIN) - m["room"][classes], first),
                 }
-            )
+                yield _table({"id": b.column("id"), "held_out": b.column("held_out"), **{c: pa.array(x) for c, x in found.items()}})
 
     zero, none = F.lit(0).cast("long"), F.lit(0.0)
-    schema = rows.select("id", "held_out", zero.alias("at"), zero.alias("n_tokens"), zero.alias("n_known"), none.alias("base_score"), none.alias("score"), F.array().cast("array<binary>").alias("others")).schema
-    scored = rows.mapInArrow(run, schema)
-    scored = stored(scored.withColumn("others", F.transform("others", lambda w: F.xxhash64(w))), "scores")
-
-    def more(seen: float) -> Column:  # than a word never seen has
-        return F.sum(F.log10(F.col("n") + seen) - F.log10(F.lit(seen)))
-
-    rest = (
-        scored.select("at", F.explode("others").alias("word"))
-        .join(rare.select(F.xxhash64("word").alias("word"), "n"), "word")
-        .groupBy("at")
-        .agg(F.count(F.lit(1)).alias("known"), more(PLAIN).alias("base"), more(BY_FORM).alias("classed"))
-    )
-    score = F.col("score") + F.coalesce("classed", none)
-    return scored.drop("others").join(rest, "at", "left").select(
+    schema = rows.select("id", "held_out", zero.alias("n_tokens"), zero.alias("n_known"), none.alias("base_score"), none.alias("score")).schema
+    return texts.mapInArrow(run, schema).select(
         F.col("id").alias(key),
         "held_out",
         "n_tokens",
-        (F.col("n_known") + F.coalesce("known", zero)).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("base", none)).alias("base_score"),
-        score.alias("score"),
-        F.pow(F.lit(10.0), -score / F.col("n_tokens")).alias("perplexity"),
+        "n_known",
+        F.lit(model["total"]).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"),
     )
