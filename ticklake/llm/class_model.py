@@ -98,7 +98,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
 def encoded(rows: DataFrame, ids) -> DataFrame:
     """``rows`` with ``text`` replaced by its ``words`` as numbers, and a number ``at`` of their own, stored.
 
-    A held word is its rank by frequency, any other its ``rare_code``.
+    A held word is its rank by frequency. Any other is -1, and ``codes`` has its ``rare_code``.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,13 +106,28 @@ def encoded(rows: DataFrame, ids) -> DataFrame:
         for whole in batches:
             for b in _slices(whole):
                 words = [np.array([known[w] if w in known else rare_code(w) for w in tokens(t)], np.int64) for t in b.column("text").to_pylist()]
-                yield _table({"id": b.column("id"), "held_out": b.column("held_out"), "at": pa.array(np.arange(at, at + len(words))), "words": pa.array(words, pa.list_(pa.int64()))})
+                yield _table(
+                    {
+                        "id": b.column("id"),
+                        "held_out": b.column("held_out"),
+                        "at": pa.array(np.arange(at, at + len(words))),
+                        "words": pa.array([np.maximum(w, -1).astype(np.int32) for w in words], pa.list_(pa.int32())),
+                        "codes": pa.array([w[w < 0] for w in words], pa.list_(pa.int64())),
+                    }
+                )
                 at += len(words)
 
-    schema = rows.select("id", "held_out", F.lit(0).cast("long").alias("at"), F.array().cast("array<long>").alias("words")).schema
+    schema = rows.select("id", "held_out", F.lit(0).cast("long").alias("at"), F.array().cast("array<int>").alias("words"), F.array().cast("array<long>").alias("codes")).schema
     return stored(rows.mapInArrow(run, schema), "encoded")
 
 
+def _words(b: pa.RecordBatch) -> np.ndarray:
+    """All words of encoded texts, as ranks and rare codes."""
+    words = b.column("words").flatten().to_numpy().astype(np.int64)
+    words[words < 0] = b.column("codes").flatten().to_numpy()
+    return words
+
+
 def _slices(batch: pa.RecordBatch, rows: int = 1000) -> Iterator[pa.RecordBatch]:
     """A batch in parts, so that what is derived from it stays small."""
     return (batch.slice(i, rows) for i in range(0, batch.num_rows, rows))
@@ -194,7 +209,7 @@ def _neighbours(texts: DataFrame, shared) -> DataFrame:
 
         for whole in batches:
             for b in _slices(whole):
-                words = b.column("words").flatten().to_numpy()
+                words = _words(b)
                 classes = _first_classes(words, class_of).astype(np.int64)
                 beside = _before(classes) * ALL_CLASSES + np.append(classes[1:], classes[:1])
                 common = words >= CLUSTERED
@@ -252,7 +267,7 @@ def _chosen(neighbours: DataFrame, follows: np.ndarray, prior: np.ndarray, forms
 
 def _looked_up(b: pa.RecordBatch, model: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Words, classes and training counts of all tokens of encoded texts, which carry those of their ``rare`` words."""
-    words = b.column("words").flatten().to_numpy()
+    words = _words(b)
     classes = np.where(words >= 0, model["class_of"][np.maximum(words, 0)], model["unseen"][form_of_code(words) % FORM_CLASSES])
     counts = np.where(words >= 0, model["n"][np.maximum(words, 0)], 0)
     rare = b.column("rare").flatten()
@@ -281,11 +296,11 @@ def fit(rows: DataFrame) -> tuple[dict, DataFrame]:
     n = np.append(top["n"].to_numpy(), 0)  # never empty
     forms = np.array([*map(form, held), 0], np.int16)
     texts = encoded(rows, context.broadcast({w: i for i, w in enumerate(held)}))
-    training = texts.filter(~F.col("held_out")).select("words")
+    training = texts.filter(~F.col("held_out")).select("words", "codes")
     shared_forms = context.broadcast(forms)
 
     def symbols(b: pa.RecordBatch) -> np.ndarray:
-        words = b.column("words").flatten().to_numpy()
+        words = _words(b)
         return np.where((words >= 0) & (words < CLUSTERED), words, CLUSTERED + np.where(words >= 0, shared_forms.value[np.maximum(words, 0)], form_of_code(words)))
 
     classes, follows = exchange(pair_table(stored(_counted(training, symbols, CLUSTERED + FORM_CLASSES), "pair-counts")))
@@ -294,7 +309,7 @@ def fit(rows: DataFrame) -> tuple[dict, DataFrame]:
         last = turn == SPREAD_ROUNDS - 1  # rarer words are neighbours by form until then
         now = context.broadcast(class_of)
         if turn:
-            follows = _class_pairs(training, lambda b, now=now: _first_classes(b.column("words").flatten().to_numpy(), now.value))
+            follows = _class_pairs(training, lambda b, now=now: _first_classes(_words(b), now.value))
         beside = _neighbours(training, now)
         usual = np.ones((FORM_CLASSES, ALL_CLASSES))
         if turn:
@@ -318,12 +333,12 @@ def fit(rows: DataFrame) -> tuple[dict, DataFrame]:
     model = {"class_of": class_of, "n": n, "unseen": unseen, "room": np.log10(inside + WITHIN * kinds), "total": total, "distinct": distinct}
 
     rare = chosen.filter("word < 0").select("word", "class", "n")
-    of_text = texts.select("at", F.explode(F.array_distinct(F.filter("words", lambda w: w < 0))).alias("word")).join(rare, "word")
+    of_text = texts.select("at", F.explode(F.array_distinct("codes")).alias("word")).join(rare, "word")
     of_text = of_text.groupBy("at").agg(F.collect_list(F.struct("word", "class", "n")).alias("rare"))
     texts = stored(texts.join(of_text, "at", "left").drop("at"), "classed")
 
     shared = context.broadcast(model)
-    follows = _class_pairs(texts.filter(~F.col("held_out")).select("words", "rare"), lambda b: _looked_up(b, shared.value)[1])
+    follows = _class_pairs(texts.filter(~F.col("held_out")).select("words", "codes", "rare"), lambda b: _looked_up(b, shared.value)[1])
     share = (follows.sum(axis=0) + 0.1) / (follows.sum() + 0.1 * ALL_CLASSES)
     return model | {"step": np.log10((follows + BACK_OFF * share) / (follows.sum(axis=1, keepdims=True) + BACK_OFF))}, texts
 
