@@ -10,6 +10,7 @@ from conftest import page, pages_df
 
 from ticklake import schemas as S
 from ticklake.sources import pages as P
+from ticklake.sources import tables
 
 
 def _market_page(poll, no, n, cursor="c", start=0):
@@ -105,3 +106,14 @@ def test_text_after_a_body_spoils_it(spark):
     pages = pages_df(spark, [page(i, "markets", 1, b) for i, b in enumerate(bodies)])
     assert [r.poll_id for r in P.scan_pages(pages).collect()] == [2]
     assert sorted((r.poll_id, r.items) for r in P.page_cutoff(pages).collect()) == [(0, 0), (1, 0), (2, 1), (3, 0)]
+
+
+def test_a_row_group_of_large_pages_is_read_in_steps(spark, scratch):
+    # made-up bodies for this test, mostly blanks; together they exceed what one scan buffer can hold
+    rows, size = 3200, 700_000
+    made = {"poll_id": range(64), "endpoint": ["markets"] * 64, "page_no": [1] * 64, "fetched_at": [dt.datetime(2024, 5, 1)] * 64, "body": ["{}".ljust(size)] * 64}
+    batch = pa.RecordBatch.from_pydict(made, pa.schema([("poll_id", pa.int64()), ("endpoint", pa.string()), ("page_no", pa.int32()), ("fetched_at", pa.timestamp("us", "UTC")), ("body", pa.string())]))
+    pq.write_table(pa.Table.from_batches([batch] * (rows // 64)), f"{scratch}/landed_pages.parquet", compression="zstd", use_dictionary=False)
+    assert pq.ParquetFile(f"{scratch}/landed_pages.parquet").num_row_groups == 1
+    read = tables.landed_pages(spark, scratch).agg(F.count("*"), F.sum(F.octet_length("body"))).first()
+    assert tuple(read) == (rows, rows * size)

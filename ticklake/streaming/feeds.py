@@ -31,6 +31,7 @@ from ..operators import history as H
 from ..operators import normalize as N
 from ..plans.store import Store, flat_rows
 from ..sources import pages as P
+from ..sources.tables import prepare
 
 HISTORY_FEEDS = ("series", "markets", "trades", "tags", "sports")
 #: Where the direct stream keeps what it observed of each batch.
@@ -52,7 +53,7 @@ BATCH_BYTES = 10 * 2**30
 
 def read_stream(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
     """Files under ``path`` as they land, at most ``max_files`` or ``BATCH_BYTES`` in a batch."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # records may repeat a key
+    prepare(spark)
     bound = ("maxFilesPerTrigger", max_files) if max_files else ("maxBytesPerTrigger", BATCH_BYTES)
     return spark.readStream.schema(schema).option(*bound).parquet(stream_path(spark, path))
 
