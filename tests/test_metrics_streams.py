@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import random
 import re
 from decimal import Decimal
 
@@ -142,6 +143,15 @@ def test_checks_of_the_direct_stream(spark, scratch):
     assert missing.count() == 12 and missing.filter("check = 'exists' and status = 'FAIL'").count() == 5
 
 
+def test_the_pages_of_one_file_are_parsed_by_several_tasks(spark, scratch):
+    # made-up markets for this test, with random titles that hardly compress
+    rows = [page(n, "markets", 1, {"markets": [{"ticker": f"M{n}", "title": random.Random(n).randbytes(200_000).hex()}]}) for n in range(32)]
+    pages_df(spark, rows).coalesce(1).write.parquet(f"{scratch}/landing")
+    ST.run_direct(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck")
+    written = storage.read_batches(spark, f"{scratch}/out/markets").groupBy("_metadata.file_path").count().collect()
+    assert len(written) > 1 and sum(r["count"] for r in written) == 32
+
+
 def test_direct_stream_equals_batch_history(spark, data_dir, scratch):
     folder = f"{data_dir}/sf0.001"
     ST.run_direct(spark, tables.table_path(folder, tables.LANDED_PAGES), f"{scratch}/out", f"{scratch}/ck")

@@ -138,7 +138,7 @@ def run_direct(spark: SparkSession, pages_path: str, sink_root: str, checkpoint:
     stream = read_stream(spark, pages_path, S.LANDED_PAGES, max_files)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        for name, df in direct_history(batch).items():
+        for name, df in direct_history(P.spread(batch)).items():
             _write_measured(df, sink_root, name, batch_id)
 
     return run(stream, write, checkpoint, interval)
