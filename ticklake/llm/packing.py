@@ -14,6 +14,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,16 +23,25 @@ from .common import numbered, stored, text_of, with_row
 
 #: Words whose ids a task remembers, and how many of them it keeps when it makes room or ends.
 REMEMBERED, KEPT = 700_000, 200_000
-#: Texts whose words are split, looked up and handed on together, and letters at most before the last.
-TOGETHER, LETTERS = 256, 2_000_000
+#: Words that are encoded together, and a control character to stand between them.
+ENCODED, MARK = 1000, "\x01"
+#: Bytes of the texts whose words are looked up together, at most before the last.
+TOGETHER = 4_000_000
 
 
 class _Ids(dict):
     """Words to their token ids as little-endian 32-bit numbers, encoded when first asked for."""
 
     def __init__(self, tokenizer):
-        super().__init__()
+        super().__init__({b"": b""})
         self.tokenizer = tokenizer
+        mark = tokenizer.encode(MARK, add_special_tokens=False).ids
+        self.mark = mark[0] if len(mark) == 1 else -1
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        if suffix:
+            self.ends[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
 
     def shrink(self) -> None:
         """Keep the words met first, which are the frequent ones."""
@@ -39,17 +49,35 @@ class _Ids(dict):
         self.clear()
         self.update(first)
 
-    def learn(self, words: set[bytes]) -> None:
+    def learn(self, words: list[bytes]) -> None:
+        """Encode those of the distinct ``words`` that are new."""
         new = [w for w in words if w not in self]
         if len(self) + len(new) > REMEMBERED:
             self.shrink()
             new = [w for w in words if w not in self]
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            found = self.tokenizer.encode([w.decode("utf-8", "replace") for w in part], is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, dtype="<u4").tobytes()
-            ends = (4 * np.searchsorted(np.array(found.word_ids), np.arange(len(part) + 1))).tolist()
-            self.update(zip(part, (ids[i:j] for i, j in zip(ends, ends[1:]))))
+        texts = [w.decode("utf-8", "replace") for w in new]
+        letters = list(map(str.isalpha, texts))
+        for plain in (True, False):
+            keys, words = ([x for x, y in zip(found, letters) if y is plain] for found in (new, texts))
+            for at in range(0, len(keys), ENCODED):
+                self.update(zip(keys[at : at + ENCODED], self.encoded(words[at : at + ENCODED], plain)))
+
+    def encoded(self, words: list[str], plain: bool) -> Iterator[bytes]:
+        """The ids of each word. As one text they take half the time of single words.
+
+        Of ``plain`` words, letters only, the last token shows the end; others get a mark behind them.
+        """
+        [found] = self.tokenizer.encode_batch_fast([" ".join(words) if plain else f" {MARK} ".join([*words, ""])], add_special_tokens=False)
+        ids = np.array(found.ids, dtype="<u4")
+        last = np.flatnonzero(self.ends[ids] if plain else ids == self.mark)
+        starts, ends = np.append(0, last[:-1] + 1), last + plain
+        if len(last) != len(words):  # the tokenizer splits letters or has no such ends, or a word holds the mark
+            found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(found.ids, dtype="<u4")
+            places = np.searchsorted(np.array(found.word_ids), np.arange(len(words) + 1))
+            starts, ends = places[:-1], places[1:]
+        held = ids.tobytes()
+        return (held[i:j] for i, j in zip((4 * starts).tolist(), (4 * ends).tolist()))
 
 
 @lru_cache(maxsize=1)
@@ -102,25 +130,30 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, limit: int, end_id: int =
     return stored(rows.mapInArrow(run, schema), "pieces")
 
 
-def _together(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
-    """Texts in lists of bounded size, each with the place of its first."""
-    first, size, found = 0, 0, []
-    for at, text in enumerate(texts):
-        found.append(text.as_py())
-        size += len(found[-1])
-        if len(found) == TOGETHER or size > LETTERS:
-            yield first, found
-            first, size, found = at + 1, 0, []
-    if found:
-        yield first, found
-
-
-def _encoded(ids: _Ids, texts: list[str]) -> Iterator[bytes]:
-    """The ids of each text; new words are learned for all texts at once."""
-    words = [t.encode("utf-8", "surrogatepass").split() for t in texts]
-    ids.learn(set().union(*words))
-    for w in words:
-        yield b"".join(map(ids.__getitem__, w))
+def _together(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    """Texts in parts of bounded size, each with the place of its first."""
+    size = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
+    part = (np.cumsum(size) - size) // TOGETHER
+    first = np.flatnonzero(np.append(True, part[1:] != part[:-1])).tolist() if len(part) else []
+    for at, end in zip(first, [*first[1:], len(texts)]):
+        yield at, texts.slice(at, end - at)
+
+
+def _encoded(ids: _Ids, texts: pa.Array) -> Iterator[bytes]:
+    """The ids of each text. Every distinct word of all texts is looked up once."""
+    words = pc.ascii_split_whitespace(texts)
+    coded = words.flatten().dictionary_encode()
+    distinct = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+    ids.learn(distinct)
+    held = list(map(ids.__getitem__, distinct))
+    size = np.fromiter(map(len, held), np.int64, len(held)) // 4
+    word = coded.indices.to_numpy()
+    ends = np.append(0, np.cumsum(size[word]))
+    from_held = (np.cumsum(size) - size)[word] - ends[:-1]
+    all_ids = np.frombuffer(b"".join(held), "<u4")[np.arange(ends[-1]) + np.repeat(from_held, size[word])]
+    bounds = ends[words.offsets.to_numpy()].tolist()
+    for start, end in zip(bounds, bounds[1:]):
+        yield all_ids[start:end].tobytes()
 
 
 def _exact(gap: int, left: np.ndarray) -> list[int]:
