@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from .common import numbered, stored, text_of, with_row
 
 #: Words whose ids a task remembers, and how many of them it keeps when it makes room or ends.
-REMEMBERED, KEPT = 700_000, 200_000
+REMEMBERED, KEPT = 700_000, 120_000
 #: Words that are encoded together, and a control character to stand between them.
 ENCODED, MARK = 1000, "\x01"
 #: Bytes of the texts whose words are looked up together, at most before the last.

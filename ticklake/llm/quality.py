@@ -35,6 +35,11 @@ FEW_WORDS, SHORT = 6, 60
 LONE_SYMBOLS = re.compile(r"(?<!\S)[^\w\s]+(?!\S)")
 
 
+def _texts(batch: pa.RecordBatch) -> Iterator[str]:
+    """One text after the other; a list of all would hold the batch twice."""
+    return (t.as_py() for t in batch.column("text"))
+
+
 def _properties(text: str) -> tuple[float, ...]:
     """Words; characters; shares of words with symbols at the end, lone symbols, capitals among
     letters, other bytes than letters and white space, distinct words, and words that
@@ -155,7 +160,7 @@ def quality_scores(docs: DataFrame, reject_from: float = 0.9, key: str = "doc_id
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            yield pa.RecordBatch.from_arrays([b.column("row"), pa.array([votes(_properties(t)) for t in b.column("text").to_pylist()], pa.string())], ["row", "votes"])
+            yield pa.RecordBatch.from_arrays([b.column("row"), pa.array([votes(_properties(t)) for t in _texts(b)], pa.string())], ["row", "votes"])
 
     schema = rows.select("row", F.lit("").alias("votes")).schema
     voted = stored(rows.select("row", "text").mapInArrow(vote, schema), "votes")
@@ -164,7 +169,7 @@ def quality_scores(docs: DataFrame, reject_from: float = 0.9, key: str = "doc_id
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            found = [(features(t, p).tobytes(), poor[votes(p)]) for t in b.column("text").to_pylist() for p in [_properties(t)]]
+            found = [(features(t, p).tobytes(), poor[votes(p)]) for t in _texts(b) for p in [_properties(t)]]
             yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in found], pa.binary()), pa.array([p for _, p in found], pa.float64())], ["x", "poor"])
 
     below = [F.lit(x) for v, rate in sample_rates(counts, poor, SAMPLE).items() for x in (v, int(rate * HASHES))]
@@ -177,7 +182,7 @@ def quality_scores(docs: DataFrame, reject_from: float = 0.9, key: str = "doc_id
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            found = [(float(features(t, p) @ weight) + bias, votes(p)) for t in b.column("text").to_pylist() for p in [_properties(t)]]
+            found = [(float(features(t, p) @ weight) + bias, votes(p)) for t in _texts(b) for p in [_properties(t)]]
             chance = 1 / (1 + np.exp(-np.array([s for s, _ in found], dtype=float)))
             yield pa.RecordBatch.from_arrays([b.column("id"), b.column("row"), pa.array(chance, pa.float64()), pa.array([v for _, v in found], pa.string())], ["id", "row", "poor", "votes"])
 
