@@ -7,7 +7,9 @@ one that depends on these bytes alone (the least of its q-gram identifiers). Buc
 start from q-grams. A bucket of one is finished. The others are refined by identifiers
 of what stands at later offsets, which are made from pairs of identifiers of half the
 length, reused from step to step: first stretches around a chosen suffix as a whole,
-then, where these differ, single stretches of ``length`` bytes.
+then, where these differ, single stretches of ``length`` bytes. Neighbouring stretches
+share most of their bytes, so they travel to their bucket as one passage and are told
+apart there.
 """
 
 from __future__ import annotations
@@ -72,21 +74,24 @@ def chosen_suffixes(data: bytes, length: int) -> tuple[np.ndarray, ...]:
     return grams[chosen[first].astype(np.int64)], run, first, count
 
 
-def _batch(columns: dict[str, pa.Array]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+def _batch(columns: dict[str, pa.Array | np.ndarray]) -> pa.RecordBatch:
+    """Identifiers are unsigned here and the same bits signed in Spark."""
+    arrays = [pa.array(x.view(np.int64) if x.dtype == np.uint64 else x) if isinstance(x, np.ndarray) else x for x in columns.values()]
+    return pa.RecordBatch.from_arrays(arrays, list(columns))
 
 
-def _gathered(texts: Iterator[dict[str, np.ndarray]], *names: str) -> Iterator[pa.RecordBatch]:
+def _gathered(texts: Iterator[dict[str, np.ndarray]], *names: str) -> Iterator[dict[str, np.ndarray]]:
     """The rows of many texts together, with ``again``: these have an equal in ``names`` at an
-    earlier place among them, so they are known to be repeats before any shuffle."""
+    earlier place among them, so they are known to be repeats before any shuffle. ``data``, the
+    texts' bytes, are only joined."""
     held, size = [], 0
 
-    def out() -> pa.RecordBatch:
-        columns = {c: np.concatenate([t[c] for t in held]).view(np.int64) for c in held[0]}
+    def out() -> dict[str, np.ndarray]:
+        columns = {c: np.concatenate([t[c] for t in held]) for c in held[0]}
         order = np.lexsort([columns[c] for c in ("start", *reversed(PLACE), *names)])
         again = np.zeros(len(order), bool)
         again[order[1:]] = np.logical_and.reduce([columns[c][order[1:]] == columns[c][order[:-1]] for c in names])
-        return _batch({c: pa.array(x) for c, x in columns.items()} | {"again": pa.array(again)})
+        return columns | {"again": again}
 
     for text in texts:
         held.append(text)
@@ -107,15 +112,16 @@ def _refined(suffixes: DataFrame) -> DataFrame:
     """Sort the q-gram buckets by run and place; say of each run what is known.
 
     ``later``: it occurs earlier as a whole. Otherwise, if other runs share its bucket,
-    its stretches have to be told apart one by one. The rest is dropped.
+    its stretches have to be told apart one by one, in the bucket ``gram``. The rest is dropped.
     """
+    names = [*PLACE, "start", "count", "gram"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None  # the last first occurrence, until the next run shows whether it is alone
         last, shared = (None, None), False
         for b in batches:
             again = b.column("again")
-            known = b.filter(again).select(["id", "tie", "start", "count"])
+            known = b.filter(again).select(names)
             yield known.append_column("later", pa.array(np.ones(known.num_rows, bool)))
             b = b.filter(pc.invert(again))
             if not b.num_rows:
@@ -124,7 +130,7 @@ def _refined(suffixes: DataFrame) -> DataFrame:
             same_gram = np.concatenate(([gram[0] == last[0]], gram[1:] == gram[:-1]))
             later = same_gram & np.concatenate(([whole[0] == last[1]], whole[1:] == whole[:-1]))
             heads = np.flatnonzero(~later)
-            rows = b.select(["id", "tie", "start", "count"])
+            rows = b.select(names)
             if len(heads):
                 joined = same_gram[heads]  # to the head before it
                 if held is not None and joined[0] and not shared:
@@ -139,16 +145,46 @@ def _refined(suffixes: DataFrame) -> DataFrame:
             yield rows.append_column("later", pa.array(later)).filter(pa.array(keep))
 
     sorted_buckets = _dealt(suffixes, "gram").sortWithinPartitions("gram", "run", *PLACE, "start")
-    return sorted_buckets.mapInArrow(run, "id long, tie long, start long, count long, later boolean")
+    return sorted_buckets.mapInArrow(run, "id long, tie long, start long, count long, gram long, later boolean").withColumn("gram", F.when(~F.col("later"), F.col("gram")))
 
 
-def _per_text(rows: DataFrame) -> DataFrame:
-    """One row per text with its stretches as ``(start, count)``; no more than it has bytes."""
-    return rows.groupBy(*PLACE).agg(F.collect_list(F.struct("start", "count")).alias("stretches"))
+def _per_text(rows: DataFrame, *columns: str) -> DataFrame:
+    """One row per text with ``columns`` of its stretches; no more than it has bytes."""
+    return rows.groupBy(*PLACE).agg(F.collect_list(F.struct(*columns)).alias("stretches"))
 
 
-def _starts(stretches: list[dict]) -> np.ndarray:
-    return np.concatenate([np.arange(s["start"], s["start"] + s["count"]) for s in stretches])
+def _each(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """``count`` numbers from each ``first`` on."""
+    return np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+
+
+def passages(rows: dict[str, np.ndarray], length: int) -> pa.RecordBatch:
+    """Neighbouring stretches of one bucket as one row with all their bytes.
+
+    ``at`` counts a stretch's start from the first text of the task, ``data`` begins with the
+    text of the first row. Stretches known to be repeats need no bytes.
+    """
+    at, gram, again = rows["at"] - rows["at"][0] + rows["start"][0], rows["gram"], rows["again"]
+    first = np.flatnonzero(np.concatenate(([True], (np.diff(at) != 1) | (gram[1:] != gram[:-1]) | (again[1:] != again[:-1]))))
+    count = np.diff(np.append(first, len(at)))
+    data = rows["data"].tobytes()
+    held = [b"" if known else data[i : i + n - 1 + length] for i, n, known in zip(at[first].tolist(), count.tolist(), again[first].tolist())]
+    return _batch({c: rows[c][first] for c in ("gram", *PLACE, "start")} | {"count": count, "again": again[first], "passage": pa.array(held, pa.binary())})
+
+
+def single_stretches(b: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    """The stretches of ``passages`` one by one with their identifiers; known repeats as they are."""
+    known = b.column("again")
+    new = b.filter(pc.invert(known))
+    size = pc.binary_length(new.column("passage")).to_numpy().astype(np.int64)
+    count = new.column("count").to_numpy()
+    data = np.frombuffer(b"".join(new.column("passage").to_pylist()), np.uint8)
+    whole = identifiers(data, length)[0][_each(np.cumsum(size) - size, count)] if len(data) else np.empty(0, np.uint64)
+    place = {c: np.repeat(new.column(c).to_numpy(), count) for c in PLACE}
+    rows = {"whole": whole, **place, "start": _each(new.column("start").to_numpy(), count), "count": np.ones(len(whole), np.int64), "again": np.zeros(len(whole), bool)}
+    old = b.filter(known)
+    old = {"whole": np.zeros(old.num_rows, np.uint64)} | {c: old.column(c).to_numpy(zero_copy_only=False) for c in (*PLACE, "start", "count", "again")}
+    return _batch({c: np.concatenate([old[c], rows[c]]) for c in rows})
 
 
 def _cut(data: bytes, stretches: list[dict] | None, length: int) -> tuple[int, int, str]:
@@ -193,38 +229,46 @@ def remove_repeats(docs: DataFrame, length: int = 100, key: str = "doc_id", text
                     place = {c: np.full(len(gram), b.column(c)[i].as_py(), np.int64) for c in PLACE}
                     yield {"gram": gram, "run": run, **place, "start": start, "count": count}
 
-        return _gathered(texts(), "gram", "run")
+        return map(_batch, _gathered(texts(), "gram", "run"))
 
     long_enough = single.filter(F.octet_length("data") >= length).select(*PLACE, "data")
     buckets = stored(_refined(long_enough.mapInArrow(choose, "gram long, run long, id long, tie long, start long, count long, again boolean")), "buckets")
 
-    def tell_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def texts() -> Iterator[dict[str, np.ndarray]]:
+            before = 0
             for b in batches:
                 for i, data in enumerate(b.column("data")):
-                    starts = _starts(b.column("stretches")[i].as_py())
-                    whole = identifiers(np.frombuffer(data.as_py(), np.uint8), length)[0][starts]
-                    yield {"whole": whole, **{c: np.full(len(starts), b.column(c)[i].as_py(), np.int64) for c in PLACE}, "start": starts}
+                    data = np.frombuffer(data.as_py(), np.uint8)
+                    first, count, gram = (pc.struct_field(b.column("stretches")[i].values, c).to_numpy() for c in ("start", "count", "gram"))
+                    starts = _each(first, count)
+                    place = {c: np.full(len(starts), b.column(c)[i].as_py(), np.int64) for c in PLACE}
+                    yield {"whole": identifiers(data, length)[0][starts], "gram": np.repeat(gram, count), **place, "start": starts, "at": starts + before, "data": data}
+                    before += len(data)
 
-        return _gathered(texts(), "whole")
+        for rows in _gathered(texts(), "whole"):
+            yield passages(rows, length)
 
     def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
         for b in batches:
             known = b.column("again")
-            yield b.filter(known).select([*PLACE, "start"])
+            yield b.filter(known).select([*PLACE, "start", "count"])
             b = b.filter(pc.invert(known))
             if b.num_rows:
                 whole = b.column("whole").to_numpy()
                 again = np.concatenate(([whole[0] == last], whole[1:] == whole[:-1]))
                 last = whole[-1]
-                yield b.select([*PLACE, "start"]).filter(pa.array(again))
-
-    open_runs = long_enough.join(_per_text(buckets.filter(~F.col("later"))), PLACE)
-    stretches = open_runs.mapInArrow(tell_apart, "whole long, id long, tie long, start long, again boolean")
-    single_repeats = _dealt(stretches, "whole").sortWithinPartitions("whole", *PLACE, "start").mapInArrow(repeats, "id long, tie long, start long")
-    found = buckets.filter("later").drop("later").unionByName(single_repeats.withColumn("count", F.lit(1).cast("long")))
-    marked = rows.join(copies, PLACE, "left").join(_per_text(found), PLACE, "left").select("key", "data", "copy", "stretches")
+                yield b.select([*PLACE, "start", "count"]).filter(pa.array(again))
+
+    # Both joins read the same shuffled texts: same columns, nothing filtered before.
+    texts = rows.repartition(*PLACE)
+    open_runs = texts.join(_per_text(buckets.filter(~F.col("later")), "start", "count", "gram"), PLACE)
+    shared = _dealt(open_runs.mapInArrow(gather, "gram long, id long, tie long, start long, count long, again boolean, passage binary"), "gram")
+    stretches = shared.mapInArrow(lambda batches: (single_stretches(b, length) for b in batches), "whole long, id long, tie long, start long, count long, again boolean")
+    single_repeats = stretches.sortWithinPartitions("whole", *PLACE, "start").mapInArrow(repeats, "id long, tie long, start long, count long")
+    found = buckets.filter("later").drop("later", "gram").unionByName(single_repeats)
+    marked = texts.join(copies, PLACE, "left").join(_per_text(found, "start", "count"), PLACE, "left").select("key", "data", "copy", "stretches")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
