@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .common import numbered, stored, text_of, with_row
+from .common import numbered, stored, text_batches, text_of, with_row
 
 #: Words whose ids a task remembers, and how many of them it keeps when it makes room or ends.
 REMEMBERED, KEPT = 700_000, 120_000
@@ -117,6 +117,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, limit: int, end_id: int =
                     ["id", "piece", "start", "length", last],
                 )
         ids.shrink()  # the worker goes on to other work
+        pa.default_memory_pool().release_unused()
 
     rows = docs.select(F.col(key).alias("id"), text_of(text).alias("text"))
     last = "ids_crc32" if checksums else "ids"
@@ -127,7 +128,8 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, limit: int, end_id: int =
         .add("length", "long")
         .add(last, "long" if checksums else "binary")
     )
-    return stored(rows.mapInArrow(run, schema), "pieces")
+    with text_batches(docs.sparkSession):
+        return stored(rows.mapInArrow(run, schema), "pieces")
 
 
 def _together(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import addressable, drop_rows, stored, text_of, with_row
+from .common import addressable, drop_rows, stored, text_batches, text_of, with_row
 
 #: An absent vote says nothing about a text; silence is an answer like the others.
 CLEAN, POOR, SILENT, ABSENT = 0, 1, 2, 3
@@ -163,7 +163,8 @@ def quality_scores(docs: DataFrame, reject_from: float = 0.9, key: str = "doc_id
             yield pa.RecordBatch.from_arrays([b.column("row"), pa.array([votes(_properties(t)) for t in _texts(b)], pa.string())], ["row", "votes"])
 
     schema = rows.select("row", F.lit("").alias("votes")).schema
-    voted = stored(rows.select("row", "text").mapInArrow(vote, schema), "votes")
+    with text_batches(rows.sparkSession):
+        voted = stored(rows.select("row", "text").mapInArrow(vote, schema), "votes")
     counts = {r["votes"]: r["count"] for r in voted.groupBy("votes").count().collect()}  # at most 3 ** 7 patterns, and a few of long texts without words
     poor = posteriors(counts) if counts else {}
 
@@ -193,4 +194,5 @@ def quality_scores(docs: DataFrame, reject_from: float = 0.9, key: str = "doc_id
 def drop_poor(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without those that the classifier rejects, all columns unchanged."""
     docs = addressable(docs)
-    return drop_rows(docs, quality_scores(docs, key=key, text=text).filter("rejected"))
+    with text_batches(docs.sparkSession):
+        return drop_rows(docs, quality_scores(docs, key=key, text=text).filter("rejected"))

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import addressable, drop_rows, stored, text_of, with_row
+from .common import addressable, drop_rows, stored, text_batches, text_of, with_row
 from .components import components, stars
 
 SEED = 42
@@ -49,7 +49,8 @@ def fingerprints(docs: DataFrame, width: int, key: str = "doc_id", text: str = "
 
     rows = with_row(docs, F.col(key).alias("id"), text_of(text).alias("text"))
     schema = rows.drop("text").withColumn("fingerprint", F.lit(0).cast("long")).schema
-    return stored(rows.mapInArrow(run, schema), "fingerprints")
+    with text_batches(docs.sparkSession):
+        return stored(rows.mapInArrow(run, schema), "fingerprints")
 
 
 def _tree(prints: np.ndarray, bits: int) -> list[np.ndarray]:
